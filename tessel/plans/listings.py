@@ -178,3 +178,48 @@ def listings_profile(spark: SparkSession, data_dir: str, store: TableStore | Non
         array_document(least_viewed_parking(props), LISTING_FIELDS), f"{target.root}/least_viewed_parking_listings"
     )
     return profile_listings(props)
+
+
+QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
+ADDRESS_KEYS = [["name"], ["street", "zipcode"]]
+PRICE_FEATURES = {"numeric": ["floors", "year", "parking"], "categorical": ["city"]}
+
+
+def views_quantiles(props: DataFrame, quantiles=QUANTILES, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of views (Greenwald-Khanna, rank error 1/accuracy)."""
+    qs = F.array(*[F.lit(q) for q in quantiles])
+    est = props.agg(F.percentile_approx("views", qs, accuracy).alias("v"))
+    return est.select(F.posexplode("v").alias("i", "views")).select(
+        F.element_at(qs, F.col("i") + 1).alias("q"), F.col("views").cast("bigint").alias("views")
+    )
+
+
+def approx_views_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and upper percentiles of listing views."""
+    return views_quantiles(_properties(spark, data_dir))
+
+
+def duplicate_clusters(props: DataFrame) -> DataFrame:
+    """Listings linked through a shared name or a shared street and zipcode."""
+    from tessel.operators.clusters import connected_groups
+
+    return connected_groups(props, "id", ADDRESS_KEYS)
+
+
+def listing_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, cluster_id) for listings that are probably the same property."""
+    return duplicate_clusters(_properties(spark, data_dir))
+
+
+def price_estimate(props: DataFrame, train: DataFrame | None = None) -> DataFrame:
+    """Fit the estimated price on floors, year, city and parking; score every row."""
+    from tessel.operators.model import fit_regressor, predict
+
+    model = fit_regressor(props if train is None else train, "prob_price", **PRICE_FEATURES)
+    scored = predict(model, props, ["id", "prob_price"], **PRICE_FEATURES)
+    return scored.select("id", "prob_price", F.col("prediction").alias("predicted_price"))
+
+
+def listing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned estimate of each listing's price from its features."""
+    return price_estimate(_properties(spark, data_dir))

@@ -223,3 +223,53 @@ def price_estimate(props: DataFrame, train: DataFrame | None = None) -> DataFram
 def listing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned estimate of each listing's price from its features."""
     return price_estimate(_properties(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``listings`` table, as an
+# independent statement of what each query returns.
+PROPERTIES_SQL = """
+SELECT id, name, street, city, zipcode, floors, year, CAST(parking AS INTEGER) AS parking, prob_price, views
+FROM listings
+"""
+
+CHEAPEST_LISTINGS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY prob_price ASC NULLS FIRST, id) AS INTEGER) AS rank, *
+  FROM ({PROPERTIES_SQL}) p
+) WHERE rank <= 26
+"""
+
+LEAST_VIEWED_PARKING_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY views ASC NULLS FIRST, id) AS INTEGER) AS rank, *
+  FROM ({PROPERTIES_SQL}) p WHERE parking = 1
+) WHERE rank <= 26
+"""
+
+VIEWS_STATS_SQL = f"""
+SELECT CAST(sum(views) AS BIGINT) AS views_sum, min(views) AS views_min, max(views) AS views_max,
+       avg(views) AS views_avg
+FROM ({PROPERTIES_SQL}) p
+"""
+
+LISTINGS_PER_CITY_SQL = f"""
+SELECT city, count(*) AS listing_count FROM ({PROPERTIES_SQL}) p GROUP BY city
+"""
+
+CITY_PRICE_STATS_SQL = f"""
+SELECT city, count(*) AS listing_count, CAST(sum(prob_price) AS BIGINT) AS price_sum,
+       min(prob_price) AS price_min, max(prob_price) AS price_max, avg(prob_price) AS price_avg
+FROM ({PROPERTIES_SQL}) p GROUP BY city
+"""
+
+DUPLICATE_LISTING_NAMES_SQL = f"""
+SELECT name, count(*) AS listing_count, list_sort(list(id)) AS ids
+FROM ({PROPERTIES_SQL}) p WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+"""
+
+LISTING_PROBLEMS_SQL = """
+SELECT id, 'null_parking' AS reason FROM listings WHERE parking IS NULL
+UNION ALL
+SELECT id, 'repeated_id' AS reason FROM listings
+WHERE id IN (SELECT id FROM listings WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+"""

@@ -316,3 +316,144 @@ def tracks_profile(spark: SparkSession, data_dir: str, store: TableStore | None
     write_document(array_document(shortest_recent(tracks), MUSIC_COLUMNS), f"{target.root}/shortest_recent_tracks")
     return profile_tracks(tracks)
 
+
+
+# Reference SQL (DuckDB dialect) over the raw ``track_blocks`` and
+# ``track_records`` tables.
+_STRIP = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
+_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_WHOLE = "'[+-]?[0-9]+'"
+
+BLOCK_PAIRS_SQL = f"""
+SELECT seq, list_transform(ls, lambda x: {{
+    'k': {_STRIP.format("substr(x, 1, position('::' IN x) - 1)")},
+    'v': {_STRIP.format("substr(x, position('::' IN x) + 2)")}}}) AS ps
+FROM (SELECT seq, list_filter(string_split(block, chr(10)), lambda x: contains(x, '::')) AS ls FROM track_blocks)
+WHERE len(ls) > 0
+"""
+
+
+def _last(key: str) -> str:
+    return f"list_filter(ps, lambda p: p.k = '{key}')[-1].v"
+
+
+PARSED_BLOCKS_SQL = f"""
+SELECT seq, {_last('artist')} AS artist, {_last('song')} AS song,
+       CAST({_last('duration_ms')} AS BIGINT) AS duration_ms, CAST({_last('year')} AS BIGINT) AS year,
+       CAST({_last('tempo')} AS DOUBLE) AS tempo, {_last('genre')} AS genre
+FROM ({BLOCK_PAIRS_SQL}) b
+"""
+
+BLOCK_PROBLEMS_SQL = " UNION ALL ".join(
+    f"SELECT seq, '{k}' AS key, {_last(k)} AS value FROM ({BLOCK_PAIRS_SQL}) b "
+    f"WHERE {_last(k)} IS NOT NULL AND NOT regexp_full_match({_last(k)}, {pattern})"
+    for k, pattern in (("duration_ms", _WHOLE), ("year", _WHOLE), ("tempo", _DECIMAL))
+)
+
+
+def _record_number(key: str, target: str, absent: str) -> tuple[str, str]:
+    t = f"json_type(record, '$.{key}')"
+    raw = f"json_extract(record, '$.{key}')"
+    text = _STRIP.format(f"json_extract_string(record, '$.{key}')")
+    pattern = _WHOLE if target == "BIGINT" else _DECIMAL
+    number = (
+        f"CAST(trunc(CAST({raw} AS DOUBLE)) AS BIGINT)" if target == "BIGINT" else f"CAST({raw} AS DOUBLE)"
+    )
+    value = (
+        f"CASE WHEN {t} IS NULL THEN {absent} "
+        f"WHEN {t} IN ('UBIGINT', 'BIGINT') THEN CAST({raw} AS {target}) "
+        f"WHEN {t} = 'DOUBLE' THEN {number} "
+        f"WHEN {t} = 'BOOLEAN' THEN CASE WHEN CAST({raw} AS BOOLEAN) THEN 1 ELSE 0 END "
+        f"WHEN {t} = 'VARCHAR' AND regexp_full_match({text}, {pattern}) THEN CAST({text} AS {target}) END"
+    )
+    usable = (
+        f"({t} IS NULL OR {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'BOOLEAN') "
+        f"OR ({t} = 'VARCHAR' AND coalesce(regexp_full_match({text}, {pattern}), false)))"
+    )
+    return value, usable
+
+
+def _record_text(key: str, absent: str) -> str:
+    t = f"json_type(record, '$.{key}')"
+    return (
+        f"CASE WHEN {t} IS NULL THEN {absent} WHEN {t} = 'NULL' THEN NULL "
+        f"WHEN {t} = 'VARCHAR' THEN json_extract_string(record, '$.{key}') "
+        f"ELSE CAST(json_extract(record, '$.{key}') AS VARCHAR) END"
+    )
+
+
+_DUR, _DUR_OK = _record_number("duration_ms", "BIGINT", "0")
+_YEAR, _YEAR_OK = _record_number("year", "BIGINT", "0")
+_TEMPO, _TEMPO_OK = _record_number("tempo", "DOUBLE", "0.0")
+
+COERCED_WITH_FLAG_SQL = f"""
+SELECT seq, {_record_text('artist', 'NULL')} AS artist, {_record_text('song', 'NULL')} AS song,
+       CAST({_DUR} AS BIGINT) AS duration_ms, CAST({_YEAR} AS BIGINT) AS year, CAST({_TEMPO} AS DOUBLE) AS tempo,
+       {_record_text('genre', "''")} AS genre, ({_DUR_OK} AND {_YEAR_OK} AND {_TEMPO_OK}) AS usable
+FROM track_records
+"""
+
+COERCED_RECORDS_SQL = f"""
+SELECT seq, artist, song, duration_ms, year, tempo, genre FROM ({COERCED_WITH_FLAG_SQL}) c WHERE usable
+"""
+
+_KEYED_SQL = f"""
+SELECT * FROM (
+  SELECT 0 AS src, * FROM ({PARSED_BLOCKS_SQL}) b
+  UNION ALL
+  SELECT 1 AS src, * FROM ({COERCED_RECORDS_SQL}) c
+) WHERE artist <> '' AND song <> '' AND year <> 0
+"""
+
+LOADED_TRACKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY src, seq) AS BIGINT) AS id, artist, song, duration_ms, year, tempo, genre
+FROM (SELECT *, row_number() OVER (PARTITION BY artist, song, year ORDER BY src, seq) AS rn FROM ({_KEYED_SQL}) k)
+WHERE rn = 1
+"""
+
+APPENDED_TRACKS_SQL = f"""
+SELECT * FROM ({LOADED_TRACKS_SQL}) t
+WHERE id > (SELECT count(*) FROM (SELECT DISTINCT artist, song, year FROM ({_KEYED_SQL}) k WHERE src = 0))
+"""
+
+SHORTEST_TRACKS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY duration_ms ASC NULLS FIRST, id) AS INTEGER) AS rank, *
+  FROM ({LOADED_TRACKS_SQL}) t
+) WHERE rank <= 26
+"""
+
+SHORTEST_RECENT_TRACKS_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY duration_ms ASC NULLS FIRST, id) AS INTEGER) AS rank, *
+  FROM ({LOADED_TRACKS_SQL}) t WHERE year > 2010
+) WHERE rank <= 31
+"""
+
+TEMPO_STATS_SQL = f"""
+SELECT sum(tempo) AS tempo_sum, min(tempo) AS tempo_min, max(tempo) AS tempo_max, avg(tempo) AS tempo_avg
+FROM ({LOADED_TRACKS_SQL}) t
+"""
+
+GENRE_FREQUENCY_SQL = f"SELECT genre, count(*) AS track_count FROM ({LOADED_TRACKS_SQL}) t GROUP BY genre"
+
+GENRE_TEMPO_PROFILE_SQL = f"""
+SELECT genre, count(*) AS track_count, avg(tempo) AS tempo_avg, min(tempo) AS tempo_min, max(tempo) AS tempo_max
+FROM ({LOADED_TRACKS_SQL}) t GROUP BY genre
+"""
+
+TRACK_KEY_CONFLICTS_SQL = f"""
+SELECT artist, song, year, count(*) AS occurrences,
+       count(DISTINCT {{'d': duration_ms, 't': tempo, 'g': genre}}) AS versions
+FROM ({_KEYED_SQL}) k GROUP BY artist, song, year HAVING count(*) > 1
+"""
+
+DROPPED_TRACK_RECORDS_SQL = f"""
+SELECT 'record' AS source, seq, 'bad_value' AS reason FROM ({COERCED_WITH_FLAG_SQL}) c WHERE NOT usable
+UNION ALL
+SELECT 'block', seq, 'missing_key' FROM ({PARSED_BLOCKS_SQL}) b
+WHERE NOT coalesce(artist <> '' AND song <> '' AND year <> 0, false)
+UNION ALL
+SELECT 'record', seq, 'missing_key' FROM ({COERCED_WITH_FLAG_SQL}) c
+WHERE usable AND NOT coalesce(artist <> '' AND song <> '' AND year <> 0, false)
+"""

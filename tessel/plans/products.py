@@ -410,3 +410,97 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
     counts = log.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("c"))
     hot = counts.join(F.broadcast(total), F.col("c") > F.col("_n") * F.lit(share))
     return hot.select("name", F.col("c").cast("double").alias("commands_estimate"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``product_rows`` and
+# ``product_updates`` tables.
+_STRIP = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
+_IN_PLACE = (
+    "(category IS NOT NULL AND regexp_full_match(category, '\\p{L}+') AND regexp_matches(category, '\\p{Ll}') "
+    "AND NOT regexp_matches(category, '[\\p{Lu}\\p{Lt}]'))"
+)
+_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+_WHOLE = "'[+-]?[0-9]+'"
+
+REPAIRED_LINES_SQL = f"""
+SELECT seq, name, price, quantity,
+       CASE WHEN ok THEN category END AS category,
+       CASE WHEN ok THEN fromCity ELSE category END AS fromCity,
+       CASE WHEN ok THEN isAvailable ELSE fromCity END AS isAvailable,
+       CASE WHEN ok THEN views ELSE isAvailable END AS views
+FROM (SELECT *, coalesce({_IN_PLACE}, false) AS ok FROM product_rows) r
+"""
+
+LOADED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS id, name,
+       CAST({_STRIP.format('price')} AS DOUBLE) AS price,
+       CAST({_STRIP.format('quantity')} AS BIGINT) AS quantity,
+       coalesce(category, 'Unknown') AS category, fromCity,
+       CASE WHEN isAvailable = 'True' THEN 1 ELSE 0 END AS isAvailable,
+       CAST({_STRIP.format('views')} AS BIGINT) AS views, CAST(0 AS BIGINT) AS update_count
+FROM ({REPAIRED_LINES_SQL}) s
+"""
+
+SHIFTED_PRODUCT_ROWS_SQL = f"SELECT seq, name, category FROM product_rows WHERE NOT coalesce({_IN_PLACE}, false)"
+
+PRODUCT_PROBLEMS_SQL = f"""
+SELECT seq, 'price' AS field, price AS value FROM ({REPAIRED_LINES_SQL}) s
+WHERE price IS NOT NULL AND NOT regexp_full_match({_STRIP.format('price')}, {_DECIMAL})
+UNION ALL
+SELECT seq, 'quantity', quantity FROM ({REPAIRED_LINES_SQL}) s
+WHERE quantity IS NOT NULL AND NOT regexp_full_match({_STRIP.format('quantity')}, {_WHOLE})
+UNION ALL
+SELECT seq, 'views', views FROM ({REPAIRED_LINES_SQL}) s
+WHERE views IS NOT NULL AND NOT regexp_full_match({_STRIP.format('views')}, {_WHOLE})
+"""
+
+DUPLICATE_PRODUCT_NAMES_SQL = f"""
+SELECT name, count(*) AS row_count, list_sort(list(id)) AS ids
+FROM ({LOADED_PRODUCTS_SQL}) p WHERE name IS NOT NULL GROUP BY name HAVING count(*) > 1
+"""
+
+MATCH_UPDATE_COMMANDS_SQL = f"""
+SELECT u.seq, u.name, u.method, f.id AS matched_id, f.price, f.quantity
+FROM product_updates u JOIN (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY name ORDER BY id) AS rn FROM ({LOADED_PRODUCTS_SQL}) p)
+  WHERE rn = 1
+) f ON u.name = f.name
+"""
+
+REMOVED_PRODUCTS_SQL = f"""
+SELECT p.id, p.name, r.removed_seq FROM ({LOADED_PRODUCTS_SQL}) p
+JOIN (SELECT name, min(seq) AS removed_seq FROM product_updates WHERE method = 'remove' GROUP BY name) r
+ON p.name = r.name
+"""
+
+UNMATCHED_UPDATE_COMMANDS_SQL = f"""
+SELECT seq, name, method FROM product_updates
+WHERE name IS NULL OR name NOT IN (SELECT name FROM ({LOADED_PRODUCTS_SQL}) p WHERE name IS NOT NULL)
+"""
+
+UPDATE_LOG_SUMMARY_SQL = f"""
+SELECT method, count(*) AS commands,
+       count(*) FILTER (WHERE name IN (SELECT name FROM ({LOADED_PRODUCTS_SQL}) p WHERE name IS NOT NULL)) AS matched,
+       count(DISTINCT name) AS names
+FROM product_updates GROUP BY method
+"""
+
+LIST_UPDATE_METHODS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY method) AS INTEGER) AS rank, method
+FROM (SELECT DISTINCT method FROM product_updates WHERE method IS NOT NULL)
+"""
+
+LOAD_UPDATE_LOG_SQL = """
+SELECT seq, name, method, param AS param_text,
+       CASE WHEN regexp_full_match(param, '[ \\t\\n\\r]*-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?[ \\t\\n\\r]*')
+                 THEN CAST(trim(param) AS DOUBLE)
+            WHEN trim(param) = 'true' THEN 1.0 WHEN trim(param) = 'false' THEN 0.0 END AS param_value
+FROM product_updates
+"""
+
+LATE_UPDATE_COMMANDS_SQL = """
+SELECT seq, name, logged_at, epoch_us(latest) - epoch_us(logged_at) AS lateness_us FROM (
+  SELECT *, max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM product_updates WHERE logged_at IS NOT NULL
+) WHERE logged_at < latest
+"""

@@ -204,3 +204,49 @@ def review_relations_report(spark: SparkSession, data_dir: str, store: TableStor
     high_rated(pair_reviews(props, reviews)).write.parquet(f"{target.root}/high_rated_reviews")
     totals.select("name", F.col("pairs").alias("review_count")).write.parquet(f"{target.root}/property_review_count")
     return totals.select("name", "avg_rating", "high_rated", F.col("pairs").alias("review_count"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``listings`` and ``reviews`` tables.
+STRIP_SQL = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
+
+LOADED_REVIEWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS id, name AS property_name,
+       CAST({STRIP_SQL.format('rating')} AS DOUBLE) AS rating,
+       CAST({STRIP_SQL.format('convenience')} AS BIGINT) AS convenience,
+       CAST({STRIP_SQL.format('security')} AS BIGINT) AS security,
+       CAST({STRIP_SQL.format('functionality')} AS BIGINT) AS functionality,
+       comment
+FROM reviews
+"""
+
+REVIEW_PAIRS_SQL = f"""
+SELECT l.id AS property_id, l.name, l.city, r.id AS review_id, r.rating
+FROM listings l JOIN ({LOADED_REVIEWS_SQL}) r ON l.name = r.property_name
+"""
+
+PROPERTY_AVG_RATING_SQL = f"SELECT name, avg(rating) AS avg_rating FROM ({REVIEW_PAIRS_SQL}) GROUP BY name"
+
+PROPERTY_REVIEW_COUNT_SQL = f"SELECT name, count(*) AS review_count FROM ({REVIEW_PAIRS_SQL}) GROUP BY name"
+
+HIGH_RATED_REVIEWS_SQL = f"SELECT name, city, rating FROM ({REVIEW_PAIRS_SQL}) WHERE rating > 4"
+
+CITY_REVIEW_SUMMARY_SQL = f"""
+SELECT city, count(*) AS review_count, avg(rating) AS avg_rating FROM ({REVIEW_PAIRS_SQL}) GROUP BY city
+"""
+
+REVIEW_RELATIONS_SQL = f"""
+SELECT name, avg(rating) AS avg_rating, count(*) FILTER (WHERE rating > 4) AS high_rated, count(*) AS review_count
+FROM ({REVIEW_PAIRS_SQL}) GROUP BY name
+"""
+
+ORPHAN_REVIEWS_SQL = f"""
+SELECT id AS review_id, property_name FROM ({LOADED_REVIEWS_SQL}) r
+WHERE property_name IS NOT NULL AND property_name NOT IN (SELECT name FROM listings WHERE name IS NOT NULL)
+"""
+
+REVIEW_PROBLEMS_SQL = " UNION ALL ".join(
+    f"SELECT seq, '{field}' AS field, {field} AS value FROM reviews WHERE {field} IS NULL OR NOT "
+    f"regexp_full_match({STRIP_SQL.format(field)}, "
+    + ("'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')" if kind == "decimal" else "'[+-]?[0-9]+')")
+    for field, kind in NUMBER_FIELDS.items()
+)

@@ -18,9 +18,11 @@ def table_stream(
     schema: T.StructType,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files named ``<name>.parquet`` (or matching ``name``)
-    as they arrive in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name if "*" in name else f"{name}.parquet")
+    """Stream a table's Parquet files as they arrive in ``folder``, oldest first.
+
+    The table's files are ``<name>.parquet`` and any later ``<name>_<part>.parquet``.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{,_*}}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -19,7 +19,7 @@ from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv
 from tessel.functions.text import is_decimal_text, is_whole_text
 from tessel.operators.analytics import column_stats, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
-from tessel.plans.common import raw_table, run_store
+from tessel.plans.common import raw_table, run_store, spread
 from tessel.schemas import MUSIC_DATA
 from tessel.sources.sinks import array_document, write_document, write_json_lines
 from tessel.sources.tables import TableStore
@@ -35,7 +35,7 @@ MUSIC_COLUMNS = [f.name for f in MUSIC_DATA.fields]
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    return blocks.select("seq", kv_pairs(F.col("block")).alias("pairs")).where(F.size("pairs") > 0)
+    return spread(blocks).select("seq", kv_pairs(F.col("block")).alias("pairs")).where(F.size("pairs") > 0)
 
 
 def block_problems(blocks: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def _coerced_with_flag(records: DataFrame) -> DataFrame:
     v = "_v"
-    parsed = records.select("seq", F.expr("try_parse_json(record)").alias(v), "record")
+    parsed = spread(records).select("seq", F.expr("try_parse_json(record)").alias(v), "record")
     duration, duration_ok = json_number_sql(v, "duration_ms", "bigint", "0")
     year, year_ok = json_number_sql(v, "year", "bigint", "0")
     tempo, tempo_ok = json_number_sql(v, "tempo", "double", "0.0")

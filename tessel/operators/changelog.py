@@ -37,6 +37,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessel.operators.cleaning import LoadError
+
 APPLIED = ("available", "price_abs", "price_percent", "quantity_add", "quantity_sub")
 PRICE_METHODS = ("price_abs", "price_percent")
 QUANTITY_METHODS = ("quantity_add", "quantity_sub")
@@ -83,17 +85,12 @@ def log_marks(log: DataFrame) -> DataFrame:
     )
 
 
-def matched_commands(products: DataFrame, log: DataFrame) -> DataFrame:
-    """Commands whose name has rows, with the name's bases and marks.
+def _names(products: DataFrame, norm: DataFrame) -> DataFrame:
+    """Per product name: the lowest-id row's values and the log's marks."""
+    return name_bases(products).join(log_marks(norm), "name", "left")
 
-    Adds ``applied`` (a known method before the name's first remove) and
-    ``invalid`` (an applied command the replay cannot carry out: a price or
-    quantity command whose param is not a JSON number, a fractional
-    quantity step, or a relative step with no value to build on).
-    """
-    norm = normalize_log(log)
-    names = name_bases(products).join(log_marks(norm), "name", "left")
-    cmds = norm.join(names, "name")
+
+def _flag(cmds: DataFrame) -> DataFrame:
     method = F.col("method")
     applied = method.isin(*APPLIED) & (F.col("removed_seq").isNull() | (F.col("seq") < F.col("removed_seq")))
     is_number = F.col("param_text").rlike(JSON_NUMBER)
@@ -111,6 +108,20 @@ def matched_commands(products: DataFrame, log: DataFrame) -> DataFrame:
     return cmds.withColumn("applied", applied).withColumn("invalid", F.coalesce(invalid, F.lit(False)))
 
 
+def matched_commands(products: DataFrame, log: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Commands whose name has rows, with the name's bases and marks.
+
+    Adds ``applied`` (a known method before the name's first remove) and
+    ``invalid`` (an applied command the replay cannot carry out: a price or
+    quantity command whose param is not a JSON number, a fractional
+    quantity step, or a relative step with no value to build on).
+    """
+    norm = normalize_log(log)
+    if names is None:
+        names = _names(products, norm)
+    return _flag(norm.join(names, "name"))
+
+
 def invalid_commands(products: DataFrame, log: DataFrame) -> DataFrame:
     """Applied commands that would make the replay fail."""
     cmds = matched_commands(products, log)
@@ -234,20 +245,26 @@ def _chain_name(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
-    """Matched commands, applied ops with their chunk, per-chunk folds and
-    the chained input state of every chunk of a multi-chunk name."""
-    cmds = matched_commands(products, log)
-    ops = cmds.where(F.col("applied") & ~F.col("invalid")).withColumn(
-        "chunk", F.floor(F.col("seq") / F.lit(chunk_width))
-    )
+    """Per-name marks, applied ops with their chunk, per-chunk folds and the
+    chained input state of every chunk of a multi-chunk name.
+
+    The per-name table and the per-chunk folds are checkpointed: each feeds
+    several later steps, and the log is scanned only to build them.
+    """
+    names = _names(products, normalize_log(log)).checkpoint()
+    cmds = matched_commands(products, log, names)
+    ops = cmds.where("applied").withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width)))
+    valid = ~F.col("invalid")
     chunks = ops.groupBy("name", "chunk").agg(
         F.first("base_price").alias("base_price"),
         F.first("base_qty").alias("base_qty"),
         F.first("base_avail").alias("base_avail"),
-        F.array_sort(F.collect_list(F.when(F.col("method") != "available", _op_struct()))).alias("ops"),
-        F.max(F.when(F.col("method") == "available", F.struct("seq", _op_struct()["a"].alias("a")))).alias("last_a"),
-        F.count(F.lit(1)).alias("n"),
-    )
+        F.array_sort(F.collect_list(F.when(valid & (F.col("method") != "available"), _op_struct()))).alias("ops"),
+        F.max(F.when(valid & (F.col("method") == "available"), F.struct("seq", _op_struct()["a"].alias("a"))))
+        .alias("last_a"),
+        F.count_if(valid).alias("n"),
+        F.min(F.when(F.col("invalid"), F.col("seq"))).alias("bad_seq"),
+    ).checkpoint()
     summaries = chunks.select(
         "name", "chunk", "base_price", "base_qty", "base_avail", _summary(F.col("ops")).alias("s"),
         F.col("last_a").isNotNull().alias("has_a"), F.col("last_a.a").alias("last_avail"),
@@ -257,7 +274,7 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
         "name", "chunk", "base_price", "base_qty", "base_avail", "s.*", "has_a", "last_avail"
     )
     chained = multi.groupBy("name").applyInPandas(_chain_name, CHAIN_SCHEMA)
-    return cmds, ops, chunks, chained
+    return names, ops.where(valid), chunks, chained
 
 
 def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
@@ -266,7 +283,10 @@ def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
     Columns: name, removed, n_updates, set_price, price, set_qty, qty,
     set_avail, avail.  Raises when an applied command is invalid.
     """
-    cmds, _, chunks, chained = _chunked(products, log, chunk_width)
+    names, _, chunks, chained = _chunked(products, log, chunk_width)
+    bad = chunks.agg(F.min("bad_seq")).collect()[0][0]
+    if bad is not None:
+        raise LoadError(f"update log cannot be applied: invalid command at seq {bad}")
     replayed = chunks.join(chained, ["name", "chunk"], "left").select(
         "name",
         "chunk",
@@ -276,8 +296,6 @@ def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
         F.exists("ops", lambda o: o["kind"].isin(2, 3)).alias("chunk_hq"),
         F.coalesce(F.col("in_hp"), F.lit(False)).alias("in_hp"),
         F.coalesce(F.col("in_hq"), F.lit(False)).alias("in_hq"),
-        F.coalesce(F.col("in_ha"), F.lit(False)).alias("in_ha"),
-        F.col("in_avail"),
         _replay(
             F.col("ops"),
             F.when(F.col("in_hp").isNotNull(), F.col("in_price")).otherwise(F.col("base_price")),
@@ -291,17 +309,10 @@ def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
         F.max(F.col("chunk_hq") | F.col("in_hq")).alias("set_qty"),
         F.max("last_a").alias("last_a"),
     )
-    marks = cmds.where(F.col("invalid")).groupBy("name").agg(F.min("seq").alias("bad_seq"))
-    names = name_bases(products).select("name").join(log_marks(normalize_log(log)), "name", "left")
-    state = names.join(final, "name", "left").join(marks, "name", "left")
-    guard = F.when(
-        F.col("bad_seq").isNotNull(),
-        F.raise_error(F.concat(F.lit("update log cannot be applied: invalid command at seq "),
-                               F.col("bad_seq").cast("string"))),
-    )
+    state = names.select("name", "removed_seq").join(final, "name", "left")
     return state.select(
         "name",
-        F.coalesce(guard, F.col("removed_seq").isNotNull()).alias("removed"),
+        F.col("removed_seq").isNotNull().alias("removed"),
         F.coalesce(F.col("n_updates"), F.lit(0)).cast("bigint").alias("n_updates"),
         F.coalesce(F.col("set_price"), F.lit(False)).alias("set_price"),
         F.col("out.price").alias("price"),

@@ -31,6 +31,7 @@ def assign_ids(
     start: int = 0,
     id_col: str = "id",
     bucket_width: int = BUCKET_WIDTH,
+    materialize: bool = False,
 ) -> tuple[DataFrame, int]:
     """Number rows ``start + 1, start + 2, ...`` in the order of ``order``.
 
@@ -39,8 +40,13 @@ def assign_ids(
     The bucket counts, one row per ``bucket_width`` keys, are the only thing
     that reaches the driver.  Returns the numbered rows and their count, so
     the caller can store the new high-water mark ``start + count``.
+
+    ``materialize`` checkpoints the input first, for inputs that are costly
+    to compute, since the counts and the numbering both read it.
     """
     *groups, key = list(order)
+    if materialize:
+        df = df.checkpoint()
     bucket_cols = [*groups, "_bucket"]
     data = df.withColumn("_bucket", F.floor(F.col(key) / F.lit(bucket_width)))
     counts = data.groupBy(*bucket_cols).agg(F.count(F.lit(1)).alias("_n")).collect()

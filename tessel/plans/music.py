@@ -122,7 +122,7 @@ def insert_tracks(store: TableStore, rows: DataFrame) -> DataFrame:
     base = store.ensure("music_data", MUSIC_DATA)
     first = keep_first(has_track_key(rows), TRACK_KEYS, ["source_rank", "seq"])
     new = absent_from(first, store.read("music_data", MUSIC_DATA), TRACK_KEYS)
-    numbered, n = assign_ids(new, ["source_rank", "seq"], base.high_water)
+    numbered, n = assign_ids(new, ["source_rank", "seq"], base.high_water, materialize=True)
     added = numbered.select(*MUSIC_COLUMNS)
     if n:
         store.append("music_data", added, high_water=base.high_water + n, expect_version=base.version)
@@ -146,7 +146,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def catalogue(blocks: DataFrame, records: DataFrame) -> DataFrame:
     """The rows a fresh load produces, without writing them."""
     first = keep_first(has_track_key(incoming_tracks(blocks, records)), TRACK_KEYS, ["source_rank", "seq"])
-    numbered, _ = assign_ids(first, ["source_rank", "seq"])
+    numbered, _ = assign_ids(first, ["source_rank", "seq"], materialize=True)
     return numbered.select(*MUSIC_COLUMNS)
 
 
@@ -266,9 +266,13 @@ def genre_tempo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct artists, about 0.5% standard error."""
+    """HyperLogLog++ estimate of distinct artists.
+
+    ``rsd`` 0.01 gives 2^14 registers, a standard error of about 0.8%; below
+    about 11,000 distinct values the sketch counts almost exactly.
+    """
     return _catalogue(spark, data_dir).agg(
-        F.approx_count_distinct("artist", 0.005).cast("double").alias("artist_estimate")
+        F.approx_count_distinct("artist", 0.01).cast("double").alias("artist_estimate")
     )
 
 

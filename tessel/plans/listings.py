@@ -273,3 +273,35 @@ UNION ALL
 SELECT id, 'repeated_id' AS reason FROM listings
 WHERE id IN (SELECT id FROM listings WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
 """
+
+
+def spelling_key(col: str):
+    """Case-folded text without surrounding white space, to group spellings."""
+    from tessel.functions.text import strip_ws
+
+    return F.lower(strip_ws(col))
+
+
+def city_spellings(props: DataFrame) -> DataFrame:
+    """Cities written in several ways that differ only by case or surrounding spaces."""
+    per_spelling = props.where(F.col("city").isNotNull()).groupBy(
+        spelling_key("city").alias("city_key"), "city"
+    ).agg(F.count(F.lit(1)).alias("listing_count"))
+    keys = per_spelling.groupBy("city_key").agg(F.count(F.lit(1)).alias("_spellings")).where("_spellings > 1")
+    return per_spelling.join(keys.select("city_key"), "city_key").select("city_key", "city", "listing_count")
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of city values that differ only by case or surrounding spaces."""
+    return city_spellings(_properties(spark, data_dir))
+
+
+CITY_SPELLING_VARIANTS_SQL = f"""
+SELECT city_key, city, listing_count FROM (
+  SELECT lower(regexp_replace(city, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g'))
+         AS city_key, city, count(*) AS listing_count,
+         count(*) OVER (PARTITION BY lower(regexp_replace(city,
+           '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g'))) AS spellings
+  FROM ({PROPERTIES_SQL}) p WHERE city IS NOT NULL GROUP BY city
+) WHERE spellings > 1
+"""

@@ -248,8 +248,8 @@ def above_average(products: DataFrame, k: int = TOP_UPDATED) -> DataFrame:
     The mean is a scalar subquery of the same plan, so no value passes
     through the driver.
     """
-    mean = products.agg(F.avg("price").alias("avg_price"))
-    rows = products.join(F.broadcast(mean), F.col("price") > F.col("avg_price"))
+    mean = products.agg(F.avg("price")).scalar()
+    rows = products.where(F.col("price") > mean).withColumn("avg_price", mean)
     best = top_k(rows, [F.col("update_count").desc(), F.col("id").asc()], k)
     return best.select("rank", "id", "name", F.col("update_count").alias("updates"), "price", "avg_price")
 
@@ -406,9 +406,9 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
     exact, which meets any error bound.
     """
     log = _log(spark, data_dir)
-    total = log.agg(F.count(F.lit(1)).alias("_n"))
+    total = log.agg(F.count(F.lit(1))).scalar()
     counts = log.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("c"))
-    hot = counts.join(F.broadcast(total), F.col("c") > F.col("_n") * F.lit(share))
+    hot = counts.where(F.col("c") > total * F.lit(share))
     return hot.select("name", F.col("c").cast("double").alias("commands_estimate"))
 
 
@@ -504,3 +504,21 @@ SELECT seq, name, logged_at, epoch_us(latest) - epoch_us(logged_at) AS lateness_
   FROM product_updates WHERE logged_at IS NOT NULL
 ) WHERE logged_at < latest
 """
+
+
+def update_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched update commands whose name matches a product after case folding and trimming."""
+    from tessel.plans.reviews import near_matches
+
+    unmatched = unmatched_update_commands(spark, data_dir).where(F.col("name").isNotNull())
+    return near_matches(unmatched, _products(spark, data_dir).select("name"), "name")
+
+
+UPDATE_NAME_NEAR_MATCHES_SQL = f"""
+SELECT u.seq, u.name, u.method, p.matched_name
+FROM ({UNMATCHED_UPDATE_COMMANDS_SQL}) u
+JOIN (SELECT DISTINCT lower({_STRIP.format('name')}) AS k, name AS matched_name
+      FROM ({LOADED_PRODUCTS_SQL}) x WHERE name IS NOT NULL) p
+  ON lower({_STRIP.format('u.name')}) = p.k
+WHERE u.name IS NOT NULL
+"""

@@ -250,3 +250,35 @@ REVIEW_PROBLEMS_SQL = " UNION ALL ".join(
     + ("'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')" if kind == "decimal" else "'[+-]?[0-9]+')")
     for field, kind in NUMBER_FIELDS.items()
 )
+
+
+def near_matches(orphan_rows: DataFrame, names: DataFrame, name_col: str) -> DataFrame:
+    """Rows whose name matches no name exactly but does after case folding and trimming.
+
+    ``names`` is reduced to its distinct spellings per key before the join,
+    so a popular key adds one row per spelling, not one per listing.
+    """
+    from tessel.plans.listings import spelling_key
+
+    spellings = names.where(F.col("name").isNotNull()).select(
+        spelling_key("name").alias("_key"), F.col("name").alias("matched_name")
+    ).distinct()
+    keyed = orphan_rows.withColumn("_key", spelling_key(name_col))
+    return keyed.join(spellings, "_key").drop("_key")
+
+
+def review_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan reviews whose property name matches a listing after case folding and trimming."""
+    props = _properties(spark, data_dir)
+    found = orphans(_reviews(spark, data_dir), props, "property_name", "name")
+    rows = found.select(F.col("id").alias("review_id"), "property_name")
+    return near_matches(rows, props.select("name"), "property_name")
+
+
+REVIEW_NAME_NEAR_MATCHES_SQL = f"""
+SELECT o.review_id, o.property_name, l.matched_name
+FROM ({ORPHAN_REVIEWS_SQL}) o
+JOIN (SELECT DISTINCT lower({STRIP_SQL.format('name')}) AS k, name AS matched_name FROM listings
+      WHERE name IS NOT NULL) l
+  ON lower({STRIP_SQL.format('o.property_name')}) = l.k
+"""

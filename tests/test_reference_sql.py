@@ -51,6 +51,9 @@ CASES = {
     "list_update_methods": (products.list_update_methods, products.LIST_UPDATE_METHODS_SQL),
     "load_update_log": (products.load_update_log, products.LOAD_UPDATE_LOG_SQL),
     "late_update_commands": (products.late_update_commands, products.LATE_UPDATE_COMMANDS_SQL),
+    "city_spelling_variants": (listings.city_spelling_variants, listings.CITY_SPELLING_VARIANTS_SQL),
+    "review_name_near_matches": (reviews.review_name_near_matches, reviews.REVIEW_NAME_NEAR_MATCHES_SQL),
+    "update_name_near_matches": (products.update_name_near_matches, products.UPDATE_NAME_NEAR_MATCHES_SQL),
 }
 
 # Validation queries must also agree on tables that break the loads.
@@ -73,6 +76,7 @@ def test_matches_reference_sql_small(spark, sf0001, name):
 
 
 @pytest.mark.parametrize("name", ["load_tracks", "load_products", "load_reviews", "review_join",
+                                  "city_spelling_variants", "review_name_near_matches", "update_name_near_matches",
                                   "duplicate_listing_names", "late_update_commands", "coerce_track_records"])
 def test_matches_reference_sql_larger(spark, sf001, name):
     query, sql = CASES[name]

@@ -282,3 +282,27 @@ JOIN (SELECT DISTINCT lower({STRIP_SQL.format('name')}) AS k, name AS matched_na
       WHERE name IS NOT NULL) l
   ON lower({STRIP_SQL.format('o.property_name')}) = l.k
 """
+
+
+def rating_distribution(props: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Property-review pairs per (city, rating), counted without forming the pairs.
+
+    Reviews are counted per (name, rating) and listings per (name, city);
+    the join multiplies the two counts, one row per name and value each.
+    """
+    per_rating = reviews.where(F.col("property_name").isNotNull()).groupBy(
+        F.col("property_name").alias("name"), "rating"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_city = props.where(F.col("name").isNotNull()).groupBy("name", "city").agg(F.count(F.lit(1)).alias("k"))
+    joined = per_rating.join(per_city, "name")
+    return joined.groupBy("city", "rating").agg(F.sum(F.col("n") * F.col("k")).alias("review_count"))
+
+
+def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rating occurs among the review pairs of each city."""
+    return rating_distribution(_properties(spark, data_dir), _reviews(spark, data_dir))
+
+
+REVIEW_RATING_DISTRIBUTION_SQL = f"""
+SELECT city, rating, count(*) AS review_count FROM ({REVIEW_PAIRS_SQL}) GROUP BY city, rating
+"""

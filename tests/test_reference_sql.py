@@ -54,6 +54,7 @@ CASES = {
     "city_spelling_variants": (listings.city_spelling_variants, listings.CITY_SPELLING_VARIANTS_SQL),
     "review_name_near_matches": (reviews.review_name_near_matches, reviews.REVIEW_NAME_NEAR_MATCHES_SQL),
     "update_name_near_matches": (products.update_name_near_matches, products.UPDATE_NAME_NEAR_MATCHES_SQL),
+    "review_rating_distribution": (reviews.review_rating_distribution, reviews.REVIEW_RATING_DISTRIBUTION_SQL),
 }
 
 # Validation queries must also agree on tables that break the loads.

@@ -18,6 +18,7 @@ from tessel.functions.text import is_decimal_text, is_whole_text
 from tessel.operators import changelog
 from tessel.operators.analytics import grouped_stats, top_k, top_k_distinct
 from tessel.operators.cleaning import (
+    apply_defaults,
     category_in_place,
     ensure_empty,
     fill_missing,
@@ -59,7 +60,7 @@ def parse_lines(rows: DataFrame) -> DataFrame:
     """Typed product rows with ``seq`` (no ids yet); a bad number fails the job."""
     fixed = fill_missing(repaired_lines(rows), {"category": "Unknown"})
     at = F.col("seq")
-    return fixed.select(
+    typed = fixed.select(
         "seq",
         "source_file",
         "name",
@@ -69,8 +70,8 @@ def parse_lines(rows: DataFrame) -> DataFrame:
         "fromCity",
         flag_to_int("isAvailable").alias("isAvailable"),
         strict_whole("views", at).alias("views"),
-        F.lit(0).cast("bigint").alias("update_count"),
     )
+    return apply_defaults(typed, {"update_count": F.lit(0).cast("bigint")})
 
 
 def numbered_products(rows: DataFrame, start: int = 0) -> tuple[DataFrame, int]:

@@ -95,6 +95,13 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def _checked_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked and parsed reviews without ids, for reports that do not show them."""
+    raw = raw_table(spark, data_dir, "reviews")
+    ensure_empty(review_problems(raw), "reviews load")
+    return parse_reviews(raw)
+
+
 def _properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_properties(raw_table(spark, data_dir, "listings"))
 
@@ -152,13 +159,13 @@ def review_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def property_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per reviewed property name."""
-    totals = name_review_totals(_properties(spark, data_dir), _reviews(spark, data_dir))
+    totals = name_review_totals(_properties(spark, data_dir), _checked_reviews(spark, data_dir))
     return totals.select("name", "avg_rating")
 
 
 def property_review_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property-review pairs per name."""
-    totals = name_review_totals(_properties(spark, data_dir), _reviews(spark, data_dir))
+    totals = name_review_totals(_properties(spark, data_dir), _checked_reviews(spark, data_dir))
     return totals.select("name", F.col("pairs").alias("review_count"))
 
 
@@ -168,7 +175,9 @@ def high_rated(pairs: DataFrame) -> DataFrame:
 
 def high_rated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair rated above 4, with the property's city."""
-    return high_rated(pair_reviews(_properties(spark, data_dir), _reviews(spark, data_dir)))
+    props = _properties(spark, data_dir).select("name", "city")
+    rated = _checked_reviews(spark, data_dir).where(F.col("rating") > 4).select("property_name", "rating")
+    return props.join(rated, props["name"] == rated["property_name"]).select("name", "city", "rating")
 
 
 def orphan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +193,7 @@ def city_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     are never repeated per listing before the per-city aggregate.
     """
     props = _properties(spark, data_dir)
-    reviews = _reviews(spark, data_dir)
+    reviews = _checked_reviews(spark, data_dir)
     per_name = reviews.where(F.col("property_name").isNotNull()).groupBy(
         F.col("property_name").alias("name")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
@@ -300,7 +309,7 @@ def rating_distribution(props: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating occurs among the review pairs of each city."""
-    return rating_distribution(_properties(spark, data_dir), _reviews(spark, data_dir))
+    return rating_distribution(_properties(spark, data_dir), _checked_reviews(spark, data_dir))
 
 
 REVIEW_RATING_DISTRIBUTION_SQL = f"""

@@ -54,35 +54,26 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str, store: TableStore
     return target.read("property_reviews", PROPERTY_REVIEWS)
 
 
-def merge_tracks(store: TableStore, incoming: DataFrame) -> None:
-    """Merge rows into the catalogue; on a shared key the lower (source_rank, seq) wins.
+def append_tracks(store: TableStore, incoming: DataFrame, batch_id: int) -> None:
+    """Append a batch's candidate rows, each with a fresh unique id.
 
-    A replaced row keeps its id; new keys get ids after the high-water mark.
-    The merged catalogue is written as one new snapshot.
+    The table keeps every candidate; the catalogue is its first row per key
+    (``current_tracks``), so a batch costs its own size, not the table's.
+    A batch that was already committed is skipped.
     """
     base = store.ensure("catalogue", CATALOGUE)
-    current = store.read("catalogue", CATALOGUE)
+    if base.progress.get("batch", -1) >= batch_id:
+        return
     first = keep_first(music.has_track_key(incoming), music.TRACK_KEYS, ["source_rank", "seq"])
-    cand = first.select(*[F.col(c).alias(f"n_{c}") for c in first.columns])
-    cond = None
-    for k in music.TRACK_KEYS:
-        c = F.col(k) == F.col(f"n_{k}")
-        cond = c if cond is None else cond & c
-    joined = current.join(cand, cond, "full_outer")
-    new_wins = F.col("id").isNull() | (
-        F.col("n_seq").isNotNull()
-        & (F.struct(F.col("n_source_rank"), F.col("n_seq")) < F.struct(F.col("source_rank"), F.col("seq")))
-    )
-    fields = [c for c in CATALOGUE.fieldNames() if c != "id"]
-    merged = joined.select(
-        F.col("id"), F.col("n_seq").alias("_new_seq"), F.col("n_source_rank").alias("_new_rank"),
-        *[F.when(new_wins, F.col(f"n_{c}")).otherwise(F.col(c)).alias(c) for c in fields],
-    )
-    fresh = merged.where(F.col("id").isNull()).drop("id")
-    kept = merged.where(F.col("id").isNotNull())
-    numbered, n = assign_ids(fresh, ["_new_rank", "_new_seq"], base.high_water)
-    out = kept.unionByName(numbered).select(*CATALOGUE.fieldNames())
-    store.replace("catalogue", out, high_water=base.high_water + n)
+    numbered, n = assign_ids(first, ["source_rank", "seq"], base.high_water, materialize=True)
+    store.append("catalogue", numbered.select(*CATALOGUE.fieldNames()), high_water=base.high_water + n,
+                 progress={"batch": batch_id}, expect_version=base.version)
+
+
+def current_tracks(store: TableStore) -> DataFrame:
+    """The catalogue: per (artist, song, year) the candidate with the lowest (source_rank, seq)."""
+    rows = store.read("catalogue", CATALOGUE)
+    return keep_first(rows, music.TRACK_KEYS, ["source_rank", "seq"]).select(*MUSIC_DATA.fieldNames())
 
 
 def track_batch_merger(store: TableStore):
@@ -91,8 +82,7 @@ def track_batch_merger(store: TableStore):
     def handle(batch: DataFrame, batch_id: int) -> None:
         blocks = batch.where(F.col("kind") == "block").select("seq", F.col("payload").alias("block"))
         records = batch.where(F.col("kind") == "record").select("seq", F.col("payload").alias("record"))
-        incoming = music.incoming_tracks(blocks, records)
-        merge_tracks(store, incoming)
+        append_tracks(store, music.incoming_tracks(blocks, records), batch_id)
 
     return handle
 
@@ -108,4 +98,4 @@ def stream_ingest_tracks(spark: SparkSession, data_dir: str, store: TableStore |
         F.lit("record").alias("kind"), "seq", F.col("record").alias("payload")
     )
     run_to_end(blocks.unionByName(records), track_batch_merger(target), f"{target.root}/_stream_checkpoint")
-    return target.read("catalogue", CATALOGUE).select(*MUSIC_DATA.fieldNames())
+    return current_tracks(target)

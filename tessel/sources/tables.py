@@ -43,6 +43,13 @@ class Commit:
     progress: dict = field(default_factory=dict)
 
 
+def _bucket_of(part: str) -> int | None:
+    """The bucket number of a part folder named ``.../<column>=<n>``, else None."""
+    last = part.rstrip("/").rsplit("/", 1)[-1]
+    key, sep, value = last.partition("=")
+    return int(value) if sep and value.lstrip("-").isdigit() else None
+
+
 class TableStore:
     """Tables below one root folder, each with its own commit log."""
 
@@ -124,6 +131,50 @@ class TableStore:
         base = self.current(name)
         return self._commit(name, base, df, True, high_water, loaded_files, progress)
 
+    def read_buckets(self, name: str, buckets, schema: T.StructType | None = None) -> DataFrame:
+        """Only the given buckets of a bucketed table (see ``replace_buckets``)."""
+        wanted = {int(b) for b in buckets}
+        parts = [p for p in self.current(name).parts if _bucket_of(p) in wanted]
+        if not parts:
+            if schema is None:
+                raise ValueError(f"table {name} has none of buckets {sorted(wanted)}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*parts)
+
+    def replace_buckets(
+        self,
+        name: str,
+        df: DataFrame,
+        bucket_col: str,
+        touched,
+        high_water: int | None = None,
+        progress: dict | None = None,
+    ) -> Commit:
+        """Rewrite only the ``touched`` buckets of a table kept as one folder per bucket.
+
+        ``df`` holds the new rows of exactly those buckets, with their bucket
+        number in ``bucket_col``; every other bucket keeps its files, so a
+        change costs the size of the buckets it touches.
+        """
+        base = self.current(name)
+        touched = {int(b) for b in touched}
+        folder = f"{self._table_dir(name)}/data/v{base.version + 1:09d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").partitionBy(bucket_col).parquet(folder)
+        written = sorted(
+            r[0] for r in self.spark.read.parquet(folder).select(bucket_col).distinct().collect()
+        )
+        kept = tuple(p for p in base.parts if _bucket_of(p) not in touched)
+        new = Commit(
+            version=base.version + 1,
+            parts=kept + tuple(f"{folder}/{bucket_col}={b}" for b in written),
+            high_water=base.high_water if high_water is None else int(high_water),
+            loaded_files=base.loaded_files,
+            progress=base.progress if progress is None else progress,
+        )
+        self._write_record(name, new)
+        return new
+
     def set_progress(self, name: str, progress: dict) -> Commit:
         """Record progress without changing the data."""
         base = self.current(name)

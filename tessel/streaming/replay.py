@@ -39,16 +39,55 @@ def apply_batch(store: TableStore, table: str, commands: DataFrame) -> bool:
     return True
 
 
+BUCKETS = 64
+
+
+def name_bucket(col: str = "name", buckets: int = BUCKETS):
+    """Bucket number of a name: rows and commands of one name share a bucket."""
+    return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def apply_batch_to_buckets(store: TableStore, table: str, commands: DataFrame, buckets: int = BUCKETS) -> bool:
+    """Replay a batch against only the buckets its command names fall into.
+
+    Commands after the table's last applied seq are replayed against the
+    rows of their names' buckets; those buckets are rewritten and committed
+    with the new last seq, and every other bucket is left untouched.
+    """
+    base = store.current(table)
+    last = base.progress.get("last_seq")
+    todo = commands if last is None else commands.where(F.col("seq") > F.lit(last))
+    touched_rows = todo.select(name_bucket("name", buckets).alias("b"), "seq").groupBy("b").agg(
+        F.max("seq").alias("top")
+    ).collect()
+    if not touched_rows:
+        return False
+    touched = [r["b"] for r in touched_rows]
+    top = max(r["top"] for r in touched_rows)
+    rows = store.read_buckets(table, touched, PRODUCTS_DATA)
+    replayed = changelog.replay(rows, todo).withColumn("b", name_bucket("name", buckets))
+    store.replace_buckets(table, replayed, "b", touched, high_water=base.high_water,
+                          progress={**base.progress, "last_seq": int(top)})
+    return True
+
+
 def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                  files_per_batch: int | None = None) -> DataFrame:
-    """Load the products, then apply the update log as it streams in."""
+                                  files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Load the products, then apply the update log as it streams in.
+
+    The published table is kept as one folder per name bucket, so each
+    micro-batch rewrites only the buckets its commands touch.
+    """
     target = run_store(spark, "replay-stream", store)
-    if not target.exists("products_data"):
+    if not target.exists("products_live"):
         load_products_into(target, raw_table(spark, data_dir, "product_rows"))
+        loaded = target.read("products_data", PRODUCTS_DATA).withColumn("b", name_bucket("name", buckets))
+        target.replace_buckets("products_live", loaded, "b", range(buckets),
+                               high_water=target.current("products_data").high_water)
     stream = table_stream(spark, data_dir, "product_updates", LOG_SCHEMA, files_per_batch)
-    run_to_end(stream, lambda batch, _id: apply_batch(target, "products_data", batch),
+    run_to_end(stream, lambda batch, _id: apply_batch_to_buckets(target, "products_live", batch, buckets),
                f"{target.root}/_stream_checkpoint")
-    return target.read("products_data", PRODUCTS_DATA)
+    return target.read("products_live", PRODUCTS_DATA)
 
 
 def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_after: int | None = None) -> DataFrame:

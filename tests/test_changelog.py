@@ -218,7 +218,7 @@ def test_stream_replay_in_several_batches_equals_one_replay(spark, sf0001, tmp_p
     store = TableStore(spark, str(tmp_path / "store"))
     got = R.stream_replay_product_updates(spark, str(feed), store, files_per_batch=1)
     assert result_rows(got) == one
-    assert store.current("products_data").progress["last_seq"] == log.agg({"seq": "max"}).collect()[0][0]
+    assert store.current("products_live").progress["last_seq"] == log.agg({"seq": "max"}).collect()[0][0]
 
 
 def test_resumed_replay_equals_one_replay(spark, sf0001, tmp_path):
@@ -244,3 +244,17 @@ def test_load_fails_on_bad_number(spark):
     )
     with pytest.raises(LoadError):
         P.numbered_products(rows)
+
+
+def test_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    prods = [product_row(i, f"p{i}", 10.0, 5) for i in range(1, 41)]
+    table = products_df(spark, prods).withColumn("b", R.name_bucket("name", 8))
+    store.replace_buckets("live", table, "b", range(8))
+    before = set(store.current("live").parts)
+    assert R.apply_batch_to_buckets(store, "live", log_df(spark, [log_row(1, "p7", "price_abs", 3.0)]), 8)
+    after = set(store.current("live").parts)
+    assert len(before - after) == 1 and len(after - before) == 1
+    rows = {r["id"]: r for r in store.read("live", PRODUCTS_DATA).collect()}
+    assert len(rows) == 40 and rows[7]["price"] == 3.0 and rows[7]["update_count"] == 1
+    assert not R.apply_batch_to_buckets(store, "live", log_df(spark, [log_row(1, "p7", "price_abs", 9.0)]), 8)

@@ -59,6 +59,15 @@ CASES = {
 
 # Validation queries must also agree on tables that break the loads.
 ODD_CASES = [
+    "parse_track_blocks",
+    "coerce_track_records",
+    "load_tracks",
+    "append_new_tracks",
+    "shortest_tracks",
+    "tempo_stats",
+    "genre_frequency",
+    "track_key_conflicts",
+    "dropped_track_records",
     "validate_listing_records",
     "validate_review_lines",
     "validate_product_rows",

@@ -56,12 +56,30 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # The latest commit this store wrote or read, per table.  A commit by
+        # another writer in the meantime makes our next record collide with
+        # its version folder, so a stale entry fails loudly instead of
+        # overwriting.
+        self._latest: dict[str, Commit] = {}
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def current(self, name: str) -> Commit:
         """The latest committed version, or an empty version 0."""
+        if name in self._latest:
+            return self._latest[name]
+        commit = self._read_latest(name)
+        if commit.version > 0:
+            self._latest[name] = commit
+        return commit
+
+    def refresh(self, name: str) -> Commit:
+        """Forget what this store knows of ``name`` and read its log again."""
+        self._latest.pop(name, None)
+        return self.current(name)
+
+    def _read_latest(self, name: str) -> Commit:
         try:
             log = (
                 self.spark.read.schema(LOG_SCHEMA)
@@ -205,4 +223,9 @@ class TableStore:
             json.dumps(commit.progress, sort_keys=True),
         )
         record = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
-        record.write.mode("errorifexists").json(f"{self._table_dir(name)}/_log/v{commit.version:09d}")
+        try:
+            record.write.mode("errorifexists").json(f"{self._table_dir(name)}/_log/v{commit.version:09d}")
+        except Exception:
+            self._latest.pop(name, None)
+            raise
+        self._latest[name] = commit

@@ -214,6 +214,8 @@ def test_stream_replay_in_several_batches_equals_one_replay(spark, sf0001, tmp_p
         for f in os.listdir(tmp_path / f"part{i}"):
             if f.endswith(".parquet"):
                 os.link(tmp_path / f"part{i}" / f, feed / f"product_updates_{i}.parquet")
+                # A file stream delivers files in modification-time order; make it the seq order.
+                os.utime(feed / f"product_updates_{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
     (feed / "product_rows.parquet").symlink_to(os.path.join(sf0001, "product_rows.parquet"))
     store = TableStore(spark, str(tmp_path / "store"))
     got = R.stream_replay_product_updates(spark, str(feed), store, files_per_batch=1)

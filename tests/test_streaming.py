@@ -25,7 +25,10 @@ def split_table(spark, src_dir, name, feed, cuts):
             "source_file", F.lit(f"{name}/part_{i:03d}"))
         part_rows.coalesce(1).write.parquet(str(out))
         part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
-        os.link(out / part, feed / f"{name}_{i}.parquet")
+        target = feed / f"{name}_{i}.parquet"
+        os.link(out / part, target)
+        # A file stream delivers files in modification-time order; make it the seq order.
+        os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
 
 
 @pytest.fixture()

@@ -55,3 +55,14 @@ def test_replay_groups_by_name_and_chunk(spark, sf0001):
     names, ops, chunks, _ = changelog._chunked(products, log, changelog.CHUNK_WIDTH)
     text = plan_text(ops.groupBy("name", "chunk").count())
     assert "hashpartitioning(name" in text and "chunk" in text
+
+
+def test_no_cross_products_in_any_job(spark, sf0001):
+    from tessel.__main__ import jobs
+
+    for name, fn in sorted(jobs().items()):
+        if name.startswith("stream_") or name in {"resume_product_replay", "rerun_track_load"}:
+            continue
+        text = plan_text(fn(spark, sf0001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert bad not in text, f"{name} plans a {bad}"

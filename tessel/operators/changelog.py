@@ -277,6 +277,13 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
     return names, ops.where(valid), chunks, chained
 
 
+def _ensure_valid(chunks: DataFrame) -> None:
+    """Refuse the whole log when any applied command is invalid (one small job)."""
+    bad = chunks.agg(F.min("bad_seq")).collect()[0][0]
+    if bad is not None:
+        raise LoadError(f"update log cannot be applied: invalid command at seq {bad}")
+
+
 def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
     """Per product name: removed flag, final values, touched flags and count.
 
@@ -284,9 +291,7 @@ def replay_state(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
     set_avail, avail.  Raises when an applied command is invalid.
     """
     names, _, chunks, chained = _chunked(products, log, chunk_width)
-    bad = chunks.agg(F.min("bad_seq")).collect()[0][0]
-    if bad is not None:
-        raise LoadError(f"update log cannot be applied: invalid command at seq {bad}")
+    _ensure_valid(chunks)
     replayed = chunks.join(chained, ["name", "chunk"], "left").select(
         "name",
         "chunk",
@@ -395,6 +400,7 @@ def change_trail(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
     input state.  A hot name is spread over many tasks, one chunk each.
     """
     _, ops, chunks, chained = _chunked(products, log, chunk_width)
+    _ensure_valid(chunks)
     starts = chunks.join(chained, ["name", "chunk"], "left").select(
         "name",
         "chunk",

@@ -260,3 +260,9 @@ def test_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     rows = {r["id"]: r for r in store.read("live", PRODUCTS_DATA).collect()}
     assert len(rows) == 40 and rows[7]["price"] == 3.0 and rows[7]["update_count"] == 1
     assert not R.apply_batch_to_buckets(store, "live", log_df(spark, [log_row(1, "p7", "price_abs", 9.0)]), 8)
+
+
+def test_trail_refuses_an_invalid_log(spark):
+    prods = [product_row(1, "A", None, 5)]
+    with pytest.raises(LoadError, match="seq 1"):
+        changelog.change_trail(products_df(spark, prods), log_df(spark, [log_row(1, "A", "price_percent", 0.1)]))

@@ -12,15 +12,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Doubles below EXACT_LIMIT in size are summed as decimals with 18 fractional
+# digits and rounded to a double once, so the sum does not depend on how rows
+# are split into partitions.  Up to 10^12 such values cannot overflow the
+# decimal; a column holding larger values falls back to a double sum.
+EXACT_SUM_TYPE = "decimal(38,18)"
+EXACT_LIMIT = 1e6
+
+
+def exact_sum(c: Column) -> Column:
+    """Sum of a double column, independent of row order for values below EXACT_LIMIT."""
+    small = F.abs(c) < F.lit(EXACT_LIMIT)
+    as_decimal = F.sum(F.when(small, c).cast(EXACT_SUM_TYPE)).cast("double")
+    return F.when(F.max(F.abs(c)) < F.lit(EXACT_LIMIT), as_decimal).otherwise(F.sum(c))
+
+
+def exact_avg(c: Column) -> Column:
+    """Mean of a double column from its order-independent sum; null when empty."""
+    n = F.count(c)
+    return F.when(n > 0, exact_sum(c) / n)
+
+
+def _is_double(df: DataFrame, field: str) -> bool:
+    return df.schema[field].dataType.typeName() in ("double", "float")
+
+
 def column_stats(df: DataFrame, field: str, prefix: str | None = None) -> DataFrame:
     """One row: sum, min, max and mean of the non-null values of ``field``."""
     p = prefix or field
     c = F.col(field)
+    exact = _is_double(df, field)
     return df.agg(
-        F.sum(c).alias(f"{p}_sum"),
+        (exact_sum(c) if exact else F.sum(c)).alias(f"{p}_sum"),
         F.min(c).alias(f"{p}_min"),
         F.max(c).alias(f"{p}_max"),
-        F.avg(c).alias(f"{p}_avg"),
+        (exact_avg(c) if exact else F.avg(c)).alias(f"{p}_avg"),
     )
 
 
@@ -38,11 +64,12 @@ def grouped_stats(
     """
     c = F.col(field)
     total, low, high, mean = names
+    exact = _is_double(df, field)
     return df.groupBy(key).agg(
-        F.sum(c).alias(total),
+        (exact_sum(c) if exact else F.sum(c)).alias(total),
         F.min(c).alias(low),
         F.max(c).alias(high),
-        F.avg(c).alias(mean),
+        (exact_avg(c) if exact else F.avg(c)).alias(mean),
         F.count(F.lit(1)).alias(count_col),
     )
 

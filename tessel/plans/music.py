@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv_pairs
 from tessel.functions.text import is_decimal_text, is_whole_text
-from tessel.operators.analytics import column_stats, ranked_list, top_k, value_frequency
+from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
 from tessel.plans.common import raw_table, run_store, spread
 from tessel.schemas import MUSIC_DATA
@@ -259,7 +259,7 @@ def genre_tempo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track count and tempo statistics per genre string."""
     return _catalogue(spark, data_dir).groupBy("genre").agg(
         F.count(F.lit(1)).alias("track_count"),
-        F.avg("tempo").alias("tempo_avg"),
+        exact_avg(F.col("tempo")).alias("tempo_avg"),
         F.min("tempo").alias("tempo_min"),
         F.max("tempo").alias("tempo_max"),
     )
@@ -303,10 +303,10 @@ def profile_tracks(tracks: DataFrame) -> DataFrame:
     tempo = F.when(tag == "row", F.col("tempo"))
     return sections.agg(
         ranked_list("rank", F.col("id"), tag == "short").alias("shortest_ids"),
-        F.sum(tempo).alias("tempo_sum"),
+        exact_sum(tempo).alias("tempo_sum"),
         F.min(tempo).alias("tempo_min"),
         F.max(tempo).alias("tempo_max"),
-        F.avg(tempo).alias("tempo_avg"),
+        exact_avg(tempo).alias("tempo_avg"),
         F.sort_array(F.collect_list(F.when(tag == "genre", F.struct("genre", "track_count")))).alias("genre_counts"),
         ranked_list("rank", F.col("id"), tag == "recent").alias("shortest_recent_ids"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.text import is_decimal_text, is_whole_text
 from tessel.operators import changelog
-from tessel.operators.analytics import grouped_stats, top_k, top_k_distinct
+from tessel.operators.analytics import exact_avg, grouped_stats, top_k, top_k_distinct
 from tessel.operators.cleaning import (
     apply_defaults,
     category_in_place,
@@ -249,7 +249,7 @@ def above_average(products: DataFrame, k: int = TOP_UPDATED) -> DataFrame:
     The mean is a scalar subquery of the same plan, so no value passes
     through the driver.
     """
-    mean = products.agg(F.avg("price")).scalar()
+    mean = products.agg(exact_avg(F.col("price"))).scalar()
     rows = products.where(F.col("price") > mean).withColumn("avg_price", mean)
     best = top_k(rows, [F.col("update_count").desc(), F.col("id").asc()], k)
     return best.select("rank", "id", "name", F.col("update_count").alias("updates"), "price", "avg_price")
@@ -272,7 +272,7 @@ def quantity_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_product_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price over all rows after the replay."""
-    return _replayed(spark, data_dir).agg(F.avg("price").alias("avg_price"))
+    return _replayed(spark, data_dir).agg(exact_avg(F.col("price")).alias("avg_price"))
 
 
 def top_updated_above_average_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +319,7 @@ def analysis_report(products: DataFrame) -> DataFrame:
             "category", "total_quantity", "min_quantity", "max_quantity", "avg_quantity",
             F.col("q_count").alias("product_count"))).alias("quantity_analysis"),
         F.struct(
-            F.avg(F.when(tag == "row", F.col("row_price"))).alias("avg_price"),
+            exact_avg(F.when(tag == "row", F.col("row_price"))).alias("avg_price"),
             ordered(tag == "high", F.col("h_rank"), F.struct(
                 F.col("h_name").alias("name"), F.col("h_updates").alias("updates"), "price")).alias("products"),
         ).alias("avg_price_and_high_price_products"),

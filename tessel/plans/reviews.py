@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.cleaning import ensure_empty
+from tessel.operators.analytics import exact_sum
 from tessel.operators.keys import assign_ids, orphans
 from tessel.plans.common import raw_table, run_store
 from tessel.plans.listings import loaded_properties
@@ -138,7 +139,7 @@ def name_review_totals(props: DataFrame, reviews: DataFrame) -> DataFrame:
         F.col("property_name").alias("name")
     ).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("rating").alias("s"),
+        exact_sum(F.col("rating")).alias("s"),
         F.count_if(F.col("rating") > 4).alias("hi"),
     )
     per_name = props.where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("k"))
@@ -196,10 +197,10 @@ def city_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = _checked_reviews(spark, data_dir)
     per_name = reviews.where(F.col("property_name").isNotNull()).groupBy(
         F.col("property_name").alias("name")
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    ).agg(F.count(F.lit(1)).alias("n"), exact_sum(F.col("rating")).alias("s"))
     per_listing = props.select("name", "city").join(per_name, "name")
     return per_listing.groupBy("city").agg(
-        F.sum("n").alias("review_count"), (F.sum("s") / F.sum("n")).alias("avg_rating")
+        F.sum("n").alias("review_count"), (exact_sum(F.col("s")) / F.sum("n")).alias("avg_rating")
     )
 
 

@@ -39,3 +39,14 @@ def test_repeated_orphan_and_absent(spark):
     stored = spark.createDataFrame([("a", None)], "x string, y string")
     batch = spark.createDataFrame([("a", None), ("a", "b")], "x string, y string")
     assert [tuple(r) for r in absent_from(batch, stored, ["x", "y"]).collect()] == [("a", "b")]
+
+
+def test_double_sums_do_not_depend_on_partitioning(spark):
+    from tessel.operators.analytics import column_stats
+
+    values = [0.1 * i + 1e-9 * (i % 7) for i in range(1, 5000)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    sums = {column_stats(df.repartition(n), "x").collect()[0]["x_sum"] for n in (1, 3, 17)}
+    assert len(sums) == 1
+    big = spark.createDataFrame([(1e30,), (1.0,)], "x double")
+    assert column_stats(big, "x").collect()[0]["x_sum"] == 1e30

@@ -6,7 +6,8 @@ file name, then position in the file.  Inside one read split the rows come
 out in file order with consecutive ``monotonically_increasing_id`` values,
 so a row's position is its id minus the smallest id of its split.  Only one
 count per split reaches the driver, which turns them into offsets; the
-offsets table is broadcast, as it has one small row per split.
+offsets table has one small row per split and is broadcast unless there are
+very many splits.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Offsets tables up to this many splits are broadcast; larger ones are joined
+# with a shuffle.
+BROADCAST_SPLITS = 200_000
+
 
 def visible_paths(paths: str | Sequence[str]) -> list[str]:
     """The paths as a list; a file name Spark would skip as hidden is an error.
@@ -56,7 +61,9 @@ def with_arrival_order(df: DataFrame, file_col: str, split_col: str, pos_col: st
             T.StructField("_offset", T.LongType()),
         ]
     )
-    table = F.broadcast(df.sparkSession.createDataFrame(offsets, schema))
+    table = df.sparkSession.createDataFrame(offsets, schema)
+    if len(offsets) <= BROADCAST_SPLITS:
+        table = F.broadcast(table)
     out = data.join(table, [file_col, split_col]).withColumn(
         "seq", (F.col("_offset") + pos - F.col("_first") + 1).cast("bigint")
     )

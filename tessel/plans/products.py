@@ -28,7 +28,7 @@ from tessel.operators.cleaning import (
     strict_whole,
 )
 from tessel.operators.keys import assign_ids, repeated_keys
-from tessel.plans.common import raw_table, run_store
+from tessel.plans.common import raw_table, run_store, source_files_in_order
 from tessel.schemas import PRODUCT_FIELDS, PRODUCTS_DATA
 from tessel.sources.tables import TableStore
 
@@ -91,8 +91,6 @@ def load_products_into(store: TableStore, rows: DataFrame, files: list[str] | No
 
 def load_product_files(store: TableStore, rows: DataFrame) -> DataFrame:
     """Load product lines one source file per batch, skipping loaded files."""
-    from tessel.plans.reviews import source_files_in_order
-
     for source in source_files_in_order(rows):
         if source in store.current("products_data").loaded_files:
             continue

@@ -19,7 +19,7 @@ from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.cleaning import ensure_empty
 from tessel.operators.analytics import exact_sum
 from tessel.operators.keys import assign_ids, orphans
-from tessel.plans.common import raw_table, run_store
+from tessel.plans.common import raw_table, run_store, source_files_in_order
 from tessel.plans.listings import loaded_properties
 from tessel.schemas import PROPERTY_REVIEWS
 from tessel.sources.tables import TableStore
@@ -72,12 +72,6 @@ def load_reviews_into(store: TableStore, reviews: DataFrame, files: list[str] |
     return store.read("property_reviews", PROPERTY_REVIEWS)
 
 
-def source_files_in_order(df: DataFrame) -> list[str]:
-    """The input's source files, ordered by their first ``seq``; one row per file."""
-    firsts = df.groupBy("source_file").agg(F.min("seq").alias("first")).collect()
-    return [r["source_file"] for r in sorted(firsts, key=lambda r: r["first"])]
-
-
 def load_review_files(store: TableStore, reviews: DataFrame) -> DataFrame:
     """Load the reviews one source file per batch, skipping files already loaded.
 

@@ -50,13 +50,25 @@ class UpsertLog:
     same rows again, which leaves the current result unchanged.
     """
 
-    def __init__(self, store: TableStore, table: str, keys: Sequence[str]):
+    def __init__(self, store: TableStore, table: str, keys: Sequence[str], compact_every: int = 32):
         self.store = store
         self.table = table
         self.keys = list(keys)
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.append(self.table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        done = self.store.append(self.table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        if self.compact_every and done.version % self.compact_every == 0:
+            self.compact(batch.schema)
+
+    def compact(self, schema: T.StructType) -> None:
+        """Replace the change log by the latest row per key, keeping its batch id."""
+        log_schema = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])
+        changes = self.store.read(self.table, log_schema)
+        values = [c for c in log_schema.fieldNames() if c not in self.keys]
+        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
+        flat = latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        self.store.replace(self.table, flat.checkpoint())
 
     def current(self, schema: T.StructType) -> DataFrame:
         log_schema = T.StructType(list(schema.fields) + [T.StructField("_batch", T.LongType())])

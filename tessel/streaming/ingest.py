@@ -54,20 +54,33 @@ def stream_ingest_reviews(spark: SparkSession, data_dir: str, store: TableStore
     return target.read("property_reviews", PROPERTY_REVIEWS)
 
 
-def append_tracks(store: TableStore, incoming: DataFrame, batch_id: int) -> None:
+COMPACT_EVERY = 32
+
+
+def append_tracks(store: TableStore, incoming: DataFrame, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
     """Append a batch's candidate rows, each with a fresh unique id.
 
     The table keeps every candidate; the catalogue is its first row per key
     (``current_tracks``), so a batch costs its own size, not the table's.
-    A batch that was already committed is skipped.
+    A batch that was already committed is skipped.  Every ``compact_every``
+    versions the candidates are replaced by the winners alone.
     """
     base = store.ensure("catalogue", CATALOGUE)
     if base.progress.get("batch", -1) >= batch_id:
         return
     first = keep_first(music.has_track_key(incoming), music.TRACK_KEYS, ["source_rank", "seq"])
     numbered, n = assign_ids(first, ["source_rank", "seq"], base.high_water, materialize=True)
-    store.append("catalogue", numbered.select(*CATALOGUE.fieldNames()), high_water=base.high_water + n,
-                 progress={"batch": batch_id}, expect_version=base.version)
+    done = store.append("catalogue", numbered.select(*CATALOGUE.fieldNames()), high_water=base.high_water + n,
+                        progress={"batch": batch_id}, expect_version=base.version)
+    if compact_every and done.version % compact_every == 0:
+        compact_tracks(store)
+
+
+def compact_tracks(store: TableStore) -> None:
+    """Rewrite the candidate table as its winners, one row per key."""
+    rows = store.read("catalogue", CATALOGUE)
+    winners = keep_first(rows, music.TRACK_KEYS, ["source_rank", "seq"]).select(*CATALOGUE.fieldNames())
+    store.replace("catalogue", winners.checkpoint())
 
 
 def current_tracks(store: TableStore) -> DataFrame:
@@ -76,19 +89,19 @@ def current_tracks(store: TableStore) -> DataFrame:
     return keep_first(rows, music.TRACK_KEYS, ["source_rank", "seq"]).select(*MUSIC_DATA.fieldNames())
 
 
-def track_batch_merger(store: TableStore):
+def track_batch_merger(store: TableStore, compact_every: int = COMPACT_EVERY):
     """foreachBatch handler for the unioned music stream."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         blocks = batch.where(F.col("kind") == "block").select("seq", F.col("payload").alias("block"))
         records = batch.where(F.col("kind") == "record").select("seq", F.col("payload").alias("record"))
-        append_tracks(store, music.incoming_tracks(blocks, records), batch_id)
+        append_tracks(store, music.incoming_tracks(blocks, records), batch_id, compact_every)
 
     return handle
 
 
 def stream_ingest_tracks(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         files_per_batch: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the catalogue current as both music sources stream in; text wins."""
     target = run_store(spark, "music-stream", store)
     blocks = table_stream(spark, data_dir, "track_blocks", TEXT_ROWS, files_per_batch).select(
@@ -97,5 +110,6 @@ def stream_ingest_tracks(spark: SparkSession, data_dir: str, store: TableStore |
     records = table_stream(spark, data_dir, "track_records", RECORD_ROWS, files_per_batch).select(
         F.lit("record").alias("kind"), "seq", F.col("record").alias("payload")
     )
-    run_to_end(blocks.unionByName(records), track_batch_merger(target), f"{target.root}/_stream_checkpoint")
+    run_to_end(blocks.unionByName(records), track_batch_merger(target, compact_every),
+               f"{target.root}/_stream_checkpoint")
     return current_tracks(target)

@@ -73,3 +73,22 @@ def test_hourly_volume_stream_keeps_late_commands(spark, sf0001, feed, tmp_path)
     log = spark.read.parquet(os.path.join(sf0001, "product_updates.parquet")).where("logged_at is not null")
     want = log.groupBy(F.date_trunc("hour", "logged_at").alias("h")).count()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_compacted_logs_give_the_same_results(spark, sf0001, feed, tmp_path):
+    from tessel.streaming.common import UpsertLog
+
+    split_table(spark, sf0001, "track_blocks", feed, [60, 120, 180])
+    split_table(spark, sf0001, "track_records", feed, [60, 120, 180])
+    store = TableStore(spark, str(tmp_path / "s"))
+    got = ingest.stream_ingest_tracks(spark, str(feed), store, files_per_batch=1, compact_every=2)
+    assert len(store.current("catalogue").parts) < 4
+    want = music.catalogue(*music._inputs(spark, sf0001))
+    cols = music.MUSIC_COLUMNS[1:]
+    assert sorted(tuple(r[c] for c in cols) for r in got.collect()) == sorted(
+        tuple(r[c] for c in cols) for r in want.collect())
+    sink = UpsertLog(TableStore(spark, str(tmp_path / "u")), "counts", ["k"], compact_every=2)
+    for i in range(5):
+        sink(spark.createDataFrame([("a", i), ("b", 10 * i)], "k string, n long"), i)
+    current = sorted(tuple(r) for r in sink.current(spark.createDataFrame([], "k string, n long").schema).collect())
+    assert current == [("a", 4), ("b", 40)]

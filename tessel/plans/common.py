@@ -38,3 +38,10 @@ def source_files_in_order(df: DataFrame) -> list[str]:
     """The input's source files, ordered by their first ``seq``; one row per file."""
     firsts = df.groupBy("source_file").agg(F.min("seq").alias("first")).collect()
     return [r["source_file"] for r in sorted(firsts, key=lambda r: r["first"])]
+
+
+# Fragments of the reference SQL (DuckDB dialect) shared by the jobs: strip
+# white space as the loaders do, and the number grammars they accept.
+STRIP_SQL = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
+DECIMAL_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+WHOLE_SQL = "'[+-]?[0-9]+'"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessel.operators.analytics import column_stats, grouped_stats, ranked_list, top_k, value_frequency
 from tessel.operators.cleaning import bool_to_int, ensure_empty
 from tessel.operators.keys import repeated_keys
-from tessel.plans.common import raw_table, run_store
+from tessel.plans.common import STRIP_SQL, raw_table, run_store
 from tessel.schemas import LISTING_FIELDS, PROPERTIES
 from tessel.sources.sinks import array_document, write_document
 from tessel.sources.tables import TableStore
@@ -298,10 +298,8 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CITY_SPELLING_VARIANTS_SQL = f"""
 SELECT city_key, city, listing_count FROM (
-  SELECT lower(regexp_replace(city, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g'))
-         AS city_key, city, count(*) AS listing_count,
-         count(*) OVER (PARTITION BY lower(regexp_replace(city,
-           '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g'))) AS spellings
+  SELECT lower({STRIP_SQL.format('city')}) AS city_key, city, count(*) AS listing_count,
+         count(*) OVER (PARTITION BY lower({STRIP_SQL.format('city')})) AS spellings
   FROM ({PROPERTIES_SQL}) p WHERE city IS NOT NULL GROUP BY city
 ) WHERE spellings > 1
 """

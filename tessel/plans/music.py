@@ -19,7 +19,7 @@ from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv
 from tessel.functions.text import is_decimal_text, is_whole_text
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
-from tessel.plans.common import raw_table, run_store, spread
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, spread
 from tessel.schemas import MUSIC_DATA
 from tessel.sources.sinks import array_document, write_document, write_json_lines
 from tessel.sources.tables import TableStore
@@ -324,14 +324,11 @@ def tracks_profile(spark: SparkSession, data_dir: str, store: TableStore | None
 
 # Reference SQL (DuckDB dialect) over the raw ``track_blocks`` and
 # ``track_records`` tables.
-_STRIP = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
-_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
-_WHOLE = "'[+-]?[0-9]+'"
 
 BLOCK_PAIRS_SQL = f"""
 SELECT seq, list_transform(ls, lambda x: {{
-    'k': {_STRIP.format("substr(x, 1, position('::' IN x) - 1)")},
-    'v': {_STRIP.format("substr(x, position('::' IN x) + 2)")}}}) AS ps
+    'k': {STRIP_SQL.format("substr(x, 1, position('::' IN x) - 1)")},
+    'v': {STRIP_SQL.format("substr(x, position('::' IN x) + 2)")}}}) AS ps
 FROM (SELECT seq, list_filter(string_split(block, chr(10)), lambda x: contains(x, '::')) AS ls FROM track_blocks)
 WHERE len(ls) > 0
 """
@@ -351,15 +348,15 @@ FROM ({BLOCK_PAIRS_SQL}) b
 BLOCK_PROBLEMS_SQL = " UNION ALL ".join(
     f"SELECT seq, '{k}' AS key, {_last(k)} AS value FROM ({BLOCK_PAIRS_SQL}) b "
     f"WHERE {_last(k)} IS NOT NULL AND NOT regexp_full_match({_last(k)}, {pattern})"
-    for k, pattern in (("duration_ms", _WHOLE), ("year", _WHOLE), ("tempo", _DECIMAL))
+    for k, pattern in (("duration_ms", WHOLE_SQL), ("year", WHOLE_SQL), ("tempo", DECIMAL_SQL))
 )
 
 
 def _record_number(key: str, target: str, absent: str) -> tuple[str, str]:
     t = f"json_type(record, '$.{key}')"
     raw = f"json_extract(record, '$.{key}')"
-    text = _STRIP.format(f"json_extract_string(record, '$.{key}')")
-    pattern = _WHOLE if target == "BIGINT" else _DECIMAL
+    text = STRIP_SQL.format(f"json_extract_string(record, '$.{key}')")
+    pattern = WHOLE_SQL if target == "BIGINT" else DECIMAL_SQL
     number = (
         f"CAST(trunc(CAST({raw} AS DOUBLE)) AS BIGINT)" if target == "BIGINT" else f"CAST({raw} AS DOUBLE)"
     )

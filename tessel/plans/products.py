@@ -28,7 +28,7 @@ from tessel.operators.cleaning import (
     strict_whole,
 )
 from tessel.operators.keys import assign_ids, repeated_keys
-from tessel.plans.common import raw_table, run_store, source_files_in_order
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, source_files_in_order
 from tessel.schemas import PRODUCT_FIELDS, PRODUCTS_DATA
 from tessel.sources.tables import TableStore
 
@@ -413,13 +413,10 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 # Reference SQL (DuckDB dialect) over the raw ``product_rows`` and
 # ``product_updates`` tables.
-_STRIP = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
 _IN_PLACE = (
     "(category IS NOT NULL AND regexp_full_match(category, '\\p{L}+') AND regexp_matches(category, '\\p{Ll}') "
     "AND NOT regexp_matches(category, '[\\p{Lu}\\p{Lt}]'))"
 )
-_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
-_WHOLE = "'[+-]?[0-9]+'"
 
 REPAIRED_LINES_SQL = f"""
 SELECT seq, name, price, quantity,
@@ -432,11 +429,11 @@ FROM (SELECT *, coalesce({_IN_PLACE}, false) AS ok FROM product_rows) r
 
 LOADED_PRODUCTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS id, name,
-       CAST({_STRIP.format('price')} AS DOUBLE) AS price,
-       CAST({_STRIP.format('quantity')} AS BIGINT) AS quantity,
+       CAST({STRIP_SQL.format('price')} AS DOUBLE) AS price,
+       CAST({STRIP_SQL.format('quantity')} AS BIGINT) AS quantity,
        coalesce(category, 'Unknown') AS category, fromCity,
        CASE WHEN isAvailable = 'True' THEN 1 ELSE 0 END AS isAvailable,
-       CAST({_STRIP.format('views')} AS BIGINT) AS views, CAST(0 AS BIGINT) AS update_count
+       CAST({STRIP_SQL.format('views')} AS BIGINT) AS views, CAST(0 AS BIGINT) AS update_count
 FROM ({REPAIRED_LINES_SQL}) s
 """
 
@@ -444,13 +441,13 @@ SHIFTED_PRODUCT_ROWS_SQL = f"SELECT seq, name, category FROM product_rows WHERE
 
 PRODUCT_PROBLEMS_SQL = f"""
 SELECT seq, 'price' AS field, price AS value FROM ({REPAIRED_LINES_SQL}) s
-WHERE price IS NOT NULL AND NOT regexp_full_match({_STRIP.format('price')}, {_DECIMAL})
+WHERE price IS NOT NULL AND NOT regexp_full_match({STRIP_SQL.format('price')}, {DECIMAL_SQL})
 UNION ALL
 SELECT seq, 'quantity', quantity FROM ({REPAIRED_LINES_SQL}) s
-WHERE quantity IS NOT NULL AND NOT regexp_full_match({_STRIP.format('quantity')}, {_WHOLE})
+WHERE quantity IS NOT NULL AND NOT regexp_full_match({STRIP_SQL.format('quantity')}, {WHOLE_SQL})
 UNION ALL
 SELECT seq, 'views', views FROM ({REPAIRED_LINES_SQL}) s
-WHERE views IS NOT NULL AND NOT regexp_full_match({_STRIP.format('views')}, {_WHOLE})
+WHERE views IS NOT NULL AND NOT regexp_full_match({STRIP_SQL.format('views')}, {WHOLE_SQL})
 """
 
 DUPLICATE_PRODUCT_NAMES_SQL = f"""
@@ -516,8 +513,8 @@ def update_name_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 UPDATE_NAME_NEAR_MATCHES_SQL = f"""
 SELECT u.seq, u.name, u.method, p.matched_name
 FROM ({UNMATCHED_UPDATE_COMMANDS_SQL}) u
-JOIN (SELECT DISTINCT lower({_STRIP.format('name')}) AS k, name AS matched_name
+JOIN (SELECT DISTINCT lower({STRIP_SQL.format('name')}) AS k, name AS matched_name
       FROM ({LOADED_PRODUCTS_SQL}) x WHERE name IS NOT NULL) p
-  ON lower({_STRIP.format('u.name')}) = p.k
+  ON lower({STRIP_SQL.format('u.name')}) = p.k
 WHERE u.name IS NOT NULL
 """

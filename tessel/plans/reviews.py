@@ -19,7 +19,7 @@ from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.cleaning import ensure_empty
 from tessel.operators.analytics import exact_sum
 from tessel.operators.keys import assign_ids, orphans
-from tessel.plans.common import raw_table, run_store, source_files_in_order
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, source_files_in_order
 from tessel.plans.listings import loaded_properties
 from tessel.schemas import PROPERTY_REVIEWS
 from tessel.sources.tables import TableStore
@@ -211,7 +211,6 @@ def review_relations_report(spark: SparkSession, data_dir: str, store: TableStor
 
 
 # Reference SQL (DuckDB dialect) over the raw ``listings`` and ``reviews`` tables.
-STRIP_SQL = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"
 
 LOADED_REVIEWS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS id, name AS property_name,
@@ -251,7 +250,7 @@ WHERE property_name IS NOT NULL AND property_name NOT IN (SELECT name FROM listi
 REVIEW_PROBLEMS_SQL = " UNION ALL ".join(
     f"SELECT seq, '{field}' AS field, {field} AS value FROM reviews WHERE {field} IS NULL OR NOT "
     f"regexp_full_match({STRIP_SQL.format(field)}, "
-    + ("'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')" if kind == "decimal" else "'[+-]?[0-9]+')")
+    + (DECIMAL_SQL if kind == "decimal" else WHOLE_SQL) + ")"
     for field, kind in NUMBER_FIELDS.items()
 )
 

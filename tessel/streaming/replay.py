@@ -90,18 +90,22 @@ def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: Tab
     return target.read("products_live", PRODUCTS_DATA)
 
 
-def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_after: int | None = None) -> DataFrame:
+def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_after: int | None = None,
+                     buckets: int = BUCKETS) -> DataFrame:
     """Replay the log in ``seq`` ranges with durable progress; publish at the end.
 
-    Progress and the partly replayed table live in a working table;
-    ``products_data`` changes only once the last range is applied.  A run
-    stopped at any point resumes from the working table's progress.
-    ``stop_after`` ends the run after that many ranges, as a stop would.
+    Progress and the partly replayed table live in a working table kept as
+    one folder per name bucket, so a range rewrites only the buckets its
+    names fall into; ``products_data`` changes only once the last range is
+    applied.  A run stopped at any point resumes from the working table's
+    progress.  ``stop_after`` ends the run after that many ranges, as a stop would.
     """
     work = "products_replay_work"
     if not store.exists(work):
-        store.replace(work, store.read("products_data", PRODUCTS_DATA),
-                      high_water=store.current("products_data").high_water, progress={"source_version": store.current("products_data").version})
+        source = store.current("products_data")
+        rows = store.read("products_data", PRODUCTS_DATA).withColumn("b", name_bucket("name", buckets))
+        store.replace_buckets(work, rows, "b", range(buckets), high_water=source.high_water,
+                              progress={"source_version": source.version})
     bounds = log.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()[0]
     if bounds["lo"] is not None:
         lo, hi = int(bounds["lo"]), int(bounds["hi"])
@@ -111,7 +115,7 @@ def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_a
             if stop_after is not None and done >= stop_after:
                 return store.read(work, PRODUCTS_DATA)
             part = log.where((F.col("seq") >= start) & (F.col("seq") < start + width))
-            if apply_batch(store, work, part):
+            if apply_batch_to_buckets(store, work, part, buckets):
                 done += 1
     final = store.current(work)
     if final.progress.get("published") is None:

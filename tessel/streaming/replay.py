@@ -1,12 +1,16 @@
 """Continuous replay of the product update log.
 
-The published ``products_data`` table is itself the replay state: a name's
+The published products table is itself the replay state: a name's
 lowest-id row carries every value a command has set, untouched columns keep
 their own values, update counts accumulate and removed names have no rows
 left to match.  Replaying a batch of later commands against the table
 therefore continues the fold exactly.  Each batch commits the new snapshot
 together with the last applied ``seq``, so a restarted batch skips commands
 it has already applied and readers only ever see whole batches.
+
+The table is kept as one folder per bucket of the name's hash.  Rows and
+commands of a name share a bucket, so a batch reads and rewrites only the
+buckets its command names fall into.
 """
 
 from __future__ import annotations

@@ -41,7 +41,12 @@ def test_block_parsing_rules(spark):
 
 def test_block_with_bad_number_fails_and_is_reported(spark):
     df = blocks_df(spark, ["artist::A\nsong::B\nyear::soon", "artist::A\nsong::B\ntempo::fast"])
-    with pytest.raises(Exception, match="malformed year"):
+    # Either bad block may be reached first, so each message is checked on its own block.
+    with pytest.raises(Exception, match="malformed year in block 1"):
+        music.parse_blocks(blocks_df(spark, ["artist::A\nsong::B\nyear::soon"])).collect()
+    with pytest.raises(Exception, match="malformed tempo in block 1"):
+        music.parse_blocks(blocks_df(spark, ["artist::A\nsong::B\ntempo::fast"])).collect()
+    with pytest.raises(Exception, match="malformed (year|tempo)"):
         music.parse_blocks(df).collect()
     problems = sorted(tuple(r) for r in music.block_problems(df).collect())
     assert problems == [(1, "year", "soon"), (2, "tempo", "fast")]

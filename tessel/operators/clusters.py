@@ -4,7 +4,8 @@ Rows are linked when they hold the same value of any of several key column
 sets.  The components of that relation are found by label propagation on
 the bipartite graph of rows and key values: every row starts with its own
 id as label, each key value takes the smallest label of its rows, and each
-row takes the smallest label of its key values, until nothing changes.
+row takes the smallest label of its key values, until nothing changes; each row then also takes its label's label (pointer
+jumping), which shortens long chains quickly.
 Every round is two aggregates and a join, never a pairing of rows, so a key
 held by a third of all rows costs one partial aggregate per partition
 rather than a quadratic number of pairs.  Each round's labels are
@@ -58,9 +59,17 @@ def connected_groups(df: DataFrame, id_col: str, key_sets: Sequence[Sequence[str
     for _ in range(max_rounds):
         key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
         proposed = links.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("proposed"))
-        new = labels.join(proposed, "id").select(
-            "id", F.least(F.col("label"), F.col("proposed")).alias("label"), (F.col("proposed") < F.col("label")).alias("moved")
-        ).checkpoint()
+        moved = labels.join(proposed, "id").select(
+            "id", F.least(F.col("label"), F.col("proposed")).alias("label"), "proposed", F.col("label").alias("old")
+        )
+        # Pointer jumping: a label is an id of the same group, so that id's
+        # label may be smaller still; this halves long chains every round.
+        hop = moved.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        new = moved.join(hop, "label", "left").select(
+            "id",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            "old",
+        ).withColumn("moved", F.col("label") < F.col("old")).checkpoint()
         labels = new.select("id", "label")
         if new.where("moved").isEmpty():
             break

@@ -110,3 +110,16 @@ def test_quantiles_are_within_rank_error(spark, sf001):
         below = sum(1 for x in views if x < v)
         at_most = sum(1 for x in views if x <= v)
         assert below < (q + 0.01) * n and at_most >= (q - 0.01) * n
+
+
+def test_clusters_on_a_long_chain(spark):
+    # Made-up listings: i and i+1 share a name when i is even, an address when i is odd.
+    rows = []
+    for i in range(60):
+        name = f"n{i // 2}" if i % 2 == 0 else f"n{(i - 1) // 2}"
+        street = f"s{(i + 1) // 2}"
+        rows.append((1000 - i, name, street, 1))
+    df = spark.createDataFrame(rows, "id long, name string, street string, zipcode long")
+    got = sorted(tuple(r) for r in L.duplicate_clusters(df).collect())
+    want = brute_force_clusters([dict(zip(["id", "name", "street", "zipcode"], r)) for r in rows])
+    assert got == want and {c for _, c in got} == {941}

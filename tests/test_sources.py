@@ -158,3 +158,14 @@ def test_command_lacking_a_key_fails(spark, tmp_path):
     (tmp_path / "log.pkl").write_bytes(pickle.dumps([{"name": "a", "method": "remove"}]))
     with pytest.raises(Exception, match="lacks"):
         readers.read_pickled_commands(spark, str(tmp_path / "log.pkl")).collect()
+
+
+def test_arrival_order_follows_file_names_then_lines(spark, tmp_path):
+    # Written in reverse name order, read in name order.
+    for name, first in (("part_b.csv", 10), ("part_a.csv", 0)):
+        lines = ["name;price;quantity;category;fromCity;isAvailable;views"]
+        lines += [f"p{first + i};1;1;toys;X;True;1" for i in range(5)]
+        (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = readers.read_ragged_csv(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r["name"] for r in got] == [f"p{i}" for i in range(5)] + [f"p{i}" for i in range(10, 15)]
+    assert [r["seq"] for r in got] == list(range(1, 11))

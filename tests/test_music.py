@@ -131,3 +131,12 @@ def test_approximate_distinct_artists_is_close(spark, sf001):
     exact = tracks.where("artist is not null").select("artist").distinct().count()
     est = music.approx_distinct_artists(spark, sf001).collect()[0][0]
     assert abs(est - exact) <= 0.02 * exact
+
+
+def test_catalogue_does_not_depend_on_partitioning(spark, sf0001):
+    blocks, records = music._inputs(spark, sf0001)
+    results = []
+    for n in (1, 7):
+        cat = music.catalogue(blocks.repartition(n), records.repartition(n))
+        results.append(sorted(tuple(r) for r in cat.collect()))
+    assert results[0] == results[1]

@@ -266,3 +266,11 @@ def test_trail_refuses_an_invalid_log(spark):
     prods = [product_row(1, "A", None, 5)]
     with pytest.raises(LoadError, match="seq 1"):
         changelog.change_trail(products_df(spark, prods), log_df(spark, [log_row(1, "A", "price_percent", 0.1)]))
+
+
+def test_replay_does_not_depend_on_partitioning(spark, sf0001):
+    products = P._products(spark, sf0001)
+    log = P._log(spark, sf0001)
+    one = result_rows(changelog.replay(products.repartition(1), log.repartition(1)))
+    many = result_rows(changelog.replay(products.repartition(5), log.repartition(9)))
+    assert one == many

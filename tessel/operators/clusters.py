@@ -2,11 +2,13 @@
 
 Rows are linked when they hold the same value of any of several key column
 sets.  The components of that relation are found by label propagation on
-the bipartite graph of rows and key values: every row starts with its own
-id as label, each key value takes the smallest label of its rows, and each
-row takes the smallest label of its key values, until nothing changes; each row then also takes its label's label (pointer
-jumping), which shortens long chains quickly.
-Every round is two aggregates and a join, never a pairing of rows, so a key
+the bipartite graph of rows and key values.  Every row starts with its own
+id as label; in each round a key value takes the smallest label of its rows
+and offers it to the rows and to the rows' present labels (hooking), and
+every row then takes its label's label (pointer jumping).  Groups of labels
+merge as wholes, so the rounds grow with the logarithm of the longest chain
+and not with its length.
+Every round is a few aggregates and joins, never a pairing of rows, so a key
 held by a third of all rows costs one partial aggregate per partition
 rather than a quadratic number of pairs.  Each round's labels are
 checkpointed to cut the lineage.
@@ -45,34 +47,42 @@ def memberships(df: DataFrame, id_col: str, key_sets: Sequence[Sequence[str]]) -
     return out
 
 
-def connected_groups(df: DataFrame, id_col: str, key_sets: Sequence[Sequence[str]], max_rounds: int = 100) -> DataFrame:
-    """(id, cluster_id) for rows linked to at least one other row.
+def component_labels(links: DataFrame) -> DataFrame:
+    """(id, label) with the smallest id of each id's component.
 
-    ``cluster_id`` is the smallest id of the row's component.
+    ``links`` holds (id, key) rows; ids that share a key are connected.  It
+    is read once per round, so pass a checkpointed or stored table.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    member = memberships(df, id_col, key_sets).distinct()
-    shared = member.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
-    links = member.join(shared, "key").checkpoint()
+    checkpoint_root(links.sparkSession)
     labels = links.select("id").distinct().withColumn("label", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         key_min = links.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        proposed = links.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("proposed"))
-        moved = labels.join(proposed, "id").select(
-            "id", F.least(F.col("label"), F.col("proposed")).alias("label"), "proposed", F.col("label").alias("old")
+        offers = links.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("offer")).join(labels, "id")
+        hooked = (
+            offers.select("id", "offer", F.col("label").alias("old"))
+            .unionByName(offers.select(F.col("label").alias("id"), "offer", F.lit(None).cast(labels.schema["id"].dataType).alias("old")))
+            .groupBy("id")
+            .agg(F.min("offer").alias("label"), F.min("old").alias("old"))
+            .checkpoint()
+        )
+        hop = hooked.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        new = (
+            hooked.join(hop, "label")
+            .select("id", F.col("hop").alias("label"), (F.col("hop") < F.col("old")).alias("moved"))
+            .checkpoint()
         )
-        # Pointer jumping: a label is an id of the same group, so that id's
-        # label may be smaller still; this halves long chains every round.
-        hop = moved.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        new = moved.join(hop, "label", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
-            "old",
-        ).withColumn("moved", F.col("label") < F.col("old")).checkpoint()
         labels = new.select("id", "label")
         if new.where("moved").isEmpty():
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+            return labels
+
+
+def connected_groups(df: DataFrame, id_col: str, key_sets: Sequence[Sequence[str]]) -> DataFrame:
+    """(id, cluster_id) for rows linked to at least one other row.
+
+    ``cluster_id`` is the smallest id of the row's component.
+    """
+    checkpoint_root(df.sparkSession)
+    member = memberships(df, id_col, key_sets).distinct()
+    shared = member.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("key")
+    labels = component_labels(member.join(shared, "key").checkpoint())
     return labels.select(F.col("id").alias(id_col), F.col("label").alias("cluster_id"))

@@ -195,8 +195,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sets = stored(texts.mapInArrow(_sketch_texts, "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-sketches")
     families = stored(_families(sets), "shingle-families")
+    # The families grow with the corpus, so they are never broadcast, however small they look.
     full = (
-        texts.join(families, "doc_id")
+        texts.join(families.hint("merge"), "doc_id")
         .select("set_id", "family", "part", "parts", "text")
         .mapInArrow(_set_rows, "set_id long, family long, part int, parts int, shingles array<long>")
     )

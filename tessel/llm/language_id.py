@@ -119,10 +119,14 @@ def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow:
     """The rows of ``docs`` whose language is told apart from the others.
 
     Texts without letters go, and so do those with a score of ``narrow`` or less.
-    Rows that repeat a ``doc_id`` stay or go together.
     """
-    known = identify_languages(docs, dictionaries).groupBy("doc_id").agg(F.min("score").alias("score")).where(F.col("score") > narrow)
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        classifier = CompressionClassifier(dictionaries)
+        for rows, texts in text_runs(batches):
+            yield rows.filter(pa.array([classifier.predict(t)[1] > narrow for t in texts.to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

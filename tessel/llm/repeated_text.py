@@ -105,7 +105,7 @@ def _in_document(key: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of the windows under shared keys; ``later`` marks those that stand earlier in the same run of texts."""
-    for rows, texts in text_runs(batches):
+    for rows, texts in text_runs(b.filter(b.column(b.schema.get_field_index("keys")).is_valid()) for b in batches):
         words, first, *_ = text_words(texts)
         start, key, *_ = window_keys(words, first)
         shared = rows.column(rows.schema.get_field_index("keys"))
@@ -164,7 +164,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     places = stored(docs.select("doc_id", "text").mapInArrow(_key_rows, "doc_id long, key long"), "passage-keys")
     shared = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     keys = places.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    windows = docs.join(keys, "doc_id").mapInArrow(_window_rows, "window long, doc_id long, start int, later boolean")
+    # Both joins take the documents in the same form, so that Spark shuffles the texts once.
+    windows = docs.join(keys.hint("merge"), "doc_id", "left").mapInArrow(_window_rows, "window long, doc_id long, start int, later boolean")
     here = F.struct("doc_id", "start")
     repeats = (
         windows.withColumn("lead", F.min(here).over(Window.partitionBy("window")))
@@ -173,7 +174,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         .agg(F.collect_list("start").alias("starts"))
     )
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    return docs.join(repeats, "doc_id", "left").mapInArrow(
+    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
         _cut_rows, ", ".join([*fields, "n_words long", "n_removed long"])
     )
 

@@ -104,7 +104,7 @@ def _in_document(key: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of the windows under shared keys; ``later`` marks those that stand earlier in the same run of texts."""
+    """Rows of neighbouring windows under a shared key; a window that stands earlier in the same run of texts is null."""
     for rows, texts in text_runs(b.filter(b.column(b.schema.get_field_index("keys")).is_valid()) for b in batches):
         words, first, *_ = text_words(texts)
         start, key, *_ = window_keys(words, first)
@@ -113,18 +113,27 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = _in_document(np.asarray(shared.flatten()).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes))
         owner = np.searchsorted(first, start, "right") - 1
         at = np.flatnonzero(np.isin(_in_document(key, owner), wanted))
-        start, owner = start[at], owner[at]
+        if not len(at):
+            continue
+        start, owner, key = start[at], owner[at], key[at]
         doc_id = np.asarray(rows.column(rows.schema.get_field_index("doc_id")))[owner]
         window, start = span_hashes(words, start, start + WINDOW), start - first[owner]
         order = np.lexsort((start, doc_id))
-        window, doc_id, start = window[order], doc_id[order], start[order]
-        _, lead, kind = np.unique(window, return_index=True, return_inverse=True)
-        later = (doc_id != doc_id[lead[kind]]) | (start != start[lead[kind]])
-        # A later window is settled: its own name keeps it out of the group of its kind.
-        window[later] = mix(window[later] + mix(doc_id[later].astype(np.uint64)) + start[later].astype(np.uint64))
-        yield pa.RecordBatch.from_pydict(
-            {"window": window.view(np.int64), "doc_id": doc_id, "start": start.astype(np.int32), "later": later}
-        )
+        _, lead, kind = np.unique(window[order], return_index=True, return_inverse=True)
+        lead = order[lead[kind]]
+        later = np.empty(len(order), bool)
+        later[order] = (doc_id[order] != doc_id[lead]) | (start[order] != start[lead])
+        # Neighbouring windows with one key travel together.  Where all are settled, the key only spreads the rows.
+        together = (owner[1:] == owner[:-1]) & (start[1:] == start[:-1] + 1) & (key[1:] == key[:-1])
+        cuts = np.flatnonzero(np.append(True, ~together))
+        settled = np.logical_and.reduceat(later, cuts)
+        key = np.where(settled, mix(doc_id[cuts].astype(np.uint64) + mix(start[cuts].astype(np.uint64))), key[cuts])
+        yield pa.RecordBatch.from_pydict({
+            "key": key.view(np.int64),
+            "doc_id": doc_id[cuts],
+            "start": start[cuts].astype(np.int32),
+            "windows": pa.ListArray.from_arrays(pa.array(np.append(cuts, len(start)), pa.int32()), pa.array(window.view(np.int64), mask=later)),
+        })
 
 
 def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +174,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     shared = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
     keys = places.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
     # Both joins take the documents in the same form, so that Spark shuffles the texts once.
-    windows = docs.join(keys.hint("merge"), "doc_id", "left").mapInArrow(_window_rows, "window long, doc_id long, start int, later boolean")
+    windows = docs.join(keys.hint("merge"), "doc_id", "left").mapInArrow(_window_rows, "key long, doc_id long, start int, windows array<long>")
     here = F.struct("doc_id", "start")
     repeats = (
-        windows.withColumn("lead", F.min(here).over(Window.partitionBy("window")))
-        .where(F.col("later") | (F.col("lead") < here))
+        windows.repartition("key")
+        .select("key", "doc_id", F.col("start").alias("first"), F.posexplode("windows").alias("at", "window"))
+        .select("key", "window", "doc_id", (F.col("first") + F.col("at")).alias("start"))
+        .withColumn("lead", F.min(here).over(Window.partitionBy("key", "window")))
+        .where(F.col("window").isNull() | (F.col("lead") < here))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))
     )

@@ -12,19 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Doubles below EXACT_LIMIT in size are summed as decimals with 18 fractional
-# digits and rounded to a double once, so the sum does not depend on how rows
-# are split into partitions.  Up to 10^12 such values cannot overflow the
-# decimal; a column holding larger values falls back to a double sum.
-EXACT_SUM_TYPE = "decimal(38,18)"
-EXACT_LIMIT = 1e6
+# Doubles are summed as decimals, whole and fractional parts apart, so a sum does
+# not depend on how rows are split into partitions.  Only values that no decimal
+# holds (from 10^30 on, infinite or not a number) leave a plain double sum.
+LARGEST_EXACT = 1e30
 
 
 def exact_sum(c: Column) -> Column:
-    """Sum of a double column, independent of row order for values below EXACT_LIMIT."""
-    small = F.abs(c) < F.lit(EXACT_LIMIT)
-    as_decimal = F.sum(F.when(small, c).cast(EXACT_SUM_TYPE)).cast("double")
-    return F.when(F.max(F.abs(c)) < F.lit(EXACT_LIMIT), as_decimal).otherwise(F.sum(c))
+    """Sum of a double column, independent of the rows' order."""
+    held = F.when(F.abs(c) < F.lit(LARGEST_EXACT), c.cast("double"))
+    whole = held.cast("decimal(38,0)")
+    rest = (held - whole.cast("double")).cast("decimal(38,18)")
+    total = F.sum(whole).cast("double") + F.sum(rest).cast("double")
+    return F.when(F.max(F.abs(c)) < F.lit(LARGEST_EXACT), total).otherwise(F.sum(c))
 
 
 def exact_avg(c: Column) -> Column:

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessel.operators.cleaning import LoadError
+from tessel.session import checkpoint_root
 
 APPLIED = ("available", "price_abs", "price_percent", "quantity_add", "quantity_sub")
 PRICE_METHODS = ("price_abs", "price_percent")
@@ -251,9 +252,11 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
     The per-name table and the per-chunk folds are checkpointed: each feeds
     several later steps, and the log is scanned only to build them.
     """
+    checkpoint_root(products.sparkSession)
     names = _names(products, normalize_log(log)).checkpoint()
     cmds = matched_commands(products, log, names)
-    ops = cmds.where("applied").withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width)))
+    # Dealt by chunk as well, so that the chunks of one busy name go to several tasks.
+    ops = cmds.where("applied").withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width))).repartition("name", "chunk")
     valid = ~F.col("invalid")
     chunks = ops.groupBy("name", "chunk").agg(
         F.first("base_price").alias("base_price"),

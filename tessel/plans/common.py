@@ -14,19 +14,6 @@ def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer splits.
-
-    Per-row parsing is CPU-bound; a table stored as a few large row groups
-    would otherwise be parsed by a few tasks.  Scans that already have
-    enough splits, as large inputs do, are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def run_store(spark: SparkSession, label: str, store: TableStore | None = None) -> TableStore:
     """The caller's table store, or a fresh one for this run below the shared root."""
     if store is not None:

@@ -19,7 +19,7 @@ from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv
 from tessel.functions.text import is_decimal_text, is_whole_text
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
-from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, spread
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store
 from tessel.schemas import MUSIC_DATA
 from tessel.sources.sinks import array_document, write_document, write_json_lines
 from tessel.sources.tables import TableStore
@@ -35,7 +35,7 @@ MUSIC_COLUMNS = [f.name for f in MUSIC_DATA.fields]
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    return spread(blocks).select("seq", kv_pairs(F.col("block")).alias("pairs")).where(F.size("pairs") > 0)
+    return blocks.select("seq", kv_pairs(F.col("block")).alias("pairs")).where(F.size("pairs") > 0)
 
 
 def block_problems(blocks: DataFrame) -> DataFrame:
@@ -56,18 +56,19 @@ def block_problems(blocks: DataFrame) -> DataFrame:
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Typed track rows from text blocks; a malformed number fails the job."""
-    pairs = _block_pairs(blocks)
     p = F.col("pairs")
 
-    def number(key: str, kind: str):
+    def malformed(key: str, is_number):
         v = kv_last(p, key)
-        ok = is_whole_text(v) if kind == "bigint" else is_decimal_text(v)
         msg = F.concat(F.lit(f"malformed {key} in block "), F.col("seq").cast("string"), F.lit(": "), v)
-        return F.when(v.isNull(), F.lit(None).cast(kind)).when(ok, v.cast(kind)).otherwise(
-            F.raise_error(msg).cast(kind)
-        ).alias(key)
+        return F.when(v.isNotNull() & ~is_number(v), F.raise_error(msg).cast("boolean"))
+
+    def number(key: str, kind: str):
+        return kv_last(p, key).cast(kind).alias(key)
 
-    return pairs.select(
+    # The checks are a filter of their own: later filters and unused columns can't keep a block from them.
+    checks = [malformed(k, is_whole_text) for k in WHOLE_KEYS] + [malformed(k, is_decimal_text) for k in DECIMAL_KEYS]
+    return _block_pairs(blocks).where(F.coalesce(*checks, F.lit(True))).select(
         "seq",
         kv_last(p, "artist").alias("artist"),
         kv_last(p, "song").alias("song"),
@@ -80,7 +81,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def _coerced_with_flag(records: DataFrame) -> DataFrame:
     v = "_v"
-    parsed = spread(records).select("seq", F.expr("try_parse_json(record)").alias(v), "record")
+    parsed = records.select("seq", F.expr("try_parse_json(record)").alias(v), "record")
     duration, duration_ok = json_number_sql(v, "duration_ms", "bigint", "0")
     year, year_ok = json_number_sql(v, "year", "bigint", "0")
     tempo, tempo_ok = json_number_sql(v, "tempo", "double", "0.0")
@@ -268,11 +269,11 @@ def genre_tempo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct artists.
 
-    ``rsd`` 0.01 gives 2^14 registers, a standard error of about 0.8%; below
-    about 11,000 distinct values the sketch counts almost exactly.
+    ``rsd`` 0.004 gives a standard error of at most 0.4%, so an estimate within 2% of
+    the count is five standard errors wide.
     """
     return _catalogue(spark, data_dir).agg(
-        F.approx_count_distinct("artist", 0.01).cast("double").alias("artist_estimate")
+        F.approx_count_distinct("artist", 0.004).cast("double").alias("artist_estimate")
     )
 
 

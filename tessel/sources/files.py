@@ -19,10 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Offsets tables up to this many splits are broadcast; larger ones are joined
-# with a shuffle.
-BROADCAST_SPLITS = 200_000
-
 
 def visible_paths(paths: str | Sequence[str]) -> list[str]:
     """The paths as a list; a file name Spark would skip as hidden is an error.
@@ -62,8 +58,6 @@ def with_arrival_order(df: DataFrame, file_col: str, split_col: str, pos_col: st
         ]
     )
     table = df.sparkSession.createDataFrame(offsets, schema)
-    if len(offsets) <= BROADCAST_SPLITS:
-        table = F.broadcast(table)
     out = data.join(table, [file_col, split_col]).withColumn(
         "seq", (F.col("_offset") + pos - F.col("_first") + 1).cast("bigint")
     )

@@ -39,7 +39,7 @@ LISTING_TYPES = {
 }
 REVIEW_FIELDS = ["name", "rating", "convenience", "security", "functionality", "comment"]
 PRODUCT_FIELDS = ["name", "price", "quantity", "category", "fromCity", "isAvailable", "views"]
-BLOCK_END = "\n====="
+BLOCK_END = "\n===="
 
 
 def _meta(df: DataFrame) -> DataFrame:
@@ -92,13 +92,13 @@ def read_ragged_csv(spark: SparkSession, paths: str | Sequence[str], columns: Se
 
 
 def read_kv_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Text records that end at a ``=====`` line; blank records are dropped.
+    """Text records that end at a line of four or more ``=``; blank records are dropped.
 
     The separator includes the newline before it, so a file split across
     tasks yields each record exactly once.
     """
     raw = spark.read.option("lineSep", BLOCK_END).text(visible_paths(paths))
-    text = F.regexp_replace(F.col("value"), "^\\r?\\n", "")
+    text = F.regexp_replace(F.col("value"), "^=*(\\r?\\n|$)", "")
     blocks = _meta(raw).select(text.alias("block"), "source_file", "_split").where(
         F.trim(F.regexp_replace("block", "[\\r\\n\\t]", " ")) != ""
     )

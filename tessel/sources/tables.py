@@ -180,7 +180,7 @@ class TableStore:
         folder = f"{self._table_dir(name)}/data/v{base.version + 1:09d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").partitionBy(bucket_col).parquet(folder)
         written = sorted(
-            r[0] for r in self.spark.read.parquet(folder).select(bucket_col).distinct().collect()
+            r[0] for r in self.spark.read.schema(df.schema).parquet(folder).select(bucket_col).distinct().collect()
         )
         kept = tuple(p for p in base.parts if _bucket_of(p) not in touched)
         new = Commit(
@@ -215,16 +215,28 @@ class TableStore:
         return new
 
     def _write_record(self, name: str, commit: Commit) -> None:
-        row = (
-            commit.version,
-            list(commit.parts),
-            commit.high_water,
-            list(commit.loaded_files),
-            json.dumps(commit.progress, sort_keys=True),
-        )
-        record = self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1)
+        """Add the record under its version's name, complete or not at all.
+
+        The record is written beside its place and renamed, which fails if
+        another writer has taken the version.  A stopped writer leaves at most a
+        hidden file that no reader sees.
+        """
+        row = {
+            "version": commit.version,
+            "parts": list(commit.parts),
+            "high_water": commit.high_water,
+            "loaded_files": list(commit.loaded_files),
+            "progress": json.dumps(commit.progress, sort_keys=True),
+        }
+        hadoop, log = self.spark._jvm.org.apache.hadoop.fs, f"{self._table_dir(name)}/_log"
+        new, place = hadoop.Path(f"{log}/.{uuid.uuid4().hex}"), hadoop.Path(f"{log}/v{commit.version:09d}.json")
+        settings = self.spark._jsc.hadoopConfiguration()
         try:
-            record.write.mode("errorifexists").json(f"{self._table_dir(name)}/_log/v{commit.version:09d}")
+            out = new.getFileSystem(settings).create(new, False)
+            out.write(bytearray(json.dumps(row).encode()))
+            out.close()
+            no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+            hadoop.FileContext.getFileContext(new.getFileSystem(settings).getUri(), settings).rename(new, place, no_options)
         except Exception:
             self._latest.pop(name, None)
             raise

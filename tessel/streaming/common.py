@@ -20,12 +20,13 @@ def table_stream(
 ) -> DataFrame:
     """Stream a table's Parquet files as they arrive in ``folder``, oldest first.
 
-    The table's files are ``<name>.parquet`` and any later ``<name>_<part>.parquet``.
+    The table is ``<name>.parquet``, a file or a folder of files, and any later
+    ``<name>_<part>.parquet``.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}{{,_*}}.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,_*}}.parquet")
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:

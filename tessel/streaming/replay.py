@@ -75,6 +75,12 @@ def apply_batch_to_buckets(store: TableStore, table: str, commands: DataFrame, b
     return True
 
 
+def _load_once(store: TableStore, product_rows: DataFrame) -> None:
+    """Load the products unless a load was committed; a table without ids has none yet."""
+    if not store.current("products_data").high_water:
+        load_products_into(store, product_rows)
+
+
 def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                                   files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Load the products, then apply the update log as it streams in.
@@ -84,7 +90,7 @@ def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: Tab
     """
     target = run_store(spark, "replay-stream", store)
     if not target.exists("products_live"):
-        load_products_into(target, raw_table(spark, data_dir, "product_rows"))
+        _load_once(target, raw_table(spark, data_dir, "product_rows"))
         loaded = target.read("products_data", PRODUCTS_DATA).withColumn("b", name_bucket("name", buckets))
         target.replace_buckets("products_live", loaded, "b", range(buckets),
                                high_water=target.current("products_data").high_water)
@@ -131,6 +137,6 @@ def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_a
 def resume_product_replay(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Load the products and replay the log in resumable ranges; return the table."""
     target = run_store(spark, "replay-resume", store)
-    if not target.exists("products_data"):
-        load_products_into(target, raw_table(spark, data_dir, "product_rows"))
+    if not target.exists("products_replay_work"):
+        _load_once(target, raw_table(spark, data_dir, "product_rows"))
     return resumable_replay(target, raw_table(spark, data_dir, "product_updates"))

@@ -84,6 +84,14 @@ def test_clusters_on_a_chain(spark):
     assert got == [(1, 1), (2, 1), (3, 1), (4, 1), (6, 6), (7, 6)]
 
 
+def test_clusters_on_a_long_chain_with_its_least_id_at_the_end(spark):
+    # Made-up listings: neighbours share a name or an address in turn.
+    n = 300
+    rows = [(n - i, f"n{i // 2}", f"s{(i + 1) // 2}", 1) for i in range(n)]
+    df = spark.createDataFrame(rows, "id long, name string, street string, zipcode long")
+    assert {r["cluster_id"] for r in L.duplicate_clusters(df).collect()} == {1}
+
+
 def test_clusters_match_brute_force(spark, sf001):
     props = L._properties(spark, sf001)
     rows = [r.asDict() for r in props.select("id", "name", "street", "zipcode").collect()]

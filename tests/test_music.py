@@ -140,3 +140,10 @@ def test_catalogue_does_not_depend_on_partitioning(spark, sf0001):
         cat = music.catalogue(blocks.repartition(n), records.repartition(n))
         results.append(sorted(tuple(r) for r in cat.collect()))
     assert results[0] == results[1]
+
+
+def test_a_malformed_number_fails_the_load_even_without_an_artist(spark):
+    blocks = spark.createDataFrame([(1, "artist::\nsong::b\nduration_ms::abc\nyear::2001")], "seq long, block string")
+    for columns in (["song"], ["artist", "tempo"]):
+        with pytest.raises(Exception, match="malformed duration_ms in block 1"):
+            M.has_track_key(M.parse_blocks(blocks)).select(*columns).collect()

@@ -169,3 +169,10 @@ def test_arrival_order_follows_file_names_then_lines(spark, tmp_path):
     got = readers.read_ragged_csv(spark, str(tmp_path)).orderBy("seq").collect()
     assert [r["name"] for r in got] == [f"p{i}" for i in range(5)] + [f"p{i}" for i in range(10, 15)]
     assert [r["seq"] for r in got] == list(range(1, 11))
+
+
+def test_records_end_at_four_or_more_equals_signs(spark, tmp_path):
+    from tessel.sources.readers import read_kv_blocks
+
+    (tmp_path / "songs.txt").write_text("a::1\n====\nb::2\n=====\nc::3\n========\n")
+    assert [r["block"] for r in read_kv_blocks(spark, str(tmp_path / "songs.txt")).orderBy("seq").collect()] == ["a::1", "b::2", "c::3"]

@@ -92,3 +92,27 @@ def test_compacted_logs_give_the_same_results(spark, sf0001, feed, tmp_path):
         sink(spark.createDataFrame([("a", i), ("b", 10 * i)], "k string, n long"), i)
     current = sorted(tuple(r) for r in sink.current(spark.createDataFrame([], "k string, n long").schema).collect())
     assert current == [("a", 4), ("b", 40)]
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, tmp_path):
+    from tessel.streaming import counters
+
+    spark.read.parquet(f"{sf0001}/product_updates.parquet").repartition(3).write.parquet(f"{tmp_path}/product_updates.parquet")
+    got = counters.stream_update_method_counts(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, counters.stream_update_method_counts(spark, sf0001).collect())) != []
+
+
+def test_replay_loads_products_once_after_a_stop(spark, sf0001, tmp_path):
+    from tessel.plans.common import raw_table
+    from tessel.plans.products import load_products_into
+    from tessel.schemas import PRODUCTS_DATA
+    from tessel.sources.tables import TableStore
+    from tessel.streaming import replay
+
+    whole = sorted(map(str, replay.stream_replay_product_updates(spark, sf0001, TableStore(spark, f"{tmp_path}/whole")).collect()))
+    stopped = TableStore(spark, f"{tmp_path}/ensured")
+    stopped.ensure("products_data", PRODUCTS_DATA)
+    loaded = TableStore(spark, f"{tmp_path}/loaded")
+    load_products_into(loaded, raw_table(spark, sf0001, "product_rows"))
+    for store in (stopped, loaded):
+        assert sorted(map(str, replay.stream_replay_product_updates(spark, sf0001, store).collect())) == whole

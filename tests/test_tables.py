@@ -64,3 +64,22 @@ def test_bucket_replacement_keeps_other_buckets(spark, tmp_path):
     got = rows(store, "t")
     assert got == sorted([(i, str(i)) for i in range(10) if i % 3 != 1] + [(100, "x")])
     assert sorted(r[0] for r in store.read_buckets("t", [1], SCHEMA).collect()) == [100]
+
+
+def test_a_record_cut_off_by_a_stop_blocks_nobody(spark, tmp_path):
+    from tessel.sources.tables import TableStore
+
+    rows = spark.range(3).toDF("id")
+    TableStore(spark, str(tmp_path)).append("t", rows)
+    (tmp_path / "t" / "_log" / ".0123").write_text('{"version": 2, "par')
+    TableStore(spark, str(tmp_path)).append("t", rows)
+    assert TableStore(spark, str(tmp_path)).current("t").version == 2
+
+
+def test_sums_do_not_depend_on_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from tessel.operators.analytics import exact_sum
+
+    values = spark.range(3000).select((F.col("id") * 0.1 + F.when(F.col("id") % 7 == 0, 1e9).otherwise(0.3)).alias("x"))
+    assert len({values.repartition(n).agg(exact_sum(F.col("x"))).collect()[0][0] for n in (1, 3, 7, 16)}) == 1

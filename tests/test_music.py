@@ -146,4 +146,4 @@ def test_a_malformed_number_fails_the_load_even_without_an_artist(spark):
     blocks = spark.createDataFrame([(1, "artist::\nsong::b\nduration_ms::abc\nyear::2001")], "seq long, block string")
     for columns in (["song"], ["artist", "tempo"]):
         with pytest.raises(Exception, match="malformed duration_ms in block 1"):
-            M.has_track_key(M.parse_blocks(blocks)).select(*columns).collect()
+            music.has_track_key(music.parse_blocks(blocks)).select(*columns).collect()

@@ -81,7 +81,10 @@ class AttentionModel:
         }
 
     def attend(self, kinds: np.ndarray, missing: np.ndarray, tables: tuple[np.ndarray, ...] | None = None) -> tuple[np.ndarray, ...]:
-        """States of the windows' scored places, and what their gradients need."""
+        """States of the windows' scored places, and what their gradients need.
+
+        ``tables`` has every kind's projections, with the hidden layer's in them.
+        """
         w = self.weights
         embed, query, key, value = tables or self.projected()
         late = kinds[:, CONTEXT:]
@@ -93,8 +96,12 @@ class AttentionModel:
             share += np.where(missing, NONE, np.float32(0))[:, None, :]
         np.exp(share, out=share)
         share /= share.sum(axis=-1, keepdims=True) + np.float32(1e-30)
-        mixed = embed[late] + share @ v
-        return np.tanh(mixed @ w["hidden"] + w["shift"]), mixed, share, q, k, v
+        mixed = share @ v
+        mixed += embed[late]
+        state = mixed if tables else mixed @ w["hidden"]
+        state += w["shift"]
+        state /= 1 + np.abs(state)
+        return state, mixed, share, q, k, v
 
     def projected(self) -> tuple[np.ndarray, ...]:
         """Embedding, query, key and value of every kind."""
@@ -104,14 +111,16 @@ class AttentionModel:
     def log_probabilities(self, tokens: np.ndarray, count: np.ndarray, batch: int = 2048) -> np.ndarray:
         """The natural log probability of each token after its text's first, in order."""
         at, scored = windows(count)
-        w, tables, out = self.weights, self.projected(), []
+        w, out = self.weights, []
+        embed, query, key, value = self.projected()
+        tables = (embed @ w["hidden"], query, key, value @ w["hidden"])
         kinds = self.kind_of[tokens]
         for i in range(0, len(at), batch):
             here, keep = at[i : i + batch], scored[i : i + batch]
-            state = self.attend(kinds[here], here < 0, tables)[0][keep]
+            state = self.attend(kinds[here], here < 0, tables)[0].reshape(-1, WIDTH)
             kind = kinds[here[:, CONTEXT:][keep] + 1]
             order = np.argsort((kind // self.inner).astype(np.int16), kind="stable")
-            state, of, inner = state[order], kind[order] // self.inner, kind[order] % self.inner
+            state, of, inner = state[np.flatnonzero(keep)[order]], kind[order] // self.inner, kind[order] % self.inner
             odds = np.exp(state @ w["to_class"] + w["class_bias"])
             chances = odds[np.arange(len(of)), of] / odds.sum(axis=1)
             ends = np.searchsorted(of, np.arange(CLASSES + 1))
@@ -148,7 +157,7 @@ class AttentionModel:
             d_flat[mine] += error @ w["to_kind"][c].T
         d_state = np.zeros_like(state)
         d_state[keep] = d_flat
-        d_state *= 1 - state**2
+        d_state *= (1 - np.abs(state)) ** 2
         wide = d_state.reshape(-1, WIDTH)
         g["hidden"], g["shift"] = mixed.reshape(-1, WIDTH).T @ wide, wide.sum(axis=0)
         d_mixed = d_state @ w["hidden"].T

@@ -33,15 +33,20 @@ def exact_avg(c: Column) -> Column:
     return F.when(n > 0, exact_sum(c) / n)
 
 
-def _is_double(df: DataFrame, field: str) -> bool:
-    return df.schema[field].dataType.typeName() in ("double", "float")
+def _expression(value: Column | str) -> Column:
+    """A column as it is; text is a Spark SQL expression, such as a column's name."""
+    return F.expr(value) if isinstance(value, str) else value
+
+
+def _is_double(df: DataFrame, field: Column) -> bool:
+    return df.select(field).schema[0].dataType.typeName() in ("double", "float")
 
 
 def column_stats(df: DataFrame, field: str, prefix: str | None = None) -> DataFrame:
-    """One row: sum, min, max and mean of the non-null values of ``field``."""
+    """One row: sum, min, max and mean of the non-null values of ``field``, a SQL expression."""
     p = prefix or field
-    c = F.col(field)
-    exact = _is_double(df, field)
+    c = _expression(field)
+    exact = _is_double(df, c)
     return df.agg(
         (exact_sum(c) if exact else F.sum(c)).alias(f"{p}_sum"),
         F.min(c).alias(f"{p}_min"),
@@ -50,22 +55,23 @@ def column_stats(df: DataFrame, field: str, prefix: str | None = None) -> DataFr
     )
 
 
-def value_frequency(df: DataFrame, field: str, count_col: str = "count") -> DataFrame:
-    """Rows per exact value of ``field``; null is a value of its own."""
-    return df.groupBy(field).agg(F.count(F.lit(1)).alias(count_col))
+def value_frequency(df: DataFrame, field: Column | str, count_col: str = "count") -> DataFrame:
+    """Rows per exact value of ``field``, a column or SQL expression; null is a value of its own."""
+    return df.groupBy(_expression(field)).agg(F.count(F.lit(1)).alias(count_col))
 
 
 def grouped_stats(
-    df: DataFrame, key: str, field: str, names: Sequence[str], count_col: str = "count"
+    df: DataFrame, key: Column | str, field: Column | str, names: Sequence[str], count_col: str = "count"
 ) -> DataFrame:
     """Per ``key``: total, min, max and mean of ``field`` and the row count.
 
-    ``names`` gives the four output names in that order.
+    Key and field are columns or SQL expressions.  ``names`` gives the four
+    output names in that order.
     """
-    c = F.col(field)
+    c = _expression(field)
     total, low, high, mean = names
-    exact = _is_double(df, field)
-    return df.groupBy(key).agg(
+    exact = _is_double(df, c)
+    return df.groupBy(_expression(key)).agg(
         (exact_sum(c) if exact else F.sum(c)).alias(total),
         F.min(c).alias(low),
         F.max(c).alias(high),

@@ -31,9 +31,10 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -352,55 +353,41 @@ def replay(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH)
     return apply_state(products, replay_state(products, log, chunk_width))
 
 
-TRAIL_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("method", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("isAvailable", T.IntegerType()),
-    ]
-)
+TRAIL = "seq long, name string, method string, price double, quantity long, isAvailable int, missing long"
 
 
-def _trail_rows(batches):
-    """State after each command, for rows sorted by (name, chunk, seq).
+def _with_prices(batches):
+    """Add the price after each command to rows sorted by (name, chunk, seq).
 
-    Runs over a partition's batches as a stream, restarting from a chunk's
-    start state whenever a new chunk begins, so memory stays bounded.
+    Only price commands and the first row of a chunk are visited one by one;
+    the other rows keep the price before them.
     """
-    key = None
-    price = qty = avail = None
+    price = np.nan
     for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            if (row.name, row.chunk) != key:
-                key = (row.name, row.chunk)
-                price = None if pd.isna(row.start_price) else float(row.start_price)
-                qty = None if pd.isna(row.start_qty) else int(row.start_qty)
-                avail = None if pd.isna(row.start_avail) else int(row.start_avail)
-            method = row.method
-            if method == "price_abs":
-                price = max(1.0, float(row.param_value))
-            elif method == "price_percent":
-                price = max(1.0, price * (1.0 + float(row.param_value)))
-            elif method == "quantity_add":
-                qty = max(1, qty + int(row.param_value))
-            elif method == "quantity_sub":
-                qty = max(1, qty - int(row.param_value))
-            elif method == "available":
-                avail = None if pd.isna(row.param_value) else int(row.param_value)
-            out.append((row.seq, row.name, method, price, qty, avail))
-        yield pd.DataFrame(out, columns=[f.name for f in TRAIL_SCHEMA.fields])
-
-
-def change_trail(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
-    """Price, quantity and availability of a name right after each applied command.
-
-    Rows are hash-partitioned by (name, chunk) and sorted by seq inside each
-    partition; a streaming pass then replays each chunk from its chained
-    input state.  A hot name is spread over many tasks, one chunk each.
+        opens, start, value = (pdf[c].to_numpy() for c in ("opens", "start_price", "param_value"))
+        fixed, scaled = ((pdf["method"] == m).to_numpy() for m in PRICE_METHODS)
+        steps = np.flatnonzero(opens | fixed | scaled)
+        prices = np.full(len(steps) + 1, price)
+        for i, at in enumerate(steps, 1):
+            if opens[at]:
+                price = start[at]
+            if fixed[at]:
+                price = max(1.0, value[at])
+            elif scaled[at] and not np.isnan(price):
+                price = max(1.0, price * (1.0 + value[at]))
+            prices[i] = price
+        pdf["price"] = prices[np.searchsorted(steps, np.arange(len(pdf)), "right")]
+        yield pdf[[c.split()[0] for c in TRAIL.split(", ")]]
+
+
+def command_steps(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+    """State of a name right after each applied command, and the units that a floor added.
+
+    ``missing`` is what a quantity command lacked to leave 1 unit, 0 if it left
+    as many; it is null for other commands.  Quantity and availability are
+    running windows over a chunk, from its chained input state; the price, a
+    sequential fold, follows in the same order.  A hot name is spread over
+    many tasks, one chunk each.
     """
     _, ops, chunks, chained = _chunked(products, log, chunk_width)
     _ensure_valid(chunks)
@@ -412,5 +399,31 @@ def change_trail(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_W
         F.when(F.col("in_ha").isNotNull(), F.col("in_avail")).otherwise(F.col("base_avail")).alias("start_avail"),
     )
     rows = ops.select("seq", "name", "method", "param_value", "chunk").join(starts, ["name", "chunk"])
-    ordered = rows.repartition("name", "chunk").sortWithinPartitions("name", "chunk", "seq")
-    return ordered.mapInPandas(_trail_rows, TRAIL_SCHEMA)
+    in_order = Window.partitionBy("name", "chunk").orderBy("seq")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    units = F.col("param_value").cast("long")
+    moved = F.when(F.col("method") == "quantity_add", units).when(F.col("method") == "quantity_sub", -units)
+    set_to = F.when(F.col("method") == "available", F.struct(F.col("param_value").cast("int").alias("value")))
+    running = (
+        rows.repartition("name", "chunk")
+        .withColumn("moved", moved)
+        .withColumn("total", F.coalesce(F.sum("moved").over(so_far), F.lit(0)))
+        .withColumn("lowest", F.min(F.when(F.col("moved").isNotNull(), F.col("total"))).over(so_far))
+        # Each step keeps at least 1 unit, so the lowest running total tells how much was added on the way.
+        .withColumn("quantity", F.when(F.col("start_qty").isNotNull(),
+                                       F.col("total") + F.greatest("start_qty", 1 - F.col("lowest"))))
+        .withColumn("before", F.coalesce(F.lag("quantity").over(in_order), "start_qty"))
+        .withColumn("set_to", F.last(set_to, ignorenulls=True).over(so_far))
+        .withColumn("opens", F.row_number().over(in_order) == 1)
+    )
+    ordered = running.sortWithinPartitions("name", "chunk", "seq").select(
+        "seq", "name", "method", "param_value", "opens", "start_price", "quantity",
+        F.when(F.col("set_to").isNotNull(), F.col("set_to.value")).otherwise(F.col("start_avail")).cast("int").alias("isAvailable"),
+        F.when(F.col("moved").isNotNull(), F.greatest(F.lit(0), 1 - F.col("before") - F.col("moved"))).alias("missing"),
+    )
+    return ordered.mapInPandas(_with_prices, TRAIL)
+
+
+def change_trail(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+    """Price, quantity and availability of a name right after each applied command."""
+    return command_steps(products, log, chunk_width).drop("missing")

@@ -227,6 +227,23 @@ def listing_price_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the raw ``listings`` table, as an
 # independent statement of what each query returns.
+def price_per_floor_by_decade(
+    spark: SparkSession,
+    data_dir: str,
+    where: str = "floors > 0",
+    group: str = "year - pmod(year, 10)",
+    field: str = "prob_price / floors",
+) -> DataFrame:
+    """Statistics of a computed field per computed group, all given as SQL text.
+
+    By default the estimated price per floor, by decade of construction.
+    """
+    names = ["field_sum", "field_min", "field_max", "field_avg"]
+    kept = _properties(spark, data_dir).where(where)
+    stats = grouped_stats(kept, F.expr(group).alias("decade"), field, names, "listing_count")
+    return stats.select("decade", "listing_count", *names)
+
+
 PROPERTIES_SQL = """
 SELECT id, name, street, city, zipcode, floors, year, CAST(parking AS INTEGER) AS parking, prob_price, views
 FROM listings
@@ -303,3 +320,9 @@ SELECT city_key, city, listing_count FROM (
   FROM ({PROPERTIES_SQL}) p WHERE city IS NOT NULL GROUP BY city
 ) WHERE spellings > 1
 """
+
+PRICE_PER_FLOOR_SQL = """
+SELECT year - ((year % 10) + 10) % 10 AS decade, count(*) AS listing_count, sum(prob_price / floors) AS field_sum,
+       min(prob_price / floors) AS field_min, max(prob_price / floors) AS field_max, avg(prob_price / floors) AS field_avg
+FROM listings WHERE floors > 0 GROUP BY ALL
+"""

@@ -12,11 +12,11 @@ high-water mark.  Reports profile the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv_pairs
-from tessel.functions.text import is_decimal_text, is_whole_text
+from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
 from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store
@@ -155,6 +155,11 @@ def _catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue(*_inputs(spark, data_dir))
 
 
+def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue's rows without ids, for reports that do not show them."""
+    return keep_first(has_track_key(incoming_tracks(*_inputs(spark, data_dir))), TRACK_KEYS, ["source_rank", "seq"])
+
+
 def parse_track_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the text blocks."""
     return parse_blocks(raw_table(spark, data_dir, "track_blocks"))
@@ -248,17 +253,17 @@ def shortest_recent_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tempo_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum, minimum, maximum and mean tempo."""
-    return column_stats(_catalogue(spark, data_dir), "tempo")
+    return column_stats(_tracks(spark, data_dir), "tempo")
 
 
 def genre_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks per exact genre string."""
-    return value_frequency(_catalogue(spark, data_dir), "genre", "track_count")
+    return value_frequency(_tracks(spark, data_dir), "genre", "track_count")
 
 
 def genre_tempo_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track count and tempo statistics per genre string."""
-    return _catalogue(spark, data_dir).groupBy("genre").agg(
+    return _tracks(spark, data_dir).groupBy("genre").agg(
         F.count(F.lit(1)).alias("track_count"),
         exact_avg(F.col("tempo")).alias("tempo_avg"),
         F.min("tempo").alias("tempo_min"),
@@ -272,7 +277,7 @@ def approx_distinct_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     ``rsd`` 0.004 gives a standard error of at most 0.4%, so an estimate within 2% of
     the count is five standard errors wide.
     """
-    return _catalogue(spark, data_dir).agg(
+    return _tracks(spark, data_dir).agg(
         F.approx_count_distinct("artist", 0.004).cast("double").alias("artist_estimate")
     )
 
@@ -459,3 +464,42 @@ UNION ALL
 SELECT 'record', seq, 'missing_key' FROM ({COERCED_WITH_FLAG_SQL}) c
 WHERE usable AND NOT coalesce(artist <> '' AND song <> '' AND year <> 0, false)
 """
+
+
+def genre_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks per release year and single genre, with their share of the year's tracks that have a genre."""
+    named = F.filter(F.transform(F.split("genre", ","), strip_ws), lambda g: ~g.isin("", "set()"))
+    tracks = _tracks(spark, data_dir).select("year", F.array_distinct(named).alias("genres")).where(F.size("genres") > 0)
+    # Each track counts once more under no genre, which gives the year's total.
+    one = tracks.select("year", F.explode(F.concat("genres", F.array(F.lit(None).cast("string")))).alias("genre"))
+    counts = one.groupBy("year", "genre").agg(F.count(F.lit(1)).alias("track_count"))
+    total = F.max(F.when(F.col("genre").isNull(), F.col("track_count"))).over(Window.partitionBy("year"))
+    return counts.withColumn("share", F.col("track_count") / total).where("genre is not null")
+
+
+GENRE_SHARE_SQL = f"""
+WITH tracks AS (
+  SELECT id, year, list_distinct(list_filter(
+      list_transform(string_split(genre, ','), lambda g: {STRIP_SQL.format('g')}), lambda g: g NOT IN ('', 'set()'))) AS genres
+  FROM ({LOADED_TRACKS_SQL}) t WHERE genre IS NOT NULL
+), totals AS (SELECT year, count(*) AS n FROM tracks WHERE len(genres) > 0 GROUP BY year)
+SELECT year, genre, count(*) AS track_count, count(*) / any_value(n) AS share
+FROM (SELECT year, unnest(genres) AS genre FROM tracks) JOIN totals USING (year) GROUP BY year, genre
+"""
+
+
+def track_spelling_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks that differ from another only by case or outer white space, with the first id of the song."""
+    tracks = _catalogue(spark, data_dir).select(
+        "id", "artist", "song", F.upper(strip_ws("artist")).alias("a"), F.upper(strip_ws("song")).alias("s"), "year"
+    )
+    songs = tracks.groupBy("a", "s", "year").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return tracks.join(songs, ["a", "s", "year"]).select("id", "artist", "song", "first_id")
+
+
+TRACK_SPELLINGS_SQL = f"""
+SELECT id, artist, song, first_id FROM (
+  SELECT *, min(id) OVER same AS first_id, count(*) OVER same AS n FROM ({LOADED_TRACKS_SQL}) t
+  WINDOW same AS (PARTITION BY upper({STRIP_SQL.format('artist')}), upper({STRIP_SQL.format('song')}), year)
+) WHERE n > 1
+"""

@@ -193,6 +193,25 @@ def product_change_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return changelog.change_trail(_products(spark, data_dir), _log(spark, data_dir))
 
 
+def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose stock the log drew below 1, with the units that the replay's floor hides."""
+    short = changelog.command_steps(_products(spark, data_dir), _log(spark, data_dir)).where("missing > 0")
+    return short.groupBy("name").agg(
+        F.count(F.lit(1)).alias("shortfalls"), F.sum("missing").alias("missing_units"), F.max("seq").alias("last_seq")
+    )
+
+
+def product_hourly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean price right after a command, per category and UTC hour of the command's capture."""
+    loaded, log = _products(spark, data_dir), _log(spark, data_dir)
+    categories = loaded.groupBy("name").agg(F.min_by("category", "id").alias("category"))
+    trail = changelog.change_trail(loaded, log).select("seq", "name", "price")
+    timed = trail.join(log.select("seq", "logged_at"), "seq").join(categories, "name")
+    return timed.groupBy("category", F.window("logged_at", "1 hour").alias("hour")).agg(
+        F.count(F.lit(1)).alias("commands"), exact_avg(F.col("price")).alias("avg_price")
+    ).select("category", F.col("hour.start").alias("hour_start"), "commands", "avg_price")
+
+
 def invalid_update_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands that would make the replay fail."""
     return changelog.invalid_commands(_products(spark, data_dir), _log(spark, data_dir))

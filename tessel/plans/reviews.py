@@ -12,13 +12,14 @@ property never reaches a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.cleaning import ensure_empty
-from tessel.operators.analytics import exact_sum
+from tessel.operators.analytics import exact_avg, exact_sum
 from tessel.operators.keys import assign_ids, orphans
+from tessel.operators.model import least_squares
 from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, source_files_in_order
 from tessel.plans.listings import loaded_properties
 from tessel.schemas import PROPERTY_REVIEWS
@@ -309,3 +310,100 @@ def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 REVIEW_RATING_DISTRIBUTION_SQL = f"""
 SELECT city, rating, count(*) AS review_count FROM ({REVIEW_PAIRS_SQL}) GROUP BY city, rating
 """
+
+
+def comment_words_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the review comments, with the reviews that use each and their mean rating."""
+    words = F.transform(F.regexp_extract_all("comment", F.lit(r"([\p{L}\p{M}]+)")), F.lower)
+    used = _checked_reviews(spark, data_dir).select("rating", F.explode(F.array_distinct(words)).alias("word"))
+    return used.groupBy("word").agg(F.count(F.lit(1)).alias("review_count"), exact_avg(F.col("rating")).alias("avg_rating"))
+
+
+COMMENT_WORDS_SQL = f"""
+SELECT word, count(*) AS review_count, avg(rating) AS avg_rating
+FROM (SELECT DISTINCT id, rating, lower(unnest(regexp_extract_all(comment, '[\\p{{L}}\\p{{M}}]+'))) AS word
+      FROM ({LOADED_REVIEWS_SQL}) r)
+GROUP BY word
+"""
+
+
+def repeated_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews delivered again, each with the id of its first copy.
+
+    Long comments are compared by their SHA-256, so they aren't shuffled.
+    """
+    rows = _reviews(spark, data_dir).withColumn("comment", F.sha2("comment", 256))
+    fields = [c for c in REVIEW_COLUMNS if c != "id"]
+    firsts = rows.groupBy(*fields).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    r, f = rows.alias("r"), firsts.alias("f")
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}")) for c in fields]
+    return r.join(f, same).where("id > first_id").select(F.col("id").alias("review_id"), "first_id")
+
+
+REPEATED_REVIEWS_SQL = f"""
+SELECT * FROM (
+  SELECT id AS review_id,
+         min(id) OVER (PARTITION BY property_name, rating, convenience, security, functionality, comment) AS first_id
+  FROM ({LOADED_REVIEWS_SQL}) r
+) WHERE review_id > first_id
+"""
+
+SCORES = ["convenience", "security", "functionality"]
+
+
+def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each score moves the overall rating: one row of least-squares effects."""
+    n, effects, r_squared = least_squares(_checked_reviews(spark, data_dir), "rating", SCORES)
+    columns = ["intercept", *(f"{c}_effect" for c in SCORES)]
+    schema = ", ".join(["review_count long", *(f"{c} double" for c in columns), "r_squared double"])
+    return spark.createDataFrame([(n, *(effects or [None] * len(columns)), r_squared)], schema)
+
+
+# Ids are cut into ranges of this width, so that no window holds more rows.
+RANK_RANGE = 1 << 20
+
+
+def scored_listings(props: DataFrame, reviews: DataFrame, rank_range: int = RANK_RANGE) -> DataFrame:
+    """Every listing with its reviews' mean scores and its position among the reviewed ones of its city.
+
+    A position is the number of listings in better groups of equal mean, count and
+    id range, plus the place in its own group, so a large city is ranked by many tasks.
+    Means are compared to ten decimal places of the ratings.
+    """
+    rating = F.sum(F.col("rating").cast("decimal(38,10)"))
+    per_name = reviews.where("property_name is not null").groupBy(F.col("property_name").alias("name")).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        exact_avg(F.col("rating")).alias("avg_rating"),
+        *(F.avg(c).alias(f"avg_{c}") for c in SCORES),
+        # Whole numbers divide to equal doubles when the quotients are equal.
+        ((rating * F.lit(10**10)).cast("double") / F.count(F.lit(1))).alias("mean"),
+    )
+    listed = props.select("id", "name", "city").join(per_name, "name", "left").withColumn("ids", F.floor(F.col("id") / rank_range))
+    group = ["city", "mean", "review_count", "ids"]
+    better = Window.partitionBy("city").orderBy(F.desc("mean"), F.desc("review_count"), "ids").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    sizes = listed.where("mean is not null").groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select(*group, F.coalesce(F.sum("n").over(better), F.lit(0)).alias("before")).alias("b")
+    placed = listed.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("id"))).alias("l")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"b.{c}")) for c in group]
+    return placed.join(before, same, "left").select(
+        "id", "name", "l.city", F.coalesce("l.review_count", F.lit(0)).cast("long").alias("review_count"),
+        "avg_rating", *(f"avg_{c}" for c in SCORES), (F.col("before") + F.col("place")).alias("city_rank"),
+    )
+
+
+def listing_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's review scores and its rank within its city."""
+    return scored_listings(_properties(spark, data_dir), _checked_reviews(spark, data_dir))
+
+
+LISTING_SCORECARD_SQL = f"""
+SELECT *, CASE WHEN review_count > 0 THEN row_number() OVER (
+    PARTITION BY city, review_count > 0 ORDER BY round(avg_rating, 9) DESC, review_count DESC, id) END AS city_rank
+FROM (
+  SELECT l.id, l.name, l.city, count(r.id) AS review_count, avg(r.rating) AS avg_rating,
+         avg(r.convenience) AS avg_convenience, avg(r.security) AS avg_security, avg(r.functionality) AS avg_functionality
+  FROM listings l LEFT JOIN ({LOADED_REVIEWS_SQL}) r ON l.name = r.property_name GROUP BY l.id, l.name, l.city
+)
+"""

@@ -262,6 +262,31 @@ def test_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert not R.apply_batch_to_buckets(store, "live", log_df(spark, [log_row(1, "p7", "price_abs", 9.0)]), 8)
 
 
+def test_shortfalls_and_hourly_prices_match_the_model(spark, sf0001):
+    loaded = [r.asDict() for r in P._products(spark, sf0001).collect()]
+    log = {r["seq"]: r for r in P._log(spark, sf0001).collect()}
+    _, trail = model_replay(loaded, [{k: r[k] for k in ("seq", "name", "method", "param")} for r in log.values()])
+    first = {}
+    for r in sorted(loaded, key=lambda r: r["id"]):
+        first.setdefault(r["name"], r)
+    stock = {name: r["quantity"] for name, r in first.items()}
+    short, hours = {}, {}
+    for seq, name, method, price, quantity, _ in trail:
+        if method in ("quantity_add", "quantity_sub"):
+            step = int(float(log[seq]["param"])) * (1 if method == "quantity_add" else -1)
+            if stock[name] + step < 1:
+                n, units, _ = short.get(name, (0, 0, 0))
+                short[name] = (n + 1, units + 1 - stock[name] - step, seq)
+        stock[name] = quantity
+        hour = log[seq]["logged_at"].replace(minute=0, second=0, microsecond=0)
+        hours.setdefault((first[name]["category"], hour), []).append(price)
+    assert {r[0]: tuple(r)[1:] for r in P.stock_shortfalls(spark, sf0001).collect()} == short
+    got = {(r[0], r[1]): (r[2], r[3]) for r in P.product_hourly_price_index(spark, sf0001).collect()}
+    assert got.keys() == hours.keys()
+    for key, prices in hours.items():
+        assert got[key] == (len(prices), pytest.approx(sum(prices) / len(prices)))
+
+
 def test_trail_refuses_an_invalid_log(spark):
     prods = [product_row(1, "A", None, 5)]
     with pytest.raises(LoadError, match="seq 1"):

@@ -55,6 +55,12 @@ CASES = {
     "review_name_near_matches": (reviews.review_name_near_matches, reviews.REVIEW_NAME_NEAR_MATCHES_SQL),
     "update_name_near_matches": (products.update_name_near_matches, products.UPDATE_NAME_NEAR_MATCHES_SQL),
     "review_rating_distribution": (reviews.review_rating_distribution, reviews.REVIEW_RATING_DISTRIBUTION_SQL),
+    "comment_words_by_rating": (reviews.comment_words_by_rating, reviews.COMMENT_WORDS_SQL),
+    "repeated_review_lines": (reviews.repeated_review_lines, reviews.REPEATED_REVIEWS_SQL),
+    "listing_scorecard": (reviews.listing_scorecard, reviews.LISTING_SCORECARD_SQL),
+    "price_per_floor_by_decade": (listings.price_per_floor_by_decade, listings.PRICE_PER_FLOOR_SQL),
+    "genre_share_by_year": (music.genre_share_by_year, music.GENRE_SHARE_SQL),
+    "track_spelling_duplicates": (music.track_spelling_duplicates, music.TRACK_SPELLINGS_SQL),
 }
 
 # Validation queries must also agree on tables that break the loads.

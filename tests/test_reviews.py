@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessel.operators.cleaning import LoadError
+from tessel.operators.model import least_squares
 from tessel.plans import reviews as V
 from tessel.plans.common import raw_table
 from tessel.sources.tables import TableStore
@@ -45,3 +47,29 @@ def test_shared_name_pairs_each_review_with_each_listing(spark):
     assert set(totals) == {"A"}
     assert (totals["A"]["pairs"], totals["A"]["high_rated"], totals["A"]["avg_rating"]) == (4, 2, 4.5)
     assert sorted(tuple(r) for r in V.high_rated(pairs).collect()) == [("A", "X", 5.0), ("A", "Y", 5.0)]
+
+
+def test_rating_drivers_match_a_matrix_solution(spark, sf0001):
+    rows = V._checked_reviews(spark, sf0001).select("rating", *V.SCORES).toPandas().astype(float)
+    x = np.column_stack([np.ones(len(rows)), rows[V.SCORES]])
+    want, *_ = np.linalg.lstsq(x, rows["rating"].to_numpy(), rcond=None)
+    rest = rows["rating"] - x @ want
+    n, *effects, r_squared = V.rating_drivers(spark, sf0001).first()
+    assert n == len(rows)
+    assert effects == pytest.approx(list(want), abs=1e-9)
+    assert r_squared == pytest.approx(1 - (rest**2).sum() / ((rows["rating"] - rows["rating"].mean()) ** 2).sum())
+
+
+def test_least_squares_without_one_solution(spark):
+    schema = "y double, a long, b long"
+    line = spark.createDataFrame([(1.0, 0, 0), (3.0, 1, 2), (5.0, 2, 4)], schema)
+    assert least_squares(line, "y", ["a", "b"]) == (3, None, 1.0)
+    assert least_squares(line, "y", ["a"]) == (3, [1.0, 2.0], 1.0)
+    assert least_squares(line.where("a = 0"), "y", ["a"]) == (1, None, None)
+    assert least_squares(line.where("a > 9"), "y", ["a"]) == (0, None, None)
+
+
+def test_scorecard_ranks_do_not_depend_on_the_id_range(spark, sf0001):
+    props, rows = V._properties(spark, sf0001), V._checked_reviews(spark, sf0001)
+    ranks = [sorted((r["id"], r["city_rank"] or 0) for r in V.scored_listings(props, rows, w).collect()) for w in (7, 1 << 20)]
+    assert ranks[0] == ranks[1]

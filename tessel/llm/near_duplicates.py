@@ -208,15 +208,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     found = stored(pairs.groupBy("family", "low", "high").applyInArrow(_join_blocks, "a long, b long"), "shingle-links")
     ends = found.select(F.col("a").alias("id"), F.col("a").alias("key")).union(found.select("b", "a"))
     labels = component_labels(ends).withColumnRenamed("id", "set_id")
-    grouped = sets.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("label", "set_id").alias("group")
-    )
-    filled = grouped.where("n_shingles > 0")
-    smallest = filled.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    filled = sets.where("n_shingles > 0")
+    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    classes = firsts.join(labels, "set_id", "left").select("set_id", "first", F.coalesce("label", "set_id").alias("group"))
+    # Written tables stand on one side of each join, so that Spark can split a large group's rows on the other.
+    smallest = stored(classes.groupBy("group").agg(F.min("first").alias("component_id")), "shingle-components")
+    named = stored(classes.join(smallest, "group").select("set_id", "component_id"), "shingle-classes")
     return (
-        filled.join(smallest, "group")
+        filled.join(named, "set_id")
         .select("doc_id", "n_shingles", "component_id")
-        .union(grouped.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        .union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
     )
 
 

@@ -6,8 +6,9 @@ so every subword is scored once, and a text's score doesn't depend on the texts
 is batched with.  The next subword is predicted in two steps, its class and then
 the subword within the class, so that a step over thousands of subwords costs little.
 
-Word counts of the whole training corpus complete the model: a word's probability is the
-mean of its share in the corpus and of the probability that attention gives its subwords.
+Word counts of the whole training corpus complete the model: a word's probability is a
+weighted mean of its share in the corpus and of the probability that attention gives its
+subwords.
 The attention weights are trained in numpy on a bounded sample; the counts cover
 everything.
 
@@ -37,6 +38,7 @@ CLASSES = 48
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 2000
 STEPS = 1000
+COUNTS_WEIGHT = 0.3
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 22
 NONE = np.float32(-1e9)
@@ -253,7 +255,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, steps: int = STEPS) -> TextModel:
     """Train on a bounded sample of ``texts`` (doc_id, text), with the word ``counts`` of all of them.
 
-    The sample has at most 500 texts, of 2,000 characters each from a place that a
+    The sample has at most 1,000 texts, of 2,000 characters each from a place that a
     hash chooses.  The 262,144 most frequent words travel with the model.
     """
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
@@ -280,7 +282,9 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
 
     ``score`` is the base-10 log of the text's probability.  Of the words that
     travel with the model, ``frequent_known`` is the number in the text and
-    ``frequent_log`` the sum of log10(count + 1); the others stand in ``others``.
+    ``frequent_log`` the sum of log10(count + 1).  The others stand in ``others``
+    with the natural log of their probability under attention; ``score`` takes
+    them as absent from the corpus until their counts are joined.
     A null text is empty.
     """
     held = docs.sparkSession.sparkContext.broadcast(model)
@@ -299,7 +303,11 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
             tokens, count, start = subwords.encode(texts.to_pylist())
             attended = np.add.reduceat(m.attention.log_probabilities(tokens, count), start)
             counted = np.log(np.maximum(with_end, 1e-300) / max(m.n_tokens, 1))
-            likely = (np.logaddexp(counted, attended) - np.log(2)) / np.log(10)
+            likely = np.logaddexp(counted + np.log(COUNTS_WEIGHT), attended + np.log(1 - COUNTS_WEIGHT)) / np.log(10)
+            by_word = np.delete(attended, first[1:] + np.arange(len(length)))
+            rare = pa.StructArray.from_arrays(
+                [pa.array(words.view(np.int64)[~known]), pa.array(by_word[~known].astype(np.float32))], names=["word", "attended"]
+            )
             text = np.repeat(np.arange(len(length)), length)
             inside = np.repeat(np.arange(len(length)), np.diff(first))
             others = np.concatenate([[0], np.cumsum(~known)])[first]
@@ -310,14 +318,16 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
                     pa.array(np.bincount(text, likely, len(length)), pa.float64()),
                     pa.array(np.bincount(inside, known, len(length)).astype(np.int64)),
                     pa.array(np.bincount(inside, np.log10(often + 1), len(length)).astype(float)),
-                    pa.ListArray.from_arrays(pa.array(others, pa.int32()), pa.array(words.view(np.int64)[~known])),
+                    pa.ListArray.from_arrays(pa.array(others, pa.int32()), rare),
                 ],
                 names=["doc_id", "n_tokens", "score", "frequent_known", "frequent_log", "others"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(
-        score, "doc_id long, n_tokens long, score double, frequent_known long, frequent_log double, others array<long>"
+        score,
+        "doc_id long, n_tokens long, score double, frequent_known long, frequent_log double, "
+        "others array<struct<word: long, attended: float>>",
     )
 
 
@@ -330,11 +340,14 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_dir: str, st
     counts = stored(count_words(training), "word-counts")
     model = fit_text_model(training, counts, tokenizer_dir, steps)
     scored = stored(score_texts(docs, model).withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    # How much a word's count adds to the log of its probability under attention alone.
+    odds = F.log("count") + float(np.log(COUNTS_WEIGHT / (1 - COUNTS_WEIGHT) / max(model.n_tokens, 1))) - F.col("attended")
+    gain = (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) / float(np.log(10))
     rare = (
-        scored.select("row", F.explode("others").alias("word"))
+        scored.select("row", F.inline("others"))
         .join(counts.hint("merge"), "word")
         .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log"), F.sum(gain).alias("gain"))
     )
     ends = float(np.log10(model.n_texts + 1))
     total = float(np.log10(model.n_tokens + model.n_kinds + 1))
@@ -344,7 +357,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_dir: str, st
         (F.col("frequent_known") + F.coalesce("n", F.lit(0)) + int(model.n_texts > 0)).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + F.coalesce("log", F.lit(0.0)) + ends - F.col("n_tokens") * total).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 

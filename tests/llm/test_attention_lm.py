@@ -59,6 +59,16 @@ def test_gradients():
         model.weights[name][place] = held
 
 
+def test_scores_do_not_depend_on_how_many_words_travel(spark, docs, monkeypatch):
+    training = docs([(i, " ".join(f"w{j % (i + 3)}" for j in range(40))) for i in range(30)])
+    rows = docs([(1, "w1 w2 w31 w30 new"), (2, "w32 w32"), (3, None)])
+    score = lambda: sorted(tuple(r) for r in A.score_documents(rows, training, FOLDER, steps=5).collect())
+    every = score()
+    monkeypatch.setattr(A, "FREQUENT_WORDS", 3)
+    for a, b in zip(every, score(), strict=True):
+        assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-6)
+
+
 def test_odd_rows(spark, docs):
     rows = [(1, None), (2, ""), (3, "one two   three <|endoftext|>"), (4, "word " * 30000), (4, "again")]
     training = docs([(1, "one word"), (2, None)])

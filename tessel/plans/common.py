@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,13 @@ def source_files_in_order(df: DataFrame) -> list[str]:
     return [r["source_file"] for r in sorted(firsts, key=lambda r: r["first"])]
 
 
+def unloaded_files(df: DataFrame, loaded: Sequence[str | None]) -> tuple[DataFrame, list[str]]:
+    """Rows of the source files that ``loaded`` doesn't name, and those files in order.  A null name is a file too."""
+    known = F.col("source_file").isin([name for name in loaded if name is not None])
+    rows = df.where(~F.when(F.col("source_file").isNull(), F.lit(None in loaded)).otherwise(known))
+    return rows, source_files_in_order(rows)
+
+
 # Fragments of the reference SQL (DuckDB dialect) shared by the jobs: strip
 # white space as the loaders do, and the number grammars they accept.
 STRIP_SQL = "regexp_replace({}, '^[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+|[\\s\\x{{85}}\\x{{a0}}\\x{{3000}}]+$', '', 'g')"

@@ -28,8 +28,9 @@ from tessel.operators.cleaning import (
     strict_whole,
 )
 from tessel.operators.keys import assign_ids, repeated_keys
-from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, source_files_in_order
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, unloaded_files
 from tessel.schemas import PRODUCT_FIELDS, PRODUCTS_DATA
+from tessel.session import checkpoint_root
 from tessel.sources.tables import TableStore
 
 LINE_FIELDS = ["name", "price", "quantity", "category", "fromCity", "isAvailable", "views"]
@@ -90,11 +91,10 @@ def load_products_into(store: TableStore, rows: DataFrame, files: list[str] | No
 
 
 def load_product_files(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Load product lines one source file per batch, skipping loaded files."""
-    for source in source_files_in_order(rows):
-        if source in store.current("products_data").loaded_files:
-            continue
-        load_products_into(store, rows.where(F.col("source_file") == source), [source])
+    """Load the source files that are new to the table, all in one commit with their names."""
+    new, files = unloaded_files(rows, store.current("products_data").loaded_files)
+    if files:
+        load_products_into(store, new, files)
     return store.read("products_data", PRODUCTS_DATA)
 
 
@@ -117,7 +117,7 @@ def load_products(spark: SparkSession, data_dir: str, store: TableStore | None =
 
 
 def append_product_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load the product lines file by file, resumably; return the final table."""
+    """Load the product files that the table lacks; return the final table."""
     return load_product_files(run_store(spark, "product-batches", store), raw_table(spark, data_dir, "product_rows"))
 
 
@@ -348,7 +348,8 @@ def product_analysis_report(spark: SparkSession, data_dir: str, store: TableStor
     target = run_store(spark, "inventory-job", store)
     load_products_into(target, raw_table(spark, data_dir, "product_rows"))
     products = replay_into(target, _log(spark, data_dir))
-    report = analysis_report(products)
+    checkpoint_root(spark)
+    report = analysis_report(products).checkpoint()
     path = f"{target.root}/product_analysis_report"
     report.select(F.to_json(F.struct(*report.columns), {"ignoreNullFields": "false"})).coalesce(1).write.text(path)
     return report

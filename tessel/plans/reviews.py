@@ -20,7 +20,7 @@ from tessel.operators.cleaning import ensure_empty
 from tessel.operators.analytics import exact_avg, exact_sum
 from tessel.operators.keys import assign_ids, orphans
 from tessel.operators.model import least_squares
-from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, source_files_in_order
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, unloaded_files
 from tessel.plans.listings import loaded_properties
 from tessel.schemas import PROPERTY_REVIEWS
 from tessel.sources.tables import TableStore
@@ -74,15 +74,14 @@ def load_reviews_into(store: TableStore, reviews: DataFrame, files: list[str] |
 
 
 def load_review_files(store: TableStore, reviews: DataFrame) -> DataFrame:
-    """Load the reviews one source file per batch, skipping files already loaded.
+    """Load the source files that are new to the table, all in one batch.
 
-    Each batch commits its rows, the file name and the new high-water mark
-    together, so a run that stops after any batch resumes where it left off.
+    The batch commits its rows, the file names and the new high-water mark
+    together, so a later run, also after a stop, goes on where the table ends.
     """
-    for source in source_files_in_order(reviews):
-        if source in store.current("property_reviews").loaded_files:
-            continue
-        load_reviews_into(store, reviews.where(F.col("source_file") == source), [source])
+    rows, files = unloaded_files(reviews, store.current("property_reviews").loaded_files)
+    if files:
+        load_reviews_into(store, rows, files)
     return store.read("property_reviews", PROPERTY_REVIEWS)
 
 
@@ -108,7 +107,7 @@ def load_reviews(spark: SparkSession, data_dir: str, store: TableStore | None =
 
 
 def append_review_batches(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Load the reviews file by file, resumably, and return the final table."""
+    """Load the files of reviews that the table lacks and return the final table."""
     return load_review_files(run_store(spark, "review-batches", store), raw_table(spark, data_dir, "reviews"))
 
 
@@ -204,7 +203,8 @@ def review_relations_report(spark: SparkSession, data_dir: str, store: TableStor
     target = run_store(spark, "reviews-job", store)
     props = _properties(spark, data_dir)
     reviews = load_reviews_into(target, raw_table(spark, data_dir, "reviews"))
-    totals = name_review_totals(props, reviews)
+    name_review_totals(props, reviews).write.parquet(f"{target.root}/name_review_totals")
+    totals = spark.read.parquet(f"{target.root}/name_review_totals")
     totals.select("name", "avg_rating").write.parquet(f"{target.root}/property_avg_rating")
     high_rated(pair_reviews(props, reviews)).write.parquet(f"{target.root}/high_rated_reviews")
     totals.select("name", F.col("pairs").alias("review_count")).write.parquet(f"{target.root}/property_review_count")

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
+from replay_model import model_replay
 from tessel.operators import changelog
 from tessel.operators.cleaning import LoadError
 from tessel.plans import products as P
+from tessel.sources.tables import TableStore
 
 
 def lines_df(spark, lines):
@@ -72,6 +77,60 @@ def test_counts_and_diff_agree_with_the_table(spark, sf0001):
     assert len(replayed) + sum(1 for r in products.collect() if r["name"] in removed) == products.count()
 
 
+def test_report_values_match_the_row_by_row_model(spark, sf0001):
+    loaded = [r.asDict() for r in P._products(spark, sf0001).collect()]
+    rows, _ = model_replay(loaded, [r.asDict() for r in P._log(spark, sf0001).collect()])
+    groups = {c: [r for r in rows if r["category"] == c] for c in {r["category"] for r in rows}}
+
+    def stats(column):
+        out = {}
+        for category, members in groups.items():
+            v = [r[column] for r in members if r[column] is not None]
+            out[category] = (math.fsum(v), min(v), max(v), math.fsum(v) / len(v), len(members))
+        return out
+
+    for query, column in ((P.price_by_category, "price"), (P.quantity_by_category, "quantity")):
+        names = ["total", "min", "max", "avg"]
+        got = {r["category"]: (*(r[f"{n}_{column}"] for n in names), r["product_count"]) for r in query(spark, sf0001).collect()}
+        want = stats(column)
+        assert got.keys() == want.keys()
+        for category in want:
+            assert got[category] == pytest.approx(want[category])
+    available = {r["category"]: (r["product_count"], r["available_count"]) for r in P.category_availability(spark, sf0001).collect()}
+    assert available == {c: (len(m), sum(r["isAvailable"] == 1 for r in m)) for c, m in groups.items()}
+
+    after = {r["id"]: r for r in rows}
+    diff = {r["id"]: r for r in P.product_replay_diff(spark, sf0001).collect()}
+    assert diff.keys() == {r["id"] for r in loaded}
+    for before in loaded:
+        got, new = diff[before["id"]], after.get(before["id"])
+        assert got["removed"] == (new is None)
+        for name, column in (("price", "price"), ("quantity", "quantity"), ("available", "isAvailable")):
+            assert got[f"{name}_before"] == before[column]
+            assert got[f"{name}_after"] == (None if new is None else pytest.approx(new[column]))
+        assert got["updates"] == (0 if new is None else new["update_count"])
+
+
+def test_late_commands_across_blocks(spark, sf0001, monkeypatch):
+    want = sorted(tuple(r) for r in P.late_update_commands(spark, sf0001).collect())
+    monkeypatch.setattr(changelog, "CHUNK_WIDTH", 50)
+    assert want and sorted(tuple(r) for r in P.late_update_commands(spark, sf0001).collect()) == want
+
+
+def test_new_files_load_in_one_commit(spark, sf0001, tmp_path):
+    # Made-up split of the table into files of 40 lines; the first lines have no file name.
+    names = F.when(F.col("seq") > 40, F.concat(F.lit("f"), F.floor(F.col("seq") / 40).cast("string")))
+    lines = P.raw_table(spark, sf0001, "product_rows").withColumn("source_file", names)
+    store = TableStore(spark, str(tmp_path / "s"))
+    P.load_product_files(store, lines.where("seq < 120"))
+    version = store.current("products_data").version
+    got = P.load_product_files(store, lines)
+    assert store.current("products_data").version == version + 1
+    P.load_product_files(store, lines)
+    assert store.current("products_data").version == version + 1
+    assert sorted(map(str, got.collect())) == sorted(map(str, P._products(spark, sf0001).collect()))
+
+
 def test_hot_products_match_exact_shares(spark, sf0001):
     log = P._log(spark, sf0001).collect()
     counts = {}

@@ -1,15 +1,16 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule rejects documents in which a share is above a cutoff.  Cutoffs are learned
-per stratum (by default the language) from labelled documents: one half of them
-proposes values, and the other half, held out, tells how many good documents a value
-would reject.  A value counts as safe if, by the exact binomial distribution, so few
-rejections had hardly occurred at the allowed rate, with the error level divided by the
-number of values tried (Bonferroni).  The lowest safe value becomes the cutoff; a
-stratum with too few labels has none and rejects nothing by it.
+per stratum (by default the language) from labelled documents.  A fifth of the good ones
+lays out a path of joint cutoffs for all rules, from loose to tight; the others, held
+out, tell how many good documents each step would reject.  A step is safe if, by the
+exact binomial distribution, so few rejections had hardly occurred at the allowed rate.
+The path ends before its first step that isn't safe, so that one error level serves all
+its steps (fixed-sequence testing) and is divided among the strata only.
 
-The rules of a stratum share its allowed rate, so all of them together reject at most
-``risk`` of its good documents, in all strata at once with probability 1 - ``error``.
+All rules together thus reject at most ``risk`` of a stratum's good documents, in all
+strata at once with probability 1 - ``error``.  That takes about 220 held-out good
+documents in a stratum; one with too few has no cutoffs and rejects nothing by them.
 
 Everything here is DataFrame functions.
 """
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.text import stored
@@ -28,7 +29,10 @@ SYMBOLS = "#*$%&|<>"
 POSITION_BITS = 24
 RISK = 0.02
 ERROR = 0.05
-PROPOSALS = [round(0.5 + 0.025 * i, 3) for i in range(20)]
+# The path's steps: multiples of the greatest share among good documents, then quantiles of it.
+MULTIPLES = [64.0, 32.0, 16.0, 8.0, 4.0, 3.0, 2.0, 1.5, 1.25, 1.1, 1.0]
+QUANTILES = [0.999, 0.998, 0.997, 0.996, 0.995, 0.99, 0.985, 0.98]
+LEAST_SHARE = 0.01
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SHARES = {
     "symbols": ("n_symbols", "word_chars"),
@@ -97,43 +101,54 @@ def binomial_tail(n: Column, k: Column, rate: float) -> Column:
 
 
 def safe_cutoffs(counts: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """(stratum, rule, cutoff) for the rules that have a safe cutoff.
+    """(stratum, rule, cutoff) for the strata that have safe cutoffs.
 
     ``labels`` holds (doc_id, quality, toxic); good documents have quality 1 and
     aren't toxic.  Of labels that repeat a ``doc_id`` all must agree.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    labelled = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("good"))
-    shares = F.array(*[F.struct(F.lit(r).alias("rule"), F.try_divide(F.col(a), F.col(b)).alias("share")) for r, (a, b) in SHARES.items()])
-    rows = (
-        counts.join(labelled, "doc_id")
-        .select(
-            F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
-            "good",
-            (F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0).alias("proposes"),
-            F.explode(shares).alias("s"),
-        )
-        .select("stratum", "good", "proposes", "s.rule", "s.share")
-        .where("share is not null")
+    labelled = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("good")).where("good = 1")
+    rows = counts.join(labelled, "doc_id").select(
+        F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("stratum"),
+        (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("proposes"),
+        *[F.try_divide(F.col(a), F.col(b)).alias(rule) for rule, (a, b) in SHARES.items()],
     )
-    proposed = (
+
+    def path(rule: str) -> Column:
+        greatest = F.greatest(F.max(rule), F.lit(LEAST_SHARE))
+        return F.concat(F.array(*[greatest * m for m in MULTIPLES]), F.percentile_approx(rule, QUANTILES, 10000)).alias(rule)
+
+    # Stored, the few steps are known to be small and needn't be dealt by stratum.
+    steps = stored(
         rows.where("proposes")
-        .groupBy("stratum", "rule")
-        .agg(F.percentile_approx("share", PROPOSALS, 1000).alias("values"))
-        .select("stratum", "rule", F.explode(F.array_distinct("values")).alias("cutoff"))
+        .groupBy("stratum")
+        .agg(*[path(rule) for rule in SHARES])
+        .select("stratum", F.posexplode(F.arrays_zip(*SHARES)).alias("step", "cutoffs")),
+        "cutoff-steps",
     )
-    tried = (
-        rows.where("not proposes and good = 1")
-        .join(proposed, ["stratum", "rule"])
-        .groupBy("stratum", "rule", "cutoff")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("share") > F.col("cutoff")).alias("k"))
+    rejected = F.lit(False)
+    for rule in SHARES:
+        rejected = rejected | F.coalesce(F.col(rule) > F.col("cutoffs")[rule], F.lit(False))
+    tried = stored(
+        rows.where("not proposes")
+        .join(steps, "stratum")
+        .groupBy("stratum", "step", "cutoffs")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(rejected).alias("k")),
+        "tried-cutoffs",
     )
-    level = proposed.agg((F.lit(error) / F.count(F.lit(1))).alias("level"))
-    chance = binomial_tail(F.col("n"), F.col("k"), risk / len(SHARES))
+    # Strata too small for any cutoff are known by their size alone and take no part of the error.
+    large = (F.col("step") == 0) & (F.pow(F.lit(1 - risk), F.col("n")) <= error)
+    level = tried.agg((F.lit(error) / F.greatest(F.count_if(large), F.lit(1))).alias("level"))
+    unsafe = F.when(binomial_tail(F.col("n"), F.col("k"), risk) > F.col("level"), F.col("step"))
     return (
-        tried.join(F.broadcast(level), chance <= F.col("level"))
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
+        tried.join(F.broadcast(level))
+        .withColumn("end", F.min(unsafe).over(Window.partitionBy("stratum")))
+        .where("end is null or step < end")
+        .groupBy("stratum")
+        .agg(F.max_by("cutoffs", "step").alias("cutoffs"))
+        .select("stratum", F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col("cutoffs")[r].alias("cutoff")) for r in SHARES])).alias("c"))
+        .select("stratum", "c.rule", "c.cutoff")
+        .where("cutoff is not null")
     )
 
 

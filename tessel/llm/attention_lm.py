@@ -9,8 +9,9 @@ the subword within the class, so that a step over thousands of subwords costs li
 Word counts of the whole training corpus complete the model: a word's probability is a
 weighted mean of its share in the corpus and of the probability that attention gives its
 subwords.
-The attention weights are trained in numpy on a bounded sample; the counts cover
-everything.
+The attention weights learn from all of the corpus too: a sample gives them a start, and
+then every partition trains on its own whole texts, in rounds that each end with the mean
+of all partitions' weights.
 
 Words are runs of other characters than ASCII white space, in which A-Z count as a-z.
 A text ends with an end token, which counts as a word.
@@ -18,12 +19,14 @@ A text ends with an end token, which counts as a word.
 
 from __future__ import annotations
 
+import copy
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +41,11 @@ CLASSES = 48
 SAMPLE_TEXTS = 1000
 SAMPLE_CHARS = 2000
 STEPS = 1000
+ROUNDS = 4
+ROUND_BATCH = 512
+ROUND_RATE = 0.003
+PIECES = 64
+SUBWORDS = 1 << 16
 COUNTS_WEIGHT = 0.3
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 22
@@ -67,12 +75,18 @@ def softmax(x: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """One attention layer over subword embeddings, with manual gradients."""
 
-    def __init__(self, kinds: np.ndarray, seed: int = 0):
-        """``kinds`` are the subwords to tell apart, the most frequent first; all others are one kind."""
+    def __init__(self, kinds: np.ndarray, often: np.ndarray | None = None, seed: int = 0):
+        """``kinds`` are the subwords to tell apart, the most frequent first; all others are one kind.
+
+        Within that kind a subword has its share of the counts ``often``, each one
+        higher, or an equal share if there are none.
+        """
         rng = np.random.default_rng(seed)
         draw = lambda *shape, size=0.3: (rng.standard_normal(shape) * size).astype(np.float32)
-        self.kind_of = np.zeros(1 << 16, np.int64)
+        self.kind_of = np.zeros(SUBWORDS, np.int64)
         self.kind_of[kinds] = np.arange(1, len(kinds) + 1)
+        others = np.where(self.kind_of == 0, 1.0 + often, 0.0) if often is not None else np.ones(SUBWORDS)
+        self.other_logs = np.log(np.maximum(others, 1e-300) / others.sum())
         self.inner = -(-(len(kinds) + 1) // CLASSES)
         d = WIDTH
         self.weights = {
@@ -120,7 +134,8 @@ class AttentionModel:
         for i in range(0, len(at), batch):
             here, keep = at[i : i + batch], scored[i : i + batch]
             state = self.attend(kinds[here], here < 0, tables)[0].reshape(-1, WIDTH)
-            kind = kinds[here[:, CONTEXT:][keep] + 1]
+            following = here[:, CONTEXT:][keep] + 1
+            kind = kinds[following]
             order = np.argsort((kind // self.inner).astype(np.int16), kind="stable")
             state, of, inner = state[np.flatnonzero(keep)[order]], kind[order] // self.inner, kind[order] % self.inner
             odds = np.exp(state @ w["to_class"] + w["class_bias"])
@@ -131,8 +146,8 @@ class AttentionModel:
                     odds = np.exp(state[a:b] @ w["to_kind"][c] + w["kind_bias"][c])
                     chances[a:b] *= odds[np.arange(b - a), inner[a:b]] / odds.sum(axis=1)
             logs = np.empty(len(of))
-            # A subword of no kind of its own is one of 2 ** 16.
-            logs[order] = np.log(np.maximum(chances, 1e-30)) - np.where(of + inner == 0, np.log(2.0**16), 0.0)
+            logs[order] = np.log(np.maximum(chances, 1e-30))
+            logs += np.where(kind == 0, self.other_logs[tokens[following]], 0.0)
             out.append(logs)
         return np.concatenate(out) if out else np.empty(0)
 
@@ -173,21 +188,45 @@ class AttentionModel:
         d_x = d_k @ w["key"].T + d_v @ w["value"].T
         d_x[:, CONTEXT:] += d_mixed + d_q @ w["query"].T
         g["embed"] = np.zeros_like(w["embed"])
-        np.add.at(g["embed"], kinds.ravel(), np.where((here < 0)[:, :, None], 0, d_x).reshape(-1, WIDTH))
+        order = np.argsort(kinds.ravel().astype(np.int16), kind="stable")
+        found, first = np.unique(kinds.ravel()[order], return_index=True)
+        g["embed"][found] = np.add.reduceat(np.where((here < 0)[:, :, None], 0, d_x).reshape(-1, WIDTH)[order], first, axis=0)
         return g
 
     def train(self, tokens: np.ndarray, count: np.ndarray, steps: int = STEPS, batch: int = 128, rate: float = 0.01, seed: int = 0) -> None:
-        """Fit the weights to the texts by Adam, with a falling rate."""
+        """Fit the weights to windows drawn from the texts, with a falling rate."""
         at, scored = windows(count)
         rng = np.random.default_rng(seed)
-        mean, square = ({n: np.zeros_like(w) for n, w in self.weights.items()} for _ in range(2))
+        adam = Adam(self)
         for step in range(1, steps + 1 if len(at) else 0):
             chosen = rng.integers(len(at), size=batch)
-            pace = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for name, g in self.gradients(tokens, at[chosen], scored[chosen]).items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                self.weights[name] -= (pace * (mean[name] / (1 - 0.9**step)) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
+            adam.step(tokens, at[chosen], scored[chosen], rate * min(1, 2 * (1 - step / (steps + 1))))
+
+
+class Adam:
+    """Steps down the gradient of a model, each weight at its own pace."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.mean, self.square = ({n: np.zeros_like(w) for n, w in model.weights.items()} for _ in range(2))
+
+    def step(self, tokens: np.ndarray, here: np.ndarray, keep: np.ndarray, pace: float) -> None:
+        self.steps += 1
+        for name, g in self.model.gradients(tokens, here, keep).items():
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            change = pace * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+            self.model.weights[name] -= change.astype(np.float32)
+
+    def step_through(self, tokens: np.ndarray, count: np.ndarray, pace: float) -> int:
+        """Use every window of the texts once, in mixed order; returns their number."""
+        at, scored = windows(count)
+        order = np.random.default_rng(len(at)).permutation(len(at))
+        for i in range(0, len(at), ROUND_BATCH):
+            chosen = order[i : i + ROUND_BATCH]
+            self.step(tokens, at[chosen], scored[chosen], pace)
+        return len(at)
 
 
 class Subwords:
@@ -252,12 +291,91 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def encode_texts(texts: DataFrame, tokenizer_dir: str) -> DataFrame:
+    """(round, tokens, count): the subwords of all of ``texts``, many texts to a row, dealt evenly to the rounds."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subwords = Subwords(tokenizer_dir)
+        first = TaskContext.get().partitionId()
+        for _, run in text_runs(batches):
+            held = run.to_pylist()
+            for i in range(min(ROUNDS, len(held))):
+                tokens, count, _ = subwords.encode(held[i::ROUNDS])
+                columns = [pa.array([(first + i) % ROUNDS], pa.int32()), *(pa.array([x.tobytes()]) for x in (tokens.astype(np.uint16), count.astype(np.int64)))]
+                yield pa.RecordBatch.from_arrays(columns, names=["round", "tokens", "count"])
+            first += len(held)
+
+    return texts.where("text is not null").select("text").mapInArrow(encode, "round int, tokens binary, count binary")
+
+
+def count_subwords(encoded: DataFrame) -> np.ndarray:
+    """How often each subword stands in all of the texts."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often = np.zeros(SUBWORDS, np.int64)
+        for batch in batches:
+            for tokens in batch.column(0):
+                often += np.bincount(np.frombuffer(tokens.as_buffer(), np.uint16), minlength=SUBWORDS)
+        found = np.flatnonzero(often)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(often[found])], names=["subword", "count"])
+
+    found = encoded.select("tokens").mapInArrow(count, "subword long, count long").groupBy("subword").agg(F.sum("count").alias("count")).toArrow()
+    often = np.zeros(SUBWORDS, np.int64)
+    often[found.column("subword").to_numpy()] = found.column("count").to_numpy()
+    return often
+
+
+def train_on_partitions(model: AttentionModel, encoded: DataFrame) -> None:
+    """Train on all of the texts once.
+
+    In a round every partition starts from the same weights and trains on its
+    texts of that round; the mean, by the number of windows, starts the next.
+    The weights are averaged in pieces, so that no task holds all of them.
+    """
+    context = encoded.sparkSession.sparkContext
+    for number in range(ROUNDS):
+        held = context.broadcast(model)
+        pace = ROUND_RATE * (1 - number / ROUNDS)
+
+        def train(batches: Iterable[pa.RecordBatch], held=held, pace=pace) -> Iterator[pa.RecordBatch]:
+            adam, used = Adam(copy.deepcopy(held.value)), 0
+            for batch in batches:
+                for tokens, count in zip(batch.column(0), batch.column(1), strict=True):
+                    ids = np.frombuffer(tokens.as_buffer(), np.uint16).astype(np.int64)
+                    used += adam.step_through(ids, np.frombuffer(count.as_buffer(), np.int64), pace)
+            if used:
+                pieces = np.array_split(np.concatenate([w.ravel() for w in adam.model.weights.values()]), PIECES)
+                task = TaskContext.get().partitionId()
+                columns = [pa.array(range(PIECES), pa.int32()), pa.array([task] * PIECES, pa.int32()), pa.array([used] * PIECES, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([p.tobytes() for p in pieces])], names=["piece", "task", "used", "weights"])
+
+        def average(table: pa.Table) -> pa.Table:
+            total, used = 0.0, 0
+            for row in table.sort_by("task").to_pylist():
+                total = total + np.frombuffer(row["weights"], np.float32) * float(row["used"])
+                used += row["used"]
+            return pa.table({"piece": table.column("piece")[:1], "weights": [(total / used).astype(np.float32).tobytes()]})
+
+        trained = encoded.where(F.col("round") == number).select("tokens", "count").mapInArrow(train, "piece int, task int, used long, weights binary")
+        pieces = trained.groupBy("piece").applyInArrow(average, "piece int, weights binary").collect()
+        if pieces:
+            flat, at = np.frombuffer(b"".join(p["weights"] for p in sorted(pieces)), np.float32), 0
+            for name, w in model.weights.items():
+                model.weights[name] = flat[at : at + w.size].reshape(w.shape).copy()
+                at += w.size
+
+
 def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, steps: int = STEPS) -> TextModel:
-    """Train on a bounded sample of ``texts`` (doc_id, text), with the word ``counts`` of all of them.
+    """Train on all of ``texts`` (doc_id, text), with the word ``counts`` of all of them.
 
-    The sample has at most 1,000 texts, of 2,000 characters each from a place that a
-    hash chooses.  The 262,144 most frequent words travel with the model.
+    The first ``steps`` use a sample of at most 1,000 texts, of 2,000 characters each
+    from a place that a hash chooses; training on all texts starts from there.
+    The 262,144 most frequent words travel with the model.
     """
+    encoded = stored(encode_texts(texts, tokenizer_dir), "subwords")
+    often = count_subwords(encoded)
+    kinds = np.argsort(-often, kind="stable")[: CLASSES * CLASSES - 1]
+    attention = AttentionModel(kinds[often[kinds] > 0], often)
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     sample = (
         texts.where("text is not null")
@@ -267,9 +385,8 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, step
         .collect()
     )
     tokens, count, _ = Subwords(tokenizer_dir).encode([r["text"] for r in sample] or [""])
-    found, often = np.unique(tokens, return_counts=True)
-    attention = AttentionModel(found[np.argsort(-often, kind="stable")][: CLASSES * CLASSES - 1])
     attention.train(tokens, count, steps)
+    train_on_partitions(attention, encoded)
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).collect()[0]
     n_texts = texts.count()
     top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")

@@ -69,6 +69,16 @@ def test_scores_do_not_depend_on_how_many_words_travel(spark, docs, monkeypatch)
         assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-6)
 
 
+def test_learns_from_whole_texts(spark, docs):
+    # Without a start from a sample, what stands far inside long texts is learned all the same.
+    training = docs([(i, "one two three " * 8000 + "zebra giraffe " * 8000) for i in range(40)])
+    attention = A.fit_text_model(training, A.count_words(training), FOLDER, steps=0).attention
+    tokens, count, _ = A.Subwords(FOLDER).encode(["zebra giraffe " * 20])
+    assert (attention.kind_of[tokens] > 0).all()
+    untrained = A.AttentionModel(np.flatnonzero(attention.kind_of))
+    assert attention.log_probabilities(tokens, count).mean() > untrained.log_probabilities(tokens, count).mean() + 1
+
+
 def test_odd_rows(spark, docs):
     rows = [(1, None), (2, ""), (3, "one two   three <|endoftext|>"), (4, "word " * 30000), (4, "again")]
     training = docs([(1, "one word"), (2, None)])

@@ -4,8 +4,9 @@ Every language gets a dictionary of its own raw text.  A text's distinct words,
 lower case, are encoded with zstandard once per dictionary, in blocks, so that the
 dictionary counts to a long text's end; the language whose dictionary gives the
 fewest bytes wins.  A narrow margin is measured again with a more thorough search
-for matches.  The score grows with the margin to the runner-up, so that callers can
-reject texts whose margin stays narrow.
+for matches.  The score grows with the margin to the runner-up.  Any two dictionaries
+differ by some bytes on a long text, so a text counts as being in none of the languages
+by its margin relative to its encoded size.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from tessel.llm.text import text_runs
 SAMPLES = 60
 SAMPLE_CHARS = 2000
 BLOCK_BYTES = 8192
-NARROW_SCORE = 0.5
+NARROW_LEAD = 0.03
 NO_LANGUAGE = "und"
 LEVELS = (6, 12)
 NARROW = 8
@@ -81,10 +82,10 @@ class CompressionClassifier:
         held.precompute_compress(level=level)
         return zstandard.ZstdCompressor(dict_data=held, write_content_size=False, write_dict_id=False)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """(language, score).  The score is 0.5 for a tie of two and nears 1 as the others need more bytes."""
+    def sizes(self, text: str | None) -> np.ndarray | None:
+        """The encoded size of ``text`` by language, or None if it has no letters."""
         if not text or not self.languages or not LETTER.search(text):
-            return NO_LANGUAGE, 0.0
+            return None
         data = distinct_words(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         for encoders in (self.quick, self.thorough):
@@ -92,7 +93,22 @@ class CompressionClassifier:
             extra = np.sort(sizes) - sizes.min()
             if len(extra) == 1 or extra[1] > NARROW:
                 break
-        return self.languages[int(sizes.argmin())], float(1 / np.exp2(-np.minimum(extra, 60.0)).sum())
+        return sizes
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """(language, score).  The score is 0.5 for a tie of two and nears 1 as the others need more bytes."""
+        sizes = self.sizes(text)
+        if sizes is None:
+            return NO_LANGUAGE, 0.0
+        return self.languages[int(sizes.argmin())], float(1 / np.exp2(-np.minimum(sizes - sizes.min(), 60.0)).sum())
+
+    def lead(self, text: str | None) -> float:
+        """How many more bytes the runner-up needs, as a share of the fewest; 1 if there is no runner-up."""
+        sizes = self.sizes(text)
+        if sizes is None:
+            return 0.0
+        least, *others = np.sort(sizes)
+        return float(others[0] / least - 1) if others else 1.0
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -115,16 +131,17 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataF
     return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
-def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NARROW_SCORE) -> DataFrame:
+def with_known_language(docs: DataFrame, dictionaries: dict[str, bytes], narrow: float = NARROW_LEAD) -> DataFrame:
     """The rows of ``docs`` whose language is told apart from the others.
 
-    Texts without letters go, and so do those with a score of ``narrow`` or less.
+    Texts without letters go, and so do those whose language leads by a share of
+    ``narrow`` or less.
     """
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classifier = CompressionClassifier(dictionaries)
         for rows, texts in text_runs(batches):
-            yield rows.filter(pa.array([classifier.predict(t)[1] > narrow for t in texts.to_pylist()], pa.bool_()))
+            yield rows.filter(pa.array([classifier.lead(t) > narrow for t in texts.to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import tessel.llm.language_id as L
 
 
@@ -22,6 +24,15 @@ def test_odd_rows(spark, docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [4, 4, 5] and kept.columns == docs(rows).columns
 
 
+def test_unknown_languages_go(spark, sf001, docs):
+    # Made-up words of Latin letters stand for a language without a dictionary.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("bcdfghjklmnprstvwz") + rng.choice("aeiou") + rng.choice(["", "", "n", "r"]) for _ in range(rng.randint(1, 4)))
+    dictionaries = L.language_dictionaries(spark.read.parquet(f"{sf001}/documents.parquet"))
+    texts = docs([(i, " ".join(word() for _ in range(300))) for i in range(40)])
+    assert L.with_known_language(texts, dictionaries).count() <= 2
+
+
 def test_no_labels(spark, docs):
     empty = docs([])
     assert L.language_dictionaries(empty) == {}

@@ -23,16 +23,16 @@ from tessel.llm.text import stored
 
 WINDOW = 10
 BROADCAST_BYTES = 64 << 20
-# What separates words, before and after lower-casing A-Z.
+# What separates words: ASCII characters other than digits and letters.
 GAP = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+GAPS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 def folded_words(text: str | Column) -> Column:
     """The words of a text as an array; a null text has none."""
     held = F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
-    return F.regexp_extract_all(
-        F.translate(held, string.ascii_uppercase, string.ascii_lowercase), F.lit(f"([^{GAP}]+)"), F.lit(1)
-    )
+    folded = F.btrim(F.translate(held, string.ascii_uppercase, string.ascii_lowercase), F.lit(GAPS))
+    return F.when(folded == "", F.array().cast("array<string>")).otherwise(F.split(folded, f"[{GAP}]+"))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -49,18 +49,15 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def _found(texts: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
     """A row for each document (``at`` is -1) and one for each place where a benchmark window stands."""
     places = texts.select("*", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)).alias("at"))
-    places = places.select("*", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    each = F.lit(lengths[0]) if len(lengths) == 1 else F.explode(F.array(*map(F.lit, lengths)))
+    places = places.select("*", each.alias("length"))
     inside = (F.col("at") >= 0) & (F.col("at") + F.col("length") <= F.size("words"))
     here = F.slice("words", F.greatest(F.col("at"), F.lit(0)) + 1, F.col("length"))
     return (
         places.where(inside | ((F.col("at") < 0) & (F.col("length") == lengths[0])))
         .withColumn("key", F.when(inside, F.xxhash64(here)))
-        .join(
-            F.broadcast(windows.select(F.xxhash64("window").alias("hash"), "window", "items")),
-            (F.col("key") == F.col("hash")) & (here == F.col("window")),
-            "left",
-        )
-        .where("at < 0 or window is not null")
+        .join(F.broadcast(windows.select(F.xxhash64("window").alias("key"), "window", "items")), "key", "left")
+        .where((F.col("at") < 0) | (here == F.col("window")))
         .select("doc_id", "version", "n_words", "at", "length", "items")
     )
 
@@ -102,14 +99,14 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 
 def _without(text: Column, hit: Column) -> Column:
     """``text`` without the words at the positions ``hit``; each takes the characters before it along."""
-    pieces = F.regexp_extract_all(text, F.lit(f"([{GAP}]*[^{GAP}]+)"), F.lit(1))
-    rest = F.regexp_extract(text, f"[{GAP}]*\\z", 0)
+    # Cut after each word, so that piece i ends with word i; white space at the end may be one more.
+    pieces = F.split(text, f"(?<=[^{GAP}])(?=[{GAP}])")
     # Where a run of hit words ends, the kept ones go on until the next run begins.
     ends = F.filter(hit, lambda at, i: ~F.coalesce(F.get(hit, i + 1) == at + 1, F.lit(False)))
     begins = F.filter(hit, lambda at, i: ~F.coalesce(F.get(hit, i - 1) == at - 1, F.lit(False)))
     after, until = F.concat(F.array(F.lit(-1)), ends), F.concat(begins, F.array(F.size(pieces)))
     kept = F.flatten(F.zip_with(after, until, lambda a, b: F.slice(pieces, a + 2, b - a - 1)))
-    return F.concat(F.array_join(kept, ""), rest)
+    return F.array_join(kept, "")
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, remove: str = "spans", window: int = WINDOW) -> DataFrame:

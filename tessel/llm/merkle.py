@@ -15,9 +15,7 @@ Everything here is DataFrame functions.
 
 from __future__ import annotations
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.text import stored
@@ -133,15 +131,15 @@ def merkle_manifest(docs: DataFrame, columns: list[str] = COLUMNS, also: dict[st
     )
 
 
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proofs of the ``documents`` table, checked against documents of which a fifth was lower-cased."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    lowered = F.translate(F.col("text"), string.ascii_uppercase, string.ascii_lowercase)
-    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf_hash([F.col(c) if c != "text" else lowered for c in COLUMNS]))
-    manifest = merkle_manifest(docs, also={"tampered": tampered})
+def checked_copies(docs: DataFrame, copied: dict[str, str], columns: list[str] = COLUMNS) -> DataFrame:
+    """Prove each document of ``docs`` from a copy of it: does the copy lead to the root of the originals?
+
+    ``copied`` names the columns that hold a copy's values, by the columns that they
+    are copies of; other values are taken from the original.
+    """
+    copy = leaf_hash([F.col(copied.get(c, c)) for c in columns])
+    manifest = merkle_manifest(docs, columns, {"copy": copy})
     siblings = F.array_join(F.transform("path", lambda s: F.concat(s["left"], s["right"])), "")
-    seen = manifest.withColumn("folded_root", folded(F.coalesce("tampered", "leaf"), F.col("path")))
-    return seen.select(
-        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root",
-        (F.col("folded_root") == F.col("root")).alias("verified"),
-    )
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("copy"), F.col("path")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 import tessel.llm.merkle as M
 
-FOLD = {c: c + 32 for c in range(65, 91)}
-
 
 def sha(text):
     return hashlib.sha256(text.encode()).hexdigest()
@@ -38,7 +35,7 @@ def tree(nodes):
 
 
 def expected(rows):
-    """{doc_id: (leaf, subroot, root, proof, folded root, verified)} for unique doc_ids."""
+    """{doc_id: (leaf, subroot, root, proof, folded root, verified)} for unique doc_ids and copies without capitals."""
     groups = {}
     for row in sorted(rows):
         groups.setdefault(row[1], []).append(row)
@@ -48,10 +45,7 @@ def expected(rows):
     out = {}
     for source, top in zip(sources, tops):
         for row, path in zip(groups[source], trees[source][1]):
-            text = row[4]
-            if zlib.crc32(str(row[0]).encode()) % 5 == 0 and text is not None:
-                text = text.translate(FOLD)
-            node = leaf_of(*row[:4], text)
+            node = leaf_of(*row[:4], row[4] and row[4].lower())
             for left, right in path + top:
                 node = sha(left + node + right)
             out[row[0]] = (leaf_of(*row), trees[source][0], root, sha("".join(a + b for a, b in path + top)), node, node == root)
@@ -59,10 +53,10 @@ def expected(rows):
 
 
 def test_whole_table(spark, sf001):
-    rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select(M.COLUMNS).collect()]
-    got = M.document_proofs(spark, sf001).collect()
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("copy", F.lower("text"))
+    rows = [tuple(r) for r in docs.select(M.COLUMNS).collect()]
+    got = M.checked_copies(docs, {"text": "copy"}).collect()
     assert len(got) == len(rows) and {r[0]: tuple(r)[1:] for r in got} == expected(rows)
-    assert 0 < sum(not r["verified"] for r in got) < len(rows) / 4
 
 
 @pytest.mark.parametrize("count", [1, 2, 16, 17, 257, 4096, 4097, 70000])
@@ -76,11 +70,11 @@ def test_group_sizes(spark, count):
     assert all([tuple(s) for s in got[i]["path"]] == paths[i] for i in range(0, count, max(1, count // 500)))
 
 
-def test_odd_rows(spark, tmp_path):
+def test_odd_rows(spark):
     rows = [(1, None, None, None, None), (2, "", "en", 0, ""), (3, "é", None, 9, "Ä A" * 30000), (4, "a", "x", 1, "T"), (5, None, "en", 1, "T")]
     schema = "doc_id long, source string, lang string, n_chars long, text string"
-    spark.createDataFrame(rows, schema).withColumns({"group": F.lit(1), "size": F.lit("x"), "root": F.lit(2)}).write.parquet(f"{tmp_path}/documents.parquet")
-    assert {r[0]: tuple(r)[1:] for r in M.document_proofs(spark, str(tmp_path)).collect()} == expected(rows)
+    docs = spark.createDataFrame(rows, schema).withColumns({"group": F.lit(1), "size": F.lit("x"), "root": F.lower("text")})
+    assert {r[0]: tuple(r)[1:] for r in M.checked_copies(docs, {"text": "root"}).collect()} == expected(rows)
     again = spark.createDataFrame([*rows, rows[3], (4, "a", "x", 1, "other"), (None, "a", "x", 1, "T")], schema)
     found = M.merkle_manifest(again).withColumn("folded", M.folded(F.col("leaf"), F.col("path"))).collect()
     assert len(found) == 8 and all(r["folded"] == r["root"] for r in found)

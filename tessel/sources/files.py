@@ -12,26 +12,74 @@ very many splits.
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def visible_paths(paths: str | Sequence[str]) -> list[str]:
-    """The paths as a list; a file name Spark would skip as hidden is an error.
+class SourceFiles:
+    """The files at some paths, folders and patterns, ready for Spark's readers.
 
-    Spark ignores files whose names start with ``_`` or ``.``, so reading
-    one would silently return no rows.
+    Spark skips files whose names start with ``_`` and takes brackets and the like
+    in a name for a pattern.  Such a file is read through a link with a plain
+    name, which exists only in the reader's options: a mount point of Hadoop's
+    view file system.  Files whose names start with ``.``, folders whose names start with
+    either sign and Spark's ``_SUCCESS`` marks hold no data and are left out.
     """
-    items = [paths] if isinstance(paths, str) else list(paths)
-    for p in items:
-        base = os.path.basename(p.rstrip("/"))
-        if base.startswith(("_", ".")) and "*" not in base:
-            raise ValueError(f"{p}: Spark skips files whose names start with '_' or '.'; give it another name")
-    return items
+
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
+        self._root, self._links, self.paths = f"viewfs://files{uuid.uuid4().hex}/", {}, []
+        self._spark = spark
+        for path in sorted(_listed(spark, [paths] if isinstance(paths, str) else paths)):
+            name = path.rsplit("/", 1)[-1]
+            if not name.startswith("_") and not set(name) & set("[]{}*?\\"):
+                self.paths.append(path)
+                continue
+            link = _uri(spark, path).encode().hex()
+            self._links[f"fs.viewfs.mounttable.{self._root[9:-1]}.link./{link}"] = _uri(spark, path)
+            self.paths.append(self._root + link)
+
+    @property
+    def reader(self) -> DataFrameReader:
+        """A reader for ``paths``."""
+        return self._spark.read.options(**self._links)
+
+    def source(self) -> Column:
+        """The true path of the file that a row comes from."""
+        path = F.col("_metadata.file_path")
+        true = F.decode(F.unhex(F.substring_index(path, "/", -1)), "UTF-8")
+        return F.when(path.startswith(self._root), true).otherwise(path)
+
+
+def _uri(spark: SparkSession, path: str) -> str:
+    uri = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
+    return re.sub("^file:/(?!//)", "file:///", uri)
+
+
+def _listed(spark: SparkSession, paths: Sequence[str]) -> Iterator[str]:
+    """Every data file at or below the paths, also those that Spark hides."""
+    settings = spark._jsc.hadoopConfiguration()
+    for path in paths:
+        path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        system = path.getFileSystem(settings)
+        found = system.globStatus(path)
+        if not found:
+            raise FileNotFoundError(f"no file at {path}")
+        for status in found:
+            if status.isFile():
+                yield status.getPath().toString()
+                continue
+            top = status.getPath().toString().rstrip("/")
+            below = system.listFiles(status.getPath(), True)
+            while below.hasNext():
+                name = below.next().getPath().toString()
+                *folders, last = name[len(top) + 1 :].split("/")
+                if last != "_SUCCESS" and not last.startswith(".") and not any(f.startswith(("_", ".")) for f in folders):
+                    yield name
 
 
 def with_arrival_order(df: DataFrame, file_col: str, split_col: str, pos_col: str | None = None) -> DataFrame:

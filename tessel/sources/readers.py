@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessel.sources.files import visible_paths, with_arrival_order
+from tessel.functions.text import strip_ws
+from tessel.sources.files import SourceFiles, with_arrival_order
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -42,10 +43,8 @@ PRODUCT_FIELDS = ["name", "price", "quantity", "category", "fromCity", "isAvaila
 BLOCK_END = "\n===="
 
 
-def _meta(df: DataFrame) -> DataFrame:
-    return df.withColumn("source_file", F.col("_metadata.file_path")).withColumn(
-        "_split", F.col("_metadata.file_block_start")
-    )
+def _meta(df: DataFrame, files: SourceFiles) -> DataFrame:
+    return df.withColumn("source_file", files.source()).withColumn("_split", F.col("_metadata.file_block_start"))
 
 
 def read_json_exports(spark: SparkSession, paths: str | Sequence[str], types: dict[str, str] = LISTING_TYPES) -> DataFrame:
@@ -55,8 +54,9 @@ def read_json_exports(spark: SparkSession, paths: str | Sequence[str], types: di
     a JSON null, then cast to their types.
     """
     schema = ", ".join(f"`{k}` variant" for k in types)
-    raw = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(visible_paths(paths))
-    raw = _meta(raw)
+    files = SourceFiles(spark, paths)
+    raw = files.reader.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(files.paths)
+    raw = _meta(raw, files)
     missing = F.concat_ws(",", *[F.when(F.col(k).isNull(), F.lit(k)) for k in types])
     check = F.when(missing != "", F.raise_error(F.concat(F.lit("record lacks "), missing, F.lit(" in "),
                                                         F.col("source_file"))))
@@ -68,26 +68,31 @@ def read_json_exports(spark: SparkSession, paths: str | Sequence[str], types: di
 
 
 def read_named_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = REVIEW_FIELDS) -> DataFrame:
-    """``;`` CSV files with a header, columns picked by name, all values as text."""
+    """``;`` CSV files with a header, columns picked by name, all values as text.
+
+    Files read together have the same header; one with another header fails the read.
+    """
+    files = SourceFiles(spark, paths)
     raw = (
-        spark.read.option("header", "true").option("sep", ";").option("quote", '"').option("escape", '"')
-        .option("multiLine", "true").option("inferSchema", "false").csv(visible_paths(paths))
+        files.reader.option("header", "true").option("sep", ";").option("quote", '"').option("escape", '"')
+        .option("multiLine", "true").option("inferSchema", "false").option("enforceSchema", "false").csv(files.paths)
     )
     missing = [c for c in columns if c not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks {missing}")
-    picked = _meta(raw).select(*columns, "source_file", "_split")
+    picked = _meta(raw, files).select(*columns, "source_file", "_split")
     return with_arrival_order(picked, "source_file", "_split").select("seq", "source_file", *columns)
 
 
 def read_ragged_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] = PRODUCT_FIELDS) -> DataFrame:
     """``;`` CSV files read by position as text; short lines get nulls on the right."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    files = SourceFiles(spark, paths)
     raw = (
-        spark.read.schema(schema).option("header", "true").option("sep", ";").option("mode", "PERMISSIVE")
-        .csv(visible_paths(paths))
+        files.reader.schema(schema).option("header", "true").option("sep", ";").option("escape", '"')
+        .option("mode", "PERMISSIVE").csv(files.paths)
     )
-    picked = _meta(raw).select(*columns, "source_file", "_split")
+    picked = _meta(raw, files).select(*columns, "source_file", "_split")
     return with_arrival_order(picked, "source_file", "_split").select("seq", "source_file", *columns)
 
 
@@ -97,11 +102,10 @@ def read_kv_blocks(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     The separator includes the newline before it, so a file split across
     tasks yields each record exactly once.
     """
-    raw = spark.read.option("lineSep", BLOCK_END).text(visible_paths(paths))
+    files = SourceFiles(spark, paths)
+    raw = files.reader.option("lineSep", BLOCK_END).text(files.paths)
     text = F.regexp_replace(F.col("value"), "^=*(\\r?\\n|$)", "")
-    blocks = _meta(raw).select(text.alias("block"), "source_file", "_split").where(
-        F.trim(F.regexp_replace("block", "[\\r\\n\\t]", " ")) != ""
-    )
+    blocks = _meta(raw, files).select(text.alias("block"), "source_file", "_split").where(strip_ws("block") != "")
     return with_arrival_order(blocks, "source_file", "_split").select("seq", "source_file", "block")
 
 
@@ -142,7 +146,8 @@ def _unpickle_commands(batches):
 
 
 def _binary(spark: SparkSession, paths) -> DataFrame:
-    return spark.read.format("binaryFile").load(visible_paths(paths)).select("path", "content")
+    files = SourceFiles(spark, paths)
+    return files.reader.format("binaryFile").load(files.paths).select(files.source().alias("path"), "content")
 
 
 def read_pickled_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparing import assert_same_rows
 from tessel.plans import listings, music, products, reviews
 
 CASES = {

@@ -111,10 +111,27 @@ def test_four_hundred_records_each_once_in_order(spark, tmp_path):
     assert [r["block"] for r in got] == blocks
 
 
-def test_hidden_file_name_is_an_error(spark, tmp_path):
-    write_blocks(tmp_path / "_part_1.text", ["artist::a"])
-    with pytest.raises(ValueError, match="start with"):
-        readers.read_kv_blocks(spark, str(tmp_path / "_part_1.text"))
+def test_names_that_spark_hides(spark, tmp_path):
+    """Names with a leading underscore, brackets and spaces are read, alone and in a folder; marks of a writer aren't."""
+    write_blocks(tmp_path / "_part [1] é.text", ["artist::a", "artist::b"])
+    write_blocks(tmp_path / "part_2.text", ["artist::c"])
+    for name in ("_SUCCESS", ".part_2.text.crc", "_temporary/part_3.text"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("artist::x")
+    got = readers.read_kv_blocks(spark, str(tmp_path)).orderBy("seq").collect()
+    assert [r["block"] for r in got] == ["artist::a", "artist::b", "artist::c"]
+    assert got[0]["source_file"] == (tmp_path / "_part [1] é.text").as_uri().replace("%C3%A9", "é")
+    (tmp_path / "_records.pkl").write_bytes(pickle.dumps([{"artist": "a"}]))
+    assert readers.read_pickled_records(spark, str(tmp_path / "_rec*.pkl")).count() == 1
+    with pytest.raises(FileNotFoundError):
+        readers.read_kv_blocks(spark, str(tmp_path / "none.text"))
+
+
+def test_csv_files_with_other_headers_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("name;rating\nx;1\n")
+    (tmp_path / "b.csv").write_text("rating;name\n1;x\n")
+    with pytest.raises(Exception, match="header"):
+        readers.read_named_csv(spark, str(tmp_path), ["name", "rating"]).collect()
 
 
 def test_pickled_records_round_trip(spark, sf0001, tmp_path):

@@ -67,6 +67,23 @@ def assign_ids(
     return out.drop("_bucket", "_offset"), running
 
 
+def with_positions(df: DataFrame, groups: Sequence[str], order: Sequence[str], position: str = "position") -> DataFrame:
+    """Number the rows of each group from 0 in the order of ``order``; no group column is null.
+
+    Ranges of the order are numbered apart, then shifted by the sizes of those before
+    them, so that a group may hold most of the rows.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select(*groups, "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order))
+    return placed.withColumn("_place", place).join(before, [*groups, "_part"]).select(
+        *df.columns, (F.col("_before") + F.col("_place") - 1).alias(position)
+    )
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``keys``: the row that comes first in ``order``.
 

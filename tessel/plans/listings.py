@@ -10,14 +10,17 @@ clusters and an approximate view distribution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.operators.analytics import column_stats, grouped_stats, ranked_list, top_k, value_frequency
 from tessel.operators.cleaning import bool_to_int, ensure_empty
-from tessel.operators.keys import repeated_keys
+from tessel.operators.keys import repeated_keys, with_positions
 from tessel.plans.common import STRIP_SQL, raw_table, run_store
 from tessel.schemas import LISTING_FIELDS, PROPERTIES
+from tessel.session import new_run_dir
 from tessel.sources.sinks import array_document, write_document
 from tessel.sources.tables import TableStore
 
@@ -49,13 +52,97 @@ def loaded_properties(listings: DataFrame) -> DataFrame:
 
 
 def load_listings_into(store: TableStore, listings: DataFrame) -> DataFrame:
-    """Append the listings to the ``properties`` table, created if absent."""
+    """Append the listings to the ``properties`` table, created if absent.
+
+    The load fails if an id is stored already, as it does on an id that occurs twice.
+    """
     rows = loaded_properties(listings)
-    store.ensure("properties", PROPERTIES)
-    store.append("properties", rows)
+    base = store.ensure("properties", PROPERTIES)
+    stored = store.read("properties", PROPERTIES).select("id")
+    ensure_empty(rows.select("id").join(stored, "id", "left_semi"), "listings load of stored ids")
+    store.append("properties", rows, expect_version=base.version)
     return store.read("properties", PROPERTIES)
 
 
+OFFER = "batch int, records long, repeated_ids long, accepted boolean, stored_after long"
+
+
+def take_in_batches(store: TableStore, batches: Iterable[DataFrame]) -> DataFrame:
+    """Offer batches of properties rows to the ``properties`` table, one after the other; tell what became of each.
+
+    A batch with an id that is stored already or occurs twice in it is refused as a
+    whole, and the next one follows.  ``repeated_ids`` counts those ids.
+    """
+    outcome = []
+    for number, batch in enumerate(batches):
+        base = store.ensure("properties", PROPERTIES)
+        stored = store.read("properties", PROPERTIES).select("id", F.lit(True).alias("known"))
+        ids = batch.groupBy("id").agg(F.count(F.lit(1)).alias("n")).join(stored, "id", "left")
+        repeated = F.count_if((F.col("n") > 1) | F.col("known"))
+        records, against = ids.agg(F.coalesce(F.sum("n"), F.lit(0)), repeated).first()
+        if not against:
+            store.append("properties", batch.select(*LISTING_FIELDS), expect_version=base.version)
+        outcome.append((number, records, against, not against, store.read("properties", PROPERTIES).count()))
+    return store.spark.createDataFrame(outcome, OFFER)
+
+
+def refresh_properties(store: TableStore, export: DataFrame) -> DataFrame:
+    """Bring the ``properties`` table up to a newer export of all listings; return what changed.
+
+    The result has one row per id that was added, changed or removed, with the names of
+    the changed columns in table order; null equals null.  The table switches to the
+    export in one commit, and stays as it is if nothing changed.  An id that occurs
+    twice in the export refuses it.
+    """
+    ensure_empty(repeated_keys(export, ["id"]), "listings refresh")
+    base = store.ensure("properties", PROPERTIES)
+    fields = [c for c in LISTING_FIELDS if c != "id"]
+    old, new = (df.select("id", F.struct(*fields).alias(side)) for df, side in ((store.read("properties", PROPERTIES), "old"), (export, "new")))
+    differing = F.array_compact(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in fields)))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    path = new_run_dir(store.spark, "listing-changes")
+    old.join(new, "id", "full").select(
+        "id", change.alias("change"), F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns")
+    ).where((F.col("change") != "changed") | (F.size("changed_columns") > 0)).write.parquet(path)
+    changes = store.spark.read.parquet(path)
+    if not changes.isEmpty():
+        store.replace("properties", export.select(*LISTING_FIELDS), expect_version=base.version)
+    return changes
+
+
+NEIGHBOURS = 5
+# Distinct prices that meet in one task when neighbours are searched for.
+RANGE_PRICES = 1 << 16
+
+
+def nearest_in_price(props: DataFrame, k: int = NEIGHBOURS, range_prices: int = RANGE_PRICES) -> DataFrame:
+    """For each listing, the ``k`` others of its city closest in ``prob_price``, ties by ascending id.
+
+    The closest are among the first ids of the ``k`` distinct prices on either side and of
+    the listing's own.  A city's prices are cut into ranges, and each price within ``k``
+    places of a border also goes to the range beyond, so that a large city is spread over
+    many tasks.
+    """
+    rows = props.where("city is not null and prob_price is not null").select("city", F.col("prob_price").alias("price"), "id")
+    tie = F.row_number().over(Window.partitionBy("city", "price").orderBy("id"))
+    prices = rows.withColumn("tie", tie).where(F.col("tie") <= k + 1).groupBy("city", "price").agg(F.collect_list("id").alias("ids"))
+    placed = with_positions(prices, ["city"], ["price"])
+    in_range = lambda shift: F.floor((F.col("position") + shift) / range_prices)
+    dealt = placed.withColumn("range", F.explode(F.array_distinct(F.array(in_range(-k), in_range(0), in_range(k)))))
+    around = Window.partitionBy("city", "range").orderBy("position").rowsBetween(-k, k)
+    near = dealt.withColumn("near", F.collect_list(F.struct("price", "ids")).over(around)).where(F.col("range") == in_range(0))
+    apart = lambda group: F.transform(group["ids"], lambda other: F.struct(
+        F.abs(group["price"] - F.col("price")).alias("distance"), other.alias("id"), (group["price"] - F.col("price")).alias("difference")
+    ))
+    closest = F.slice(F.sort_array(F.flatten(F.transform("near", apart))), 1, k + 1)
+    found = rows.join(near.select("city", "price", closest.alias("closest")), ["city", "price"])
+    others = F.slice(F.filter("closest", lambda c: c["id"] != F.col("id")), 1, k)
+    return found.select("id", F.posexplode(others).alias("place", "other")).select(
+        "id", (F.col("place") + 1).alias("rank"), F.col("other.id").alias("comparable_id"), F.col("other.difference").alias("price_difference")
+    )
+
+
 def _properties(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_properties(raw_table(spark, data_dir, "listings"))
 
@@ -70,6 +157,11 @@ def validate_listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_problems(raw_table(spark, data_dir, "listings"))
 
 
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every listing, the five of its city closest to it in estimated price."""
+    return nearest_in_price(_properties(spark, data_dir))
+
+
 def cheapest(props: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_k(props, [F.col("prob_price").asc_nulls_first(), F.col("id").asc()], k)
 
@@ -326,3 +418,12 @@ SELECT year - ((year % 10) + 10) % 10 AS decade, count(*) AS listing_count, sum(
        min(prob_price / floors) AS field_min, max(prob_price / floors) AS field_max, avg(prob_price / floors) AS field_avg
 FROM listings WHERE floors > 0 GROUP BY ALL
 """
+
+COMPARABLE_LISTINGS_SQL = """
+SELECT id, CAST(rank AS INTEGER) AS rank, comparable_id, price_difference FROM (
+  SELECT a.id, b.id AS comparable_id, b.prob_price - a.prob_price AS price_difference,
+         row_number() OVER (PARTITION BY a.id ORDER BY abs(b.prob_price - a.prob_price), b.id) AS rank
+  FROM listings a JOIN listings b ON a.city = b.city AND a.id <> b.id
+  WHERE a.prob_price IS NOT NULL AND b.prob_price IS NOT NULL
+) WHERE rank <= 5
+"""

@@ -113,21 +113,24 @@ def has_track_key(df: DataFrame) -> DataFrame:
     )
 
 
-def insert_tracks(store: TableStore, rows: DataFrame) -> DataFrame:
-    """Add rows whose (artist, song, year) is new to ``music_data``; return them.
+def place_tracks(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Add rows whose (artist, song, year) is new to ``music_data``; return them with their ``source_rank`` and ``seq``.
 
-    ``rows`` carries ``source_rank`` and ``seq``; the first row per key in
-    that order wins.  Ids continue after the stored high-water mark, and the
-    rows, ids and mark are committed together.
+    The first row per key in that order wins.  Ids continue after the stored
+    high-water mark, and the rows, ids and mark are committed together.
     """
     base = store.ensure("music_data", MUSIC_DATA)
     first = keep_first(has_track_key(rows), TRACK_KEYS, ["source_rank", "seq"])
     new = absent_from(first, store.read("music_data", MUSIC_DATA), TRACK_KEYS)
     numbered, n = assign_ids(new, ["source_rank", "seq"], base.high_water, materialize=True)
-    added = numbered.select(*MUSIC_COLUMNS)
     if n:
-        store.append("music_data", added, high_water=base.high_water + n, expect_version=base.version)
-    return added
+        store.append("music_data", numbered.select(*MUSIC_COLUMNS), high_water=base.high_water + n, expect_version=base.version)
+    return numbered
+
+
+def insert_tracks(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Add rows whose (artist, song, year) is new to ``music_data``; return the added tracks."""
+    return place_tracks(store, rows).select(*MUSIC_COLUMNS)
 
 
 def incoming_tracks(blocks: DataFrame, records: DataFrame) -> DataFrame:

@@ -132,11 +132,16 @@ class TableStore:
         expect_version: int | None = None,
     ) -> Commit:
         """Add ``df`` as a new part, together with the bookkeeping."""
-        base = self.current(name)
-        if expect_version is not None and base.version != expect_version:
-            raise RuntimeError(f"table {name} moved from version {expect_version} to {base.version}")
+        base = self._expected(name, expect_version)
         return self._commit(name, base, df, False, high_water, loaded_files, progress)
 
+    def _expected(self, name: str, version: int | None) -> Commit:
+        """The latest commit, which must be of ``version`` if one is given."""
+        base = self.current(name)
+        if version is not None and base.version != version:
+            raise RuntimeError(f"table {name} moved from version {version} to {base.version}")
+        return base
+
     def replace(
         self,
         name: str,
@@ -144,9 +149,10 @@ class TableStore:
         high_water: int | None = None,
         loaded_files: tuple[str, ...] | list[str] = (),
         progress: dict | None = None,
+        expect_version: int | None = None,
     ) -> Commit:
         """Write ``df`` as a new snapshot that replaces every part."""
-        base = self.current(name)
+        base = self._expected(name, expect_version)
         return self._commit(name, base, df, True, high_water, loaded_files, progress)
 
     def read_buckets(self, name: str, buckets, schema: T.StructType | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -18,10 +19,58 @@ def test_load_fails_on_null_parking_or_repeated_id(spark, odd_dir, tmp_path):
     assert not store.exists("properties")
 
 
-def test_load_appends(spark, sf0001, tmp_path):
+def test_load_appends_unless_an_id_is_stored(spark, sf0001, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
-    first = L.load_listings(spark, sf0001, store).count()
-    assert L.load_listings(spark, sf0001, store).count() == 2 * first
+    raw = L.raw_table(spark, sf0001, "listings")
+    first = L.load_listings_into(store, raw).count()
+    later = raw.where("id % 2 = 0").withColumn("id", -L.F.col("id"))
+    assert L.load_listings_into(store, later).count() == first + later.count()
+    with pytest.raises(LoadError, match="stored ids"):
+        L.load_listings_into(store, raw.limit(1))
+    assert store.read("properties").count() == first + later.count()
+
+
+def listing(i, **values):
+    row = {"id": i, "name": f"n{i}", "street": None, "city": "A", "zipcode": 1, "floors": 2, "year": 2000, "parking": 1, "prob_price": 10 * i, "views": 0}
+    return tuple((row | values).values())
+
+
+def test_batches_with_repeated_ids_are_refused_whole(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    rows = [[1, 2], [2, 3], [4, 4, 5], [], [3, 4]]
+    batches = [spark.createDataFrame([listing(i) for i in ids], L.PROPERTIES) for ids in rows]
+    got = [tuple(r) for r in L.take_in_batches(store, batches).orderBy("batch").collect()]
+    assert got == [(0, 2, 0, True, 2), (1, 2, 1, False, 2), (2, 3, 1, False, 2), (3, 0, 0, True, 2), (4, 2, 0, True, 4)]
+
+
+def test_refresh(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    table = lambda *rows: spark.createDataFrame(list(rows), L.PROPERTIES)
+    first = table(listing(1), listing(2, zipcode=None), listing(3), listing(4))
+    assert {(r["id"], r["change"]) for r in L.refresh_properties(store, first).collect()} == {(i, "added") for i in (1, 2, 3, 4)}
+    newer = table(listing(1), listing(2, city="a", zipcode=3), listing(3, street="x", views=None), listing(5))
+    changes = {r["id"]: (r["change"], r["changed_columns"]) for r in L.refresh_properties(store, newer).collect()}
+    assert changes == {2: ("changed", ["city", "zipcode"]), 3: ("changed", ["street", "views"]), 4: ("removed", []), 5: ("added", [])}
+    assert sorted(store.read("properties").collect()) == sorted(newer.collect())
+    version = store.current("properties").version
+    assert L.refresh_properties(store, newer).count() == 0 and store.current("properties").version == version
+    with pytest.raises(LoadError):
+        L.refresh_properties(store, table(listing(1), listing(1)))
+    assert store.current("properties").version == version
+
+
+@pytest.mark.parametrize("range_prices", [6, 1 << 16])
+def test_nearest_prices_across_ranges(spark, range_prices):
+    choice = random.Random(3)
+    rows = [listing(i, city=choice.choice("ABBBBB"), prob_price=choice.choice([None, *range(60)])) for i in range(1, 300)]
+    rows += [listing(i, city="T", prob_price=7) for i in range(300, 330)] + [listing(400, city="alone"), listing(401, city=None)]
+    want = set()
+    for a in rows:
+        others = sorted((abs(b[8] - a[8]), b[0], b[8] - a[8]) for b in rows
+                        if a is not b and a[3] == b[3] and None not in (a[3], a[8], b[8]))
+        want |= {(a[0], k, i, d) for k, (_, i, d) in enumerate(others[:5], 1)}
+    got = L.nearest_in_price(spark.createDataFrame(rows, L.PROPERTIES), range_prices=range_prices).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
 def test_export_document_parses_to_the_rows(spark, sf0001, tmp_path):

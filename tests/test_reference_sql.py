@@ -58,6 +58,7 @@ CASES = {
     "comment_words_by_rating": (reviews.comment_words_by_rating, reviews.COMMENT_WORDS_SQL),
     "repeated_review_lines": (reviews.repeated_review_lines, reviews.REPEATED_REVIEWS_SQL),
     "listing_scorecard": (reviews.listing_scorecard, reviews.LISTING_SCORECARD_SQL),
+    "comparable_listings": (listings.comparable_listings, listings.COMPARABLE_LISTINGS_SQL),
     "price_per_floor_by_decade": (listings.price_per_floor_by_decade, listings.PRICE_PER_FLOOR_SQL),
     "genre_share_by_year": (music.genre_share_by_year, music.GENRE_SHARE_SQL),
     "track_spelling_duplicates": (music.track_spelling_duplicates, music.TRACK_SPELLINGS_SQL),

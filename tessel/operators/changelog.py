@@ -30,6 +30,7 @@ sequential fold in the last bits of a double.
 from __future__ import annotations
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -54,9 +55,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 JSON_NUMBER = "^[ \\t\\n\\r]*-?(0|[1-9][0-9]*)(\\.[0-9]+)?([eE][+-]?[0-9]+)?[ \\t\\n\\r]*\\z"
 
 
-def normalize_log(log: DataFrame) -> DataFrame:
+def normalize_log(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """(seq, name, method, param_text, param_value): the param's number, 1.0
-    for true, 0.0 for false, null for null or anything else."""
+    for true, 0.0 for false, null for null or anything else; and the columns ``keep``."""
     text = F.col("param")
     trimmed = F.regexp_replace(text, "^[ \\t\\n\\r]+|[ \\t\\n\\r]+\\z", "")
     value = (
@@ -64,7 +65,7 @@ def normalize_log(log: DataFrame) -> DataFrame:
         .when(trimmed == "true", F.lit(1.0))
         .when(trimmed == "false", F.lit(0.0))
     )
-    return log.select("seq", "name", "method", text.alias("param_text"), value.alias("param_value"))
+    return log.select("seq", "name", "method", text.alias("param_text"), value.alias("param_value"), *keep)
 
 
 def name_bases(products: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def _flag(cmds: DataFrame) -> DataFrame:
     return cmds.withColumn("applied", applied).withColumn("invalid", F.coalesce(invalid, F.lit(False)))
 
 
-def matched_commands(products: DataFrame, log: DataFrame, names: DataFrame | None = None) -> DataFrame:
+def matched_commands(products: DataFrame, log: DataFrame, names: DataFrame | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Commands whose name has rows, with the name's bases and marks.
 
     Adds ``applied`` (a known method before the name's first remove) and
@@ -118,7 +119,7 @@ def matched_commands(products: DataFrame, log: DataFrame, names: DataFrame | Non
     quantity command whose param is not a JSON number, a fractional
     quantity step, or a relative step with no value to build on).
     """
-    norm = normalize_log(log)
+    norm = normalize_log(log, keep)
     if names is None:
         names = _names(products, norm)
     return _flag(norm.join(names, "name"))
@@ -246,7 +247,7 @@ def _chain_name(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=[f.name for f in CHAIN_SCHEMA.fields])
 
 
-def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
+def _chunked(products: DataFrame, log: DataFrame, chunk_width: int, keep: Sequence[str] = ()):
     """Per-name marks, applied ops with their chunk, per-chunk folds and the
     chained input state of every chunk of a multi-chunk name.
 
@@ -255,7 +256,7 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int):
     """
     checkpoint_root(products.sparkSession)
     names = _names(products, normalize_log(log)).checkpoint()
-    cmds = matched_commands(products, log, names)
+    cmds = matched_commands(products, log, names, keep)
     # Dealt by chunk as well, so that the chunks of one busy name go to several tasks.
     ops = cmds.where("applied").withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width))).repartition("name", "chunk")
     valid = ~F.col("invalid")
@@ -356,40 +357,48 @@ def replay(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH)
 TRAIL = "seq long, name string, method string, price double, quantity long, isAvailable int, missing long"
 
 
-def _with_prices(batches):
-    """Add the price after each command to rows sorted by (name, chunk, seq).
+def _price_steps(columns: list[str]):
+    """A function that adds the price after each command to rows sorted by (name, chunk, seq), and keeps ``columns``.
 
     Only price commands and the first row of a chunk are visited one by one;
     the other rows keep the price before them.
     """
-    price = np.nan
-    for pdf in batches:
-        opens, start, value = (pdf[c].to_numpy() for c in ("opens", "start_price", "param_value"))
-        fixed, scaled = ((pdf["method"] == m).to_numpy() for m in PRICE_METHODS)
-        steps = np.flatnonzero(opens | fixed | scaled)
-        prices = np.full(len(steps) + 1, price)
-        for i, at in enumerate(steps, 1):
-            if opens[at]:
-                price = start[at]
-            if fixed[at]:
-                price = max(1.0, value[at])
-            elif scaled[at] and not np.isnan(price):
-                price = max(1.0, price * (1.0 + value[at]))
-            prices[i] = price
-        pdf["price"] = prices[np.searchsorted(steps, np.arange(len(pdf)), "right")]
-        yield pdf[[c.split()[0] for c in TRAIL.split(", ")]]
-
-
-def command_steps(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+
+    def with_prices(batches):
+        price = np.nan
+        for pdf in batches:
+            opens, start, value = (pdf[c].to_numpy() for c in ("opens", "start_price", "param_value"))
+            fixed, scaled = ((pdf["method"] == m).to_numpy() for m in PRICE_METHODS)
+            steps = np.flatnonzero(opens | fixed | scaled)
+            prices = np.full(len(steps) + 1, price)
+            for i, at in enumerate(steps, 1):
+                if opens[at]:
+                    price = start[at]
+                if fixed[at]:
+                    price = max(1.0, value[at])
+                elif scaled[at] and not np.isnan(price):
+                    price = max(1.0, price * (1.0 + value[at]))
+                prices[i] = price
+            pdf["price"] = prices[np.searchsorted(steps, np.arange(len(pdf)), "right")]
+            yield pdf[columns]
+
+    return with_prices
+
+
+def command_steps(
+    products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH, keep: Sequence[str] = ()
+) -> DataFrame:
     """State of a name right after each applied command, and the units that a floor added.
 
+    The columns ``keep`` of the log stay with their commands.
+
     ``missing`` is what a quantity command lacked to leave 1 unit, 0 if it left
     as many; it is null for other commands.  Quantity and availability are
     running windows over a chunk, from its chained input state; the price, a
     sequential fold, follows in the same order.  A hot name is spread over
     many tasks, one chunk each.
     """
-    _, ops, chunks, chained = _chunked(products, log, chunk_width)
+    _, ops, chunks, chained = _chunked(products, log, chunk_width, keep)
     _ensure_valid(chunks)
     starts = chunks.join(chained, ["name", "chunk"], "left").select(
         "name",
@@ -398,7 +407,7 @@ def command_steps(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_
         F.when(F.col("in_hq").isNotNull(), F.col("in_qty")).otherwise(F.col("base_qty")).alias("start_qty"),
         F.when(F.col("in_ha").isNotNull(), F.col("in_avail")).otherwise(F.col("base_avail")).alias("start_avail"),
     )
-    rows = ops.select("seq", "name", "method", "param_value", "chunk").join(starts, ["name", "chunk"])
+    rows = ops.select("seq", "name", "method", "param_value", "chunk", *keep).join(starts, ["name", "chunk"])
     in_order = Window.partitionBy("name", "chunk").orderBy("seq")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     units = F.col("param_value").cast("long")
@@ -420,8 +429,10 @@ def command_steps(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_
         "seq", "name", "method", "param_value", "opens", "start_price", "quantity",
         F.when(F.col("set_to").isNotNull(), F.col("set_to.value")).otherwise(F.col("start_avail")).cast("int").alias("isAvailable"),
         F.when(F.col("moved").isNotNull(), F.greatest(F.lit(0), 1 - F.col("before") - F.col("moved"))).alias("missing"),
+        *keep,
     )
-    return ordered.mapInPandas(_with_prices, TRAIL)
+    schema = ", ".join([TRAIL, *(f"{c} {log.schema[c].dataType.simpleString()}" for c in keep)])
+    return ordered.mapInPandas(_price_steps([c.split()[0] for c in schema.split(", ")]), schema)
 
 
 def change_trail(products: DataFrame, log: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:

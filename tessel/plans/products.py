@@ -205,8 +205,7 @@ def product_hourly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price right after a command, per category and UTC hour of the command's capture."""
     loaded, log = _products(spark, data_dir), _log(spark, data_dir)
     categories = loaded.groupBy("name").agg(F.min_by("category", "id").alias("category"))
-    trail = changelog.change_trail(loaded, log).select("seq", "name", "price")
-    timed = trail.join(log.select("seq", "logged_at"), "seq").join(categories, "name")
+    timed = changelog.command_steps(loaded, log, keep=["logged_at"]).join(categories, "name")
     return timed.groupBy("category", F.window("logged_at", "1 hour").alias("hour")).agg(
         F.count(F.lit(1)).alias("commands"), exact_avg(F.col("price")).alias("avg_price")
     ).select("category", F.col("hour.start").alias("hour_start"), "commands", "avg_price")

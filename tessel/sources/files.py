@@ -12,7 +12,6 @@ very many splits.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -34,8 +33,11 @@ class SourceFiles:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._root, self._links, self.paths = f"viewfs://files{uuid.uuid4().hex}/", {}, []
         self._spark = spark
-        for path in sorted(_listed(spark, [paths] if isinstance(paths, str) else paths)):
-            name = path.rsplit("/", 1)[-1]
+        # Each file's path below the one that was given, by what ``source`` calls it.
+        self.names: dict[str, str] = {}
+        for path, name in sorted(_listed(spark, [paths] if isinstance(paths, str) else paths)):
+            self.names[_uri(spark, path)] = name
+            name = name.rsplit("/", 1)[-1]
             if not name.startswith("_") and not set(name) & set("[]{}*?\\"):
                 self.paths.append(path)
                 continue
@@ -56,12 +58,11 @@ class SourceFiles:
 
 
 def _uri(spark: SparkSession, path: str) -> str:
-    uri = spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
-    return re.sub("^file:/(?!//)", "file:///", uri)
+    return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
 
 
-def _listed(spark: SparkSession, paths: Sequence[str]) -> Iterator[str]:
-    """Every data file at or below the paths, also those that Spark hides."""
+def _listed(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[str, str]]:
+    """Every data file at or below the paths, also those that Spark hides, with its path from there."""
     settings = spark._jsc.hadoopConfiguration()
     for path in paths:
         path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -71,15 +72,15 @@ def _listed(spark: SparkSession, paths: Sequence[str]) -> Iterator[str]:
             raise FileNotFoundError(f"no file at {path}")
         for status in found:
             if status.isFile():
-                yield status.getPath().toString()
+                yield status.getPath().toString(), status.getPath().getName()
                 continue
             top = status.getPath().toString().rstrip("/")
             below = system.listFiles(status.getPath(), True)
             while below.hasNext():
-                name = below.next().getPath().toString()
-                *folders, last = name[len(top) + 1 :].split("/")
+                file = below.next().getPath().toString()
+                *folders, last = file[len(top) + 1 :].split("/")
                 if last != "_SUCCESS" and not last.startswith(".") and not any(f.startswith(("_", ".")) for f in folders):
-                    yield name
+                    yield file, file[len(top) + 1 :]
 
 
 def with_arrival_order(df: DataFrame, file_col: str, split_col: str, pos_col: str | None = None) -> DataFrame:

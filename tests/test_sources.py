@@ -120,7 +120,7 @@ def test_names_that_spark_hides(spark, tmp_path):
         (tmp_path / name).write_text("artist::x")
     got = readers.read_kv_blocks(spark, str(tmp_path)).orderBy("seq").collect()
     assert [r["block"] for r in got] == ["artist::a", "artist::b", "artist::c"]
-    assert got[0]["source_file"] == (tmp_path / "_part [1] é.text").as_uri().replace("%C3%A9", "é")
+    assert [r["source_file"] for r in got] == [f"file:{tmp_path}/{name}" for name in ("_part%20%5B1%5D%20é.text",) * 2 + ("part_2.text",)]
     (tmp_path / "_records.pkl").write_bytes(pickle.dumps([{"artist": "a"}]))
     assert readers.read_pickled_records(spark, str(tmp_path / "_rec*.pkl")).count() == 1
     with pytest.raises(FileNotFoundError):

@@ -29,10 +29,17 @@ def source_files_in_order(df: DataFrame) -> list[str]:
     return [r["source_file"] for r in sorted(firsts, key=lambda r: r["first"])]
 
 
+def without_files(df: DataFrame, files: Sequence[str | None]) -> DataFrame:
+    """Rows of other source files than ``files``.  A null name is a file too."""
+    if not files:
+        return df
+    known = df.sparkSession.createDataFrame([(name,) for name in files], "_file string")
+    return df.join(known, F.col("source_file").eqNullSafe(F.col("_file")), "left_anti")
+
+
 def unloaded_files(df: DataFrame, loaded: Sequence[str | None]) -> tuple[DataFrame, list[str]]:
-    """Rows of the source files that ``loaded`` doesn't name, and those files in order.  A null name is a file too."""
-    known = F.col("source_file").isin([name for name in loaded if name is not None])
-    rows = df.where(~F.when(F.col("source_file").isNull(), F.lit(None in loaded)).otherwise(known))
+    """Rows of the source files that ``loaded`` doesn't name, and those files in order."""
+    rows = without_files(df, loaded)
     return rows, source_files_in_order(rows)
 
 

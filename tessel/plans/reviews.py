@@ -64,11 +64,13 @@ def numbered_reviews(reviews: DataFrame, start: int = 0) -> tuple[DataFrame, int
     return rows.select(*REVIEW_COLUMNS), n
 
 
-def load_reviews_into(store: TableStore, reviews: DataFrame, files: list[str] | None = None) -> DataFrame:
+def load_reviews_into(
+    store: TableStore, reviews: DataFrame, files: list[str] | None = None, progress: dict | None = None
+) -> DataFrame:
     """Append a batch to ``property_reviews`` with ids after the high-water mark."""
     base = store.ensure("property_reviews", PROPERTY_REVIEWS)
     rows, n = numbered_reviews(reviews, base.high_water)
-    store.append("property_reviews", rows, high_water=base.high_water + n, loaded_files=files or [],
+    store.append("property_reviews", rows, high_water=base.high_water + n, loaded_files=files or [], progress=progress,
                  expect_version=base.version)
     return store.read("property_reviews", PROPERTY_REVIEWS)
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tessel.operators.keys import assign_ids, keep_first
 from tessel.plans import music, reviews
-from tessel.plans.common import run_store
+from tessel.plans.common import run_store, source_files_in_order, without_files
 from tessel.schemas import MUSIC_DATA, PROPERTY_REVIEWS
 from tessel.sources.tables import TableStore
 from tessel.streaming.common import run_to_end, table_stream
@@ -32,14 +32,21 @@ CATALOGUE = T.StructType(list(MUSIC_DATA.fields) + [
 
 
 def review_batch_loader(store: TableStore):
-    """foreachBatch handler: load the batch's new source files as one commit."""
+    """foreachBatch handler: load each batch as one commit, with its number.
+
+    A batch that was committed before is skipped, and so are files that were loaded
+    before the stream began.  The lines of one file may come in several batches.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        loaded = set(store.current("property_reviews").loaded_files)
-        files = [r["source_file"] for r in batch.select("source_file").distinct().collect()]
-        fresh = sorted(f for f in files if f not in loaded)
-        if fresh:
-            reviews.load_reviews_into(store, batch.where(F.col("source_file").isin(fresh)), fresh)
+        base = store.current("property_reviews")
+        if base.progress.get("batch", -1) >= batch_id:
+            return
+        before = base.progress.get("loaded_before", list(base.loaded_files))
+        rows = without_files(batch, before)
+        files = source_files_in_order(rows)
+        if files:
+            reviews.load_reviews_into(store, rows, files, {"batch": batch_id, "loaded_before": before})
 
     return handle
 

@@ -8,6 +8,10 @@ therefore continues the fold exactly.  Each batch commits the new snapshot
 together with the last applied ``seq``, so a restarted batch skips commands
 it has already applied and readers only ever see whole batches.
 
+Positions in the log are whole numbers from 1 without gaps, and a stream may deliver
+them in any order.  A command is applied once all earlier ones are there; until then it waits in
+a table of its own, so that late files change nothing in the result.
+
 The table is kept as one folder per bucket of the name's hash.  Rows and
 commands of a name share a bucket, so a batch reads and rewrites only the
 buckets its command names fall into.
@@ -15,7 +19,7 @@ buckets its command names fall into.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.operators import changelog
@@ -27,22 +31,6 @@ from tessel.streaming.common import run_to_end, table_stream
 from tessel.streaming.counters import LOG_SCHEMA
 
 
-def apply_batch(store: TableStore, table: str, commands: DataFrame) -> bool:
-    """Replay the commands after the table's last applied seq; commit once.
-
-    Returns whether anything was applied.
-    """
-    base = store.current(table)
-    last = base.progress.get("last_seq")
-    todo = commands if last is None else commands.where(F.col("seq") > F.lit(last))
-    top = todo.agg(F.max("seq").alias("m")).collect()[0]["m"]
-    if top is None:
-        return False
-    replayed = changelog.replay(store.read(table, PRODUCTS_DATA), todo)
-    store.replace(table, replayed, high_water=base.high_water, progress={**base.progress, "last_seq": int(top)})
-    return True
-
-
 BUCKETS = 64
 
 
@@ -75,29 +63,89 @@ def apply_batch_to_buckets(store: TableStore, table: str, commands: DataFrame, b
     return True
 
 
+WAITING = "waiting_commands"
+
+
+def complete_until(waiting: DataFrame, done: int, width: int = changelog.CHUNK_WIDTH) -> int:
+    """The last position up to which every one after ``done`` is among ``waiting``.
+
+    Positions are counted in ranges, and only the first range with a gap is looked at row by row.
+    """
+    place = F.col("seq") - F.lit(done + 1)
+    ranges = waiting.groupBy(F.floor(place / width).alias("range")).agg(F.count_distinct("seq").alias("n")).orderBy("range")
+    end = done
+    for number, (found, n) in enumerate(ranges.toLocalIterator()):
+        if found != number:
+            break
+        if n < width:
+            here = waiting.where(F.floor(place / width) == number).select((place - number * width).alias("place")).distinct()
+            rank = F.row_number().over(Window.partitionBy(F.lit(1)).orderBy("place")) - 1
+            return end + here.withColumn("rank", rank).where("place = rank").count()
+        end += width
+    return end
+
+
+def apply_in_order(store: TableStore, table: str, commands: DataFrame, buckets: int = BUCKETS) -> None:
+    """Apply a batch of commands that may be early, late or repeated.
+
+    Commands that continue the log are applied at once.  Others are stored first, and
+    what they complete is applied with them.
+    """
+    done = store.current(table).progress.get("last_seq") or 0
+    fresh = commands.where(F.col("seq") > done)
+    least, most, n, rows = fresh.agg(F.min("seq"), F.max("seq"), F.count_distinct("seq"), F.count("seq")).first()
+    if not n:
+        return
+    if least == done + 1 and most - done == n == rows and not store.current(WAITING).parts:
+        apply_batch_to_buckets(store, table, fresh, buckets)
+        return
+    store.append(WAITING, fresh.select(*LOG_SCHEMA.fieldNames()))
+    waiting = waiting_commands(store, table)
+    end = complete_until(waiting, done)
+    if end > done:
+        apply_batch_to_buckets(store, table, waiting.where(F.col("seq") <= end), buckets)
+        store.replace(WAITING, waiting.where(F.col("seq") > end))
+
+
+def waiting_commands(store: TableStore, table: str) -> DataFrame:
+    """Commands after the last applied one, each once."""
+    done = store.current(table).progress.get("last_seq") or 0
+    return store.read(WAITING, LOG_SCHEMA).where(F.col("seq") > done).dropDuplicates(["seq"])
+
+
+def live_products(store: TableStore, table: str = "products_live") -> DataFrame:
+    """The products after all commands that have arrived, also those that still wait for earlier ones."""
+    products = store.read(table, PRODUCTS_DATA)
+    waiting = waiting_commands(store, table)
+    return products if waiting.isEmpty() else changelog.replay(products, waiting)
+
+
 def _load_once(store: TableStore, product_rows: DataFrame) -> None:
     """Load the products unless a load was committed; a table without ids has none yet."""
     if not store.current("products_data").high_water:
         load_products_into(store, product_rows)
 
 
-def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                                  files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
-    """Load the products, then apply the update log as it streams in.
+def replay_stream(store: TableStore, product_rows: DataFrame, log: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Load the products, then apply the update log ``log`` as it streams in; return them at its end.
 
     The published table is kept as one folder per name bucket, so each
     micro-batch rewrites only the buckets its commands touch.
     """
+    if not store.exists("products_live"):
+        _load_once(store, product_rows)
+        loaded = store.read("products_data", PRODUCTS_DATA).withColumn("b", name_bucket("name", buckets))
+        store.replace_buckets("products_live", loaded, "b", range(buckets), high_water=store.current("products_data").high_water)
+    run_to_end(log, lambda batch, _id: apply_in_order(store, "products_live", batch, buckets), f"{store.root}/_stream_checkpoint")
+    return live_products(store)
+
+
+def stream_replay_product_updates(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                                  files_per_batch: int | None = None, buckets: int = BUCKETS) -> DataFrame:
+    """Load the products, then apply the update log as it streams in."""
     target = run_store(spark, "replay-stream", store)
-    if not target.exists("products_live"):
-        _load_once(target, raw_table(spark, data_dir, "product_rows"))
-        loaded = target.read("products_data", PRODUCTS_DATA).withColumn("b", name_bucket("name", buckets))
-        target.replace_buckets("products_live", loaded, "b", range(buckets),
-                               high_water=target.current("products_data").high_water)
     stream = table_stream(spark, data_dir, "product_updates", LOG_SCHEMA, files_per_batch)
-    run_to_end(stream, lambda batch, _id: apply_batch_to_buckets(target, "products_live", batch, buckets),
-               f"{target.root}/_stream_checkpoint")
-    return target.read("products_live", PRODUCTS_DATA)
+    return replay_stream(target, raw_table(spark, data_dir, "product_rows"), stream, buckets)
 
 
 def resumable_replay(store: TableStore, log: DataFrame, batches: int = 4, stop_after: int | None = None,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -223,6 +224,32 @@ def test_stream_replay_in_several_batches_equals_one_replay(spark, sf0001, tmp_p
     assert store.current("products_live").progress["last_seq"] == log.agg({"seq": "max"}).collect()[0][0]
 
 
+def test_commands_in_any_order_give_the_same_table(spark, tmp_path):
+    """Late, early and repeated commands, with a bad one that does no harm since its name is removed before."""
+    choice = random.Random(11)
+    methods = [("price_abs", 9.0), ("price_percent", 0.5), ("quantity_add", 4), ("quantity_sub", 7), ("available", True), ("odd", None)]
+    log = [log_row(seq, choice.choice("abcd"), *choice.choice(methods)) for seq in range(1, 120)]
+    log[50], log[80] = log_row(51, "a", "remove", None), log_row(81, "a", "quantity_add", "x")
+    prods = [product_row(i, choice.choice("abcde"), 10.0, 5) for i in range(1, 12)]
+    want = model_rows(model_replay(prods, [c for c in log if c["seq"] != 81])[0])
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace_buckets("live", products_df(spark, prods).withColumn("b", R.name_bucket("name", 4)), "b", range(4))
+    late = log[:]
+    choice.shuffle(late)
+    for batch in (log[:10], late[:60], late[50:], late[:20]):
+        R.apply_in_order(store, "live", log_df(spark, [c for c in batch if c["seq"] != 77]), 4)
+    assert store.current("live").progress["last_seq"] == 76
+    R.apply_in_order(store, "live", log_df(spark, log[76:77]), 4)
+    assert store.current("live").progress["last_seq"] == 119 and R.waiting_commands(store, "live").isEmpty()
+    assert result_rows(R.live_products(store, "live")) == want
+
+
+@pytest.mark.parametrize(("seqs", "end"), [([], 3), ([5, 6], 3), ([4], 4), ([4, 5, 5, 6, 7, 9], 7), (range(4, 30), 29), ([*range(4, 14), 15], 13)])
+def test_positions_without_a_gap(spark, seqs, end):
+    waiting = spark.createDataFrame([(s,) for s in seqs], "seq long")
+    assert R.complete_until(waiting, 3, width=5) == end
+
+
 def test_resumed_replay_equals_one_replay(spark, sf0001, tmp_path):
     log = P._log(spark, sf0001)
     one = result_rows(changelog.replay(P._products(spark, sf0001), log))

@@ -13,16 +13,12 @@ from tessel.streaming import counters, ingest
 
 
 def split_table(spark, src_dir, name, feed, cuts):
-    """Write a table as several files ``<name>_<i>.parquet`` in seq ranges, oldest first.
-
-    Each file stands for a source file of its own, as a stream delivers whole files.
-    """
+    """Write a table as several files ``<name>_<i>.parquet`` in seq ranges, oldest first."""
     df = spark.read.parquet(os.path.join(src_dir, f"{name}.parquet"))
     bounds = [0, *cuts, 10**12]
     for i, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         out = feed.parent / f"{name}-{i}"
-        part_rows = df.where((F.col("seq") > lo) & (F.col("seq") <= hi)).withColumn(
-            "source_file", F.lit(f"{name}/part_{i:03d}"))
+        part_rows = df.where((F.col("seq") > lo) & (F.col("seq") <= hi))
         part_rows.coalesce(1).write.parquet(str(out))
         part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
         target = feed / f"{name}_{i}.parquet"
@@ -48,6 +44,14 @@ def test_review_stream_equals_batch_load(spark, sf0001, feed, tmp_path):
     assert again.count() == want.count()
 
 
+def test_review_stream_skips_files_loaded_before(spark, sf0001, feed, tmp_path):
+    split_table(spark, sf0001, "reviews", feed, [100])
+    store = TableStore(spark, str(tmp_path / "s"))
+    raw = spark.read.parquet(f"{sf0001}/reviews.parquet")
+    reviews.load_review_files(store, raw)
+    assert ingest.stream_ingest_reviews(spark, str(feed), store, files_per_batch=1).count() == raw.count()
+
+
 def test_track_stream_equals_batch_catalogue(spark, sf0001, feed, tmp_path):
     split_table(spark, sf0001, "track_blocks", feed, [120])
     split_table(spark, sf0001, "track_records", feed, [60, 200])

@@ -17,13 +17,15 @@ also knows the words on which its shape depends.
 2. The windows under shared symbols are compared as wholes, by their hash, and
    the first of each kind stays.
 
-A null or blank text has no words.  Rows that repeat a ``doc_id`` count as the
-same document and none of them as earlier.
+A null or blank text has no words.  Equal rows count as one document, and none of them
+as earlier; rows that repeat a ``doc_id`` with other texts stand in the order of a hash of
+their texts.  Rows without a ``doc_id`` keep their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -104,11 +106,14 @@ def _in_document(key: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of neighbouring windows under a shared key; a window that stands earlier in the same run of texts is null."""
-    for rows, texts in text_runs(b.filter(b.column(b.schema.get_field_index("keys")).is_valid()) for b in batches):
+    """Rows of neighbouring windows under a shared key; a window that stands earlier in the same run of texts is null.
+
+    The last two columns are the text's version and its shared keys.
+    """
+    for rows, texts in text_runs(b.filter(b.column(b.num_columns - 1).is_valid()) for b in batches):
         words, first, *_ = text_words(texts)
         start, key, *_ = window_keys(words, first)
-        shared = rows.column(rows.schema.get_field_index("keys"))
+        shared = rows.column(rows.num_columns - 1)
         sizes = np.asarray(shared.value_lengths().fill_null(0))
         wanted = _in_document(np.asarray(shared.flatten()).view(np.uint64), np.repeat(np.arange(len(sizes)), sizes))
         owner = np.searchsorted(first, start, "right") - 1
@@ -116,13 +121,13 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(at):
             continue
         start, owner, key = start[at], owner[at], key[at]
-        doc_id = np.asarray(rows.column(rows.schema.get_field_index("doc_id")))[owner]
+        doc_id, version = (np.asarray(rows.column(c))[owner] for c in (rows.schema.get_field_index("doc_id"), rows.num_columns - 2))
         window, start = span_hashes(words, start, start + WINDOW), start - first[owner]
-        order = np.lexsort((start, doc_id))
+        order = np.lexsort((start, version, doc_id))
         _, lead, kind = np.unique(window[order], return_index=True, return_inverse=True)
         lead = order[lead[kind]]
         later = np.empty(len(order), bool)
-        later[order] = (doc_id[order] != doc_id[lead]) | (start[order] != start[lead])
+        later[order] = (doc_id[order] != doc_id[lead]) | (version[order] != version[lead]) | (start[order] != start[lead])
         # Neighbouring windows with one key travel together.  Where all are settled, the key only spreads the rows.
         together = (owner[1:] == owner[:-1]) & (start[1:] == start[:-1] + 1) & (key[1:] == key[:-1])
         cuts = np.flatnonzero(np.append(True, ~together))
@@ -131,16 +136,18 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({
             "key": key.view(np.int64),
             "doc_id": doc_id[cuts],
+            "version": version[cuts],
             "start": start[cuts].astype(np.int32),
             "windows": pa.ListArray.from_arrays(pa.array(np.append(cuts, len(start)), pa.int32()), pa.array(window.view(np.int64), mask=later)),
         })
 
 
 def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without the windows whose starts are in the last column; the one before it is the text's version."""
     for rows, texts in text_runs(batches):
         _, first, data, begin, end = text_words(texts)
         names = rows.schema.names
-        starts = rows.column(names.index("starts")).to_pylist()
+        starts = rows.column(rows.num_columns - 1).to_pylist()
         kept, removed = texts.to_pylist(), np.zeros(len(texts), np.int64)
         for i, windows in enumerate(starts):
             if not windows:
@@ -156,7 +163,7 @@ def _cut_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             edges = [*(begin[j] for j in words), end[first[i + 1] - 1]]
             turns = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
             kept[i] = b"".join(data[edges[a] : edges[b]].tobytes() for a, b in zip(turns[::2], turns[1::2], strict=True)).decode()
-        out = {c: rows.column(names.index(c)) for c in names if c not in ("starts", "n_words", "n_removed")}
+        out = {c: rows.column(i) for i, c in enumerate(names[:-2])}
         out["text"] = pa.array([None if not v else t for t, v in zip(kept, rows.column(names.index("text")).is_valid().to_pylist(), strict=True)], pa.string())
         yield pa.RecordBatch.from_pydict(out | {"n_words": np.diff(first), "n_removed": removed})
 
@@ -167,28 +174,35 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A text that loses nothing stays as it is, white space included.  Columns
     of ``docs`` named like the counts are replaced.
     """
-    docs = docs.drop("n_words", "n_removed", "keys", "starts").withColumns(
-        {"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")}
-    )
+    docs = docs.drop("n_words", "n_removed").withColumns({"doc_id": F.col("doc_id").cast("long"), "text": F.col("text").cast("string")})
+    # Names that no column of the table has.
+    version, found = (next(n for n in (name + "_" * k for k in count(1)) if n not in docs.columns) for name in ("version", "found"))
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
+    docs = docs.withColumn(version, F.xxhash64("text"))
     places = stored(docs.select("doc_id", "text").mapInArrow(_key_rows, "doc_id long, key long"), "passage-keys")
-    shared = places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    keys = places.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    # A table of its own, so that Spark can split the places of a frequent key in the join.
+    shared = stored(places.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared-keys")
+    keys = places.join(shared, "key").groupBy("doc_id").agg(F.collect_set("key").alias(found))
     # Both joins take the documents in the same form, so that Spark shuffles the texts once.
-    windows = docs.join(keys.hint("merge"), "doc_id", "left").mapInArrow(_window_rows, "key long, doc_id long, start int, windows array<long>")
-    here = F.struct("doc_id", "start")
+    windows = docs.join(keys.hint("merge"), "doc_id", "left").mapInArrow(
+        _window_rows, "key long, doc_id long, version long, start int, windows array<long>"
+    )
+    here = F.struct("doc_id", "version", "start")
     repeats = (
         windows.repartition("key")
-        .select("key", "doc_id", F.col("start").alias("first"), F.posexplode("windows").alias("at", "window"))
-        .select("key", "window", "doc_id", (F.col("first") + F.col("at")).alias("start"))
+        .select("key", "doc_id", "version", F.col("start").alias("first"), F.posexplode("windows").alias("at", "window"))
+        .select("key", "window", "doc_id", "version", (F.col("first") + F.col("at")).alias("start"))
         .withColumn("lead", F.min(here).over(Window.partitionBy("key", "window")))
         .where(F.col("window").isNull() | (F.col("lead") < here))
-        .groupBy("doc_id")
+        .groupBy("doc_id", "version")
         .agg(F.collect_list("start").alias("starts"))
+        # One row per document, since the texts are dealt by ``doc_id`` alone.
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("version", "starts")).alias(found))
     )
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields]
-    return docs.join(repeats.hint("merge"), "doc_id", "left").mapInArrow(
-        _cut_rows, ", ".join([*fields, "n_words long", "n_removed long"])
-    )
+    cut = docs.join(repeats.hint("merge"), "doc_id", "left")
+    own = F.filter(found, lambda f: f["version"] == F.col(version))
+    return cut.withColumn(found, F.get(own, F.lit(0))["starts"]).mapInArrow(_cut_rows, ", ".join([*fields, "n_words long", "n_removed long"]))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

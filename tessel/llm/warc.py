@@ -32,6 +32,7 @@ from tessel.llm.text import stored
 from tessel.session import new_run_dir
 
 ARCHIVE_BYTES = 1 << 28
+MOST_TASKS = 10_000
 CHUNK = 1 << 20
 LEAST_SHARED = 100
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
@@ -123,6 +124,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return stored(pages.select("page_id", "url", "html", "digest", "size", "refers_to").mapInArrow(write, "archive string"), "archives")
 
 
+def spread(archives: DataFrame, most: int = MOST_TASKS) -> DataFrame:
+    """``archives`` dealt evenly over tasks, one for each file up to ``most`` tasks.
+
+    The rows are names only, so without a number Spark would put them all in one task.
+    """
+    return archives.repartition(min(max(archives.count(), 1), most))
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite each gzipped WARC file of ``archives`` (archive) with a member for each record.
 
@@ -150,8 +159,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                     offset += len(member)
             yield pa.RecordBatch.from_pydict({"archive": [f"{folder}/{name}"], "index": [f"{folder}/{name}.index"]})
 
-    spread = archives.repartition(F.col("archive"))
-    return stored(spread.mapInArrow(rewrite, "archive string, index string"), "normalised-archives")
+    return stored(spread(archives).mapInArrow(rewrite, "archive string, index string"), "normalised-archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -185,7 +193,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
     schema = pa.schema([(name, kinds[kind]) for name, kind in (x.split() for x in RECORD.split(", "))])
-    return archives.repartition(F.col("archive")).mapInArrow(read, RECORD)
+    return spread(archives).mapInArrow(read, RECORD)
 
 
 def with_revisits(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:

@@ -60,3 +60,19 @@ def test_empty_table_and_repeated_rows(spark, docs):
     text = " ".join(f"p{i}" for i in range(30))
     got = [r["n_removed"] for r in R.without_repeats(docs([(1, text), (1, text)])).collect()]
     assert got == [0, 0]
+
+
+def test_repeated_ids_with_other_texts_and_columns_named_alike(spark, docs):
+    passage, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "pq")
+    rows = [(1, f"{passage} end"), (1, f"short {passage}"), (1, "few"), (2, other), (2, f"{other} {passage}"), (2, other), (None, passage)]
+    table = docs(rows).withColumns({"keys": R.F.lit("k"), "starts": R.F.lit(1), "version_": R.F.lit("v"), "found_": R.F.lit("f")})
+    got = R.without_repeats(table)
+    assert got.columns == [*table.columns, "n_words", "n_removed"]
+    found = got.collect()
+    assert {(r["keys"], r["starts"], r["version_"], r["found_"]) for r in found} == {("k", 1, "v", "f")}
+    # Of the two texts of document 1 one keeps the passage, and so does the row without an id.
+    lost = sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found)
+    assert lost[0] == (0, 40, 0) and lost[1] == (1, 1, 0)
+    assert sorted(n for i, _, n in lost if i == 1) == [0, 0, 40]
+    # The texts of document 2 stand in either order; equal rows share their fate.
+    assert [n for i, words, n in lost if i == 2] in ([0, 0, 80], [40, 40, 40])

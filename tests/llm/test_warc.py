@@ -49,3 +49,9 @@ def test_any_stream(blocks, size, one_member):
 def test_a_cut_record_is_an_error():
     with pytest.raises(EOFError):
         list(W.split_records([W.warc_record({}, b"block")[:-6]]))
+
+
+def test_archives_are_dealt_evenly(spark):
+    archives = spark.range(60).select(W.F.col("id").cast("string").alias("archive"))
+    tasks = lambda most: sorted(r["count"] for r in W.spread(archives, most).groupBy(W.F.spark_partition_id()).count().collect())
+    assert tasks(100) == [1] * 60 and sum(tasks(7)) == 60 and min(tasks(7)) >= 5

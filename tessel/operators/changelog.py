@@ -15,16 +15,16 @@ name may still hold a large share of the log, so its commands are cut into
 chunks of ``CHUNK_WIDTH`` consecutive ``seq`` values (``seq`` is unique, so a
 chunk holds at most that many commands):
 
-1. every chunk is folded in parallel into a small summary: for the price a
-   reset value or a ``max(A, B * x)`` map, for the quantity the sum of its
+1. every chunk is folded in parallel into a small summary: for the price its
+   final value if a command in the chunk sets it, for the quantity the sum of its
    steps and the lowest running sum, for availability its last value;
 2. the summaries of a name are chained in chunk order to give each chunk's
    input state; only names spanning several chunks need this step;
 3. every chunk is replayed exactly, in ``seq`` order, from its input state.
 
-Within a chunk the replay is the exact sequential fold.  Across chunk
-boundaries the price uses the composed map, which can differ from a purely
-sequential fold in the last bits of a double.
+A price that is set owes nothing to earlier steps.  Only through chunks that never set
+it are prices carried step by step, one chunk at a time.  So the result has the same
+doubles as a fold of all commands in a row, however the log is cut.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ APPLIED = ("available", "price_abs", "price_percent", "quantity_add", "quantity_
 PRICE_METHODS = ("price_abs", "price_percent")
 QUANTITY_METHODS = ("quantity_add", "quantity_sub")
 CHUNK_WIDTH = 1 << 20
+# Price factors in one row when a price is carried through a chunk.
+FACTORS = 512
 
 # The grouped pandas functions below travel to the Python workers by value,
 # so executors need no installed copy of this package.
@@ -150,34 +152,32 @@ def _op_struct() -> Column:
 
 
 def _summary(ops: Column) -> Column:
-    """Symbolic summary of a chunk's price and quantity steps."""
+    """What a chunk's steps do: ``hp`` and ``hq`` tell if it has any for the price and the quantity.
+
+    ``r`` is the price after the chunk if that doesn't depend on the one before it
+    (``reset``), ``S`` the sum of the quantity steps and ``M`` their lowest running sum.
+    """
     init = F.struct(
         F.lit(False).alias("hp"), F.lit(False).alias("reset"), F.lit(None).cast("double").alias("r"),
-        F.lit(None).cast("double").alias("A"), F.lit(None).cast("double").alias("B"),
         F.lit(False).alias("hq"), F.lit(0).cast("bigint").alias("S"), F.lit(None).cast("bigint").alias("M"),
     )
 
     def step(acc: Column, op: Column) -> Column:
         kind = op["kind"]
         m = F.lit(1.0) + op["p"]
-        price_op = kind <= 1
-        reset = F.when(kind == 0, True).when(kind == 1, acc["reset"] | (acc["hp"] & (m < 0))).otherwise(acc["reset"])
+        # After a step a price is at least 1, so that a negative factor always gives 1.
+        to_one = (kind == 1) & acc["hp"] & (m < 0)
         r = (
             F.when(kind == 0, F.greatest(F.lit(1.0), op["p"]))
             .when((kind == 1) & acc["reset"], F.greatest(F.lit(1.0), acc["r"] * m))
-            .when((kind == 1) & acc["hp"] & (m < 0), F.lit(1.0))
+            .when(to_one, F.lit(1.0))
             .otherwise(acc["r"])
         )
-        pct_fresh = (kind == 1) & ~acc["reset"] & ~acc["hp"]
-        pct_more = (kind == 1) & ~acc["reset"] & acc["hp"] & (m >= 0)
-        a_new = F.when(pct_fresh, F.lit(1.0)).when(pct_more, F.greatest(F.lit(1.0), m * acc["A"])).otherwise(acc["A"])
-        b_new = F.when(pct_fresh, m).when(pct_more, m * acc["B"]).otherwise(acc["B"])
         qty_op = kind.isin(2, 3)
         s_new = F.when(qty_op, acc["S"] + op["d"]).otherwise(acc["S"])
         m_new = F.when(qty_op, F.when(acc["hq"], F.least(acc["M"], s_new)).otherwise(s_new)).otherwise(acc["M"])
         return F.struct(
-            (acc["hp"] | price_op).alias("hp"), reset.alias("reset"), r.alias("r"),
-            a_new.alias("A"), b_new.alias("B"),
+            (acc["hp"] | (kind <= 1)).alias("hp"), (acc["reset"] | (kind == 0) | to_one).alias("reset"), r.alias("r"),
             (acc["hq"] | qty_op).alias("hq"), s_new.alias("S"), m_new.alias("M"),
         )
 
@@ -215,36 +215,33 @@ CHAIN_SCHEMA = T.StructType(
 )
 
 
-def _chain_name(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Input state of each chunk of one name, from the chunk summaries.
+def _chain(batches):
+    """Input state of each chunk, from the summaries of names that span several, sorted by name, chunk and part.
 
-    Runs on the few summary rows of a name that spans several chunks.
+    A chunk that never sets the price has a part for every few of its price factors.
     """
-    pdf = pdf.sort_values("chunk")
-    price = pdf["base_price"].iloc[0]
-    qty = pdf["base_qty"].iloc[0]
-    price = None if pd.isna(price) else float(price)
-    qty = None if pd.isna(qty) else int(qty)
-    avail = pdf["base_avail"].iloc[0]
-    avail = None if pd.isna(avail) else int(avail)
-    hp = hq = ha = False
-    out = []
-    for row in pdf.itertuples(index=False):
-        out.append((row.name, row.chunk, hp, price, hq, qty, ha, avail))
-        if row.hp:
+    name = None
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            if row.name != name:
+                name = row.name
+                price, qty, avail = (None if pd.isna(v) else v for v in (row.base_price, row.base_qty, row.base_avail))
+                hp = hq = ha = False
+            if row.part == 0:
+                out.append((name, row.chunk, hp, price, hq, qty, ha, avail))
+                if row.hq and qty is not None:
+                    qty = int(row.S) + max(int(qty), 1 - int(row.M))
+                if row.has_a:
+                    avail = None if pd.isna(row.last_avail) else row.last_avail
+                hp, hq, ha = hp or row.hp, hq or row.hq, ha or row.has_a
             if row.reset:
-                price = float(row.r)
+                price = row.r
             elif price is not None:
-                price = max(float(row.A), float(row.B) * price)
-            hp = True
-        if row.hq:
-            if qty is not None:
-                qty = int(row.S) + max(qty, 1 - int(row.M))
-            hq = True
-        if row.has_a:
-            avail = None if pd.isna(row.last_avail) else int(row.last_avail)
-            ha = True
-    return pd.DataFrame(out, columns=[f.name for f in CHAIN_SCHEMA.fields])
+                for factor in row.factors:
+                    price = max(1.0, price * factor)
+        table = pd.DataFrame(out, columns=[f.name for f in CHAIN_SCHEMA.fields])
+        yield table.astype({"in_price": "float64", "in_qty": "Int64", "in_avail": "Int32"})
 
 
 def _chunked(products: DataFrame, log: DataFrame, chunk_width: int, keep: Sequence[str] = ()):
@@ -272,13 +269,18 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int, keep: Sequen
     ).checkpoint()
     summaries = chunks.select(
         "name", "chunk", "base_price", "base_qty", "base_avail", _summary(F.col("ops")).alias("s"),
-        F.col("last_a").isNotNull().alias("has_a"), F.col("last_a.a").alias("last_avail"),
+        F.col("last_a").isNotNull().alias("has_a"), F.col("last_a.a").alias("last_avail"), "ops",
     )
     spans = summaries.groupBy("name").agg(F.count(F.lit(1)).alias("k"))
+    factors = F.transform(F.filter("ops", lambda o: o["kind"] == 1), lambda o: F.lit(1.0) + o["p"])
+    starts = F.sequence(F.lit(1), F.greatest(F.size(factors), F.lit(1)), F.lit(FACTORS))
+    parts = F.when(F.col("s.reset"), F.array(F.array().cast("array<double>"))).otherwise(
+        F.transform(starts, lambda at: F.slice(factors, at, FACTORS))
+    )
     multi = summaries.join(spans.where(F.col("k") > 1), "name").select(
-        "name", "chunk", "base_price", "base_qty", "base_avail", "s.*", "has_a", "last_avail"
+        "name", "chunk", "base_price", "base_qty", "base_avail", "s.*", "has_a", "last_avail", F.posexplode(parts).alias("part", "factors")
     )
-    chained = multi.groupBy("name").applyInPandas(_chain_name, CHAIN_SCHEMA)
+    chained = multi.repartition("name").sortWithinPartitions("name", "chunk", "part").mapInPandas(_chain, CHAIN_SCHEMA)
     return names, ops.where(valid), chunks, chained
 
 

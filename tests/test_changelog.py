@@ -164,17 +164,19 @@ def test_replay_of_shop_tables_matches_model(spark, sf0001):
     assert got_trail == sorted(trail)
 
 
-def test_replay_of_shop_tables_in_small_chunks_is_close(spark, sf0001):
-    products = P._products(spark, sf0001)
-    log = P._log(spark, sf0001)
-    exact = {r["id"]: r for r in changelog.replay(products, log).collect()}
-    chunked = {r["id"]: r for r in changelog.replay(products, log, 97).collect()}
-    assert exact.keys() == chunked.keys()
-    for i, r in exact.items():
-        c = chunked[i]
-        assert (r["quantity"], r["isAvailable"], r["update_count"]) == (c["quantity"], c["isAvailable"],
-                                                                         c["update_count"])
-        assert r["price"] == pytest.approx(c["price"], rel=1e-12)
+@pytest.mark.parametrize(("width", "factors"), [(97, 512), (3, 512), (600, 2)])
+def test_chunks_of_any_width_give_the_same_doubles(spark, sf0001, monkeypatch, width, factors):
+    monkeypatch.setattr(changelog, "FACTORS", factors)
+    products, log = P._products(spark, sf0001), P._log(spark, sf0001)
+    assert result_rows(changelog.replay(products, log, width)) == result_rows(changelog.replay(products, log))
+
+
+def test_prices_carried_through_chunks_equal_the_model(spark):
+    choice = random.Random(8)
+    log = [log_row(seq, choice.choice("ab"), "price_percent", choice.choice([0.1, -0.3, 0.07, 0.21, -1.5])) for seq in range(1, 300)]
+    log[150] = log_row(151, "a", "price_abs", 71.3)
+    prods = [product_row(1, "a", 913.77, 5), product_row(2, "b", 0.3, 5)]
+    assert result_rows(changelog.replay(products_df(spark, prods), log_df(spark, log), 7)) == model_rows(model_replay(prods, log)[0])
 
 
 def test_relative_update_on_null_price_fails(spark):

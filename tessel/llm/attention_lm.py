@@ -7,8 +7,11 @@ is batched with.  The next subword is predicted in two steps, its class and then
 the subword within the class, so that a step over thousands of subwords costs little.
 
 Word counts of the whole training corpus complete the model: a word's probability is a
-weighted mean of its share in the corpus and of the probability that attention gives its
-subwords.
+weighted mean of its share in the corpus and of the probability under attention.  The latter
+is that of the whole word, its end included: of its first subword among those that open
+a word, of the others, and of a next word's opening.  So the chances of all words sum to
+at most 1 at every place, and those of all texts do too.  A text's probability is the mean
+over several weights of the counts, which leaves the choice of the weight to the text.
 The attention weights learn from all of the corpus too: a sample gives them a start, and
 then every partition trains on its own whole texts, in rounds that each end with the mean
 of all partitions' weights.
@@ -46,7 +49,7 @@ ROUND_BATCH = 512
 ROUND_RATE = 0.003
 PIECES = 64
 SUBWORDS = 1 << 16
-COUNTS_WEIGHT = 0.3
+COUNTS_WEIGHTS = (0.1, 0.5, 0.9)
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 22
 NONE = np.float32(-1e9)
@@ -75,19 +78,28 @@ def softmax(x: np.ndarray) -> np.ndarray:
 class AttentionModel:
     """One attention layer over subword embeddings, with manual gradients."""
 
-    def __init__(self, kinds: np.ndarray, often: np.ndarray | None = None, seed: int = 0):
-        """``kinds`` are the subwords to tell apart, the most frequent first; all others are one kind.
+    def __init__(self, kinds: np.ndarray, often: np.ndarray | None = None, opens: np.ndarray | None = None, seed: int = 0):
+        """``kinds`` are the subwords to tell apart, the most frequent first.
 
-        Within that kind a subword has its share of the counts ``often``, each one
-        higher, or an equal share if there are none.
+        All others are two kinds: those that open a word, by ``opens``, and the rest.
+        Within its kind such a subword has its share of the counts ``often``, each one
+        higher, or an equal share if there are none.  No class has subwords of both
+        sorts, so the classes alone tell how likely a word opens.
         """
         rng = np.random.default_rng(seed)
         draw = lambda *shape, size=0.3: (rng.standard_normal(shape) * size).astype(np.float32)
-        self.kind_of = np.zeros(SUBWORDS, np.int64)
-        self.kind_of[kinds] = np.arange(1, len(kinds) + 1)
-        others = np.where(self.kind_of == 0, 1.0 + often, 0.0) if often is not None else np.ones(SUBWORDS)
-        self.other_logs = np.log(np.maximum(others, 1e-300) / others.sum())
-        self.inner = -(-(len(kinds) + 1) // CLASSES)
+        opens = np.zeros(SUBWORDS, bool) if opens is None else opens
+        self.inner = max(1, -(-len(kinds) // (CLASSES - 2)))
+        self.opening = -(-(int(opens[kinds].sum()) + 1) // self.inner)
+        self.kind_of = np.where(opens, 0, self.opening * self.inner)
+        rare = np.ones(SUBWORDS) if often is None else 1.0 + often
+        rare[kinds] = 0
+        self.other_logs = np.zeros(SUBWORDS)
+        for side in (opens, ~opens):
+            others = side & (rare > 0)
+            self.other_logs[others] = np.log(rare[others] / rare[others].sum())
+            named = kinds[side[kinds]]
+            self.kind_of[named] += np.arange(1, len(named) + 1)
         d = WIDTH
         self.weights = {
             "embed": draw(CLASSES * self.inner, d), "query": draw(d, d), "key": draw(d, d), "value": draw(d, d, size=0.1),
@@ -124,10 +136,10 @@ class AttentionModel:
         w = self.weights
         return w["embed"], w["embed"] @ w["query"] / np.float32(WIDTH**0.5), w["embed"] @ w["key"], w["embed"] @ w["value"]
 
-    def log_probabilities(self, tokens: np.ndarray, count: np.ndarray, batch: int = 2048) -> np.ndarray:
-        """The natural log probability of each token after its text's first, in order."""
+    def log_probabilities(self, tokens: np.ndarray, count: np.ndarray, batch: int = 2048) -> tuple[np.ndarray, np.ndarray]:
+        """Natural logs for each place after a text's first, in order: of its token's probability, and of a word's opening there."""
         at, scored = windows(count)
-        w, out = self.weights, []
+        w, out = self.weights, [np.empty((2, 0))]
         embed, query, key, value = self.projected()
         tables = (embed @ w["hidden"], query, key, value @ w["hidden"])
         kinds = self.kind_of[tokens]
@@ -139,17 +151,18 @@ class AttentionModel:
             order = np.argsort((kind // self.inner).astype(np.int16), kind="stable")
             state, of, inner = state[np.flatnonzero(keep)[order]], kind[order] // self.inner, kind[order] % self.inner
             odds = np.exp(state @ w["to_class"] + w["class_bias"])
-            chances = odds[np.arange(len(of)), of] / odds.sum(axis=1)
+            total = odds.sum(axis=1)
+            chances, opening = odds[np.arange(len(of)), of] / total, odds[:, : self.opening].sum(axis=1) / total
             ends = np.searchsorted(of, np.arange(CLASSES + 1))
             for c, (a, b) in enumerate(zip(ends, ends[1:], strict=False)):
                 if b > a:
                     odds = np.exp(state[a:b] @ w["to_kind"][c] + w["kind_bias"][c])
                     chances[a:b] *= odds[np.arange(b - a), inner[a:b]] / odds.sum(axis=1)
-            logs = np.empty(len(of))
-            logs[order] = np.log(np.maximum(chances, 1e-30))
-            logs += np.where(kind == 0, self.other_logs[tokens[following]], 0.0)
+            logs = np.empty((2, len(of)))
+            logs[:, order] = np.log(np.maximum([chances, opening], 1e-30))
+            logs[0] += self.other_logs[tokens[following]]
             out.append(logs)
-        return np.concatenate(out) if out else np.empty(0)
+        return tuple(np.concatenate(out, axis=1))
 
     def gradients(self, tokens: np.ndarray, here: np.ndarray, keep: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss over some windows."""
@@ -269,6 +282,18 @@ class TextModel:
     n_texts: int
 
 
+def word_logs(attention: AttentionModel, tokens: np.ndarray, count: np.ndarray, start: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The natural log of each word's probability under attention, given that a word opens there.
+
+    Words start at ``start``; ``ends`` are the places of the texts' end tokens among them, after which nothing opens.
+    """
+    logs, opening = attention.log_probabilities(tokens, count)
+    opens = opening[start]
+    after = np.append(opens[1:], 0.0)
+    after[ends] = 0
+    return np.add.reduceat(logs, start) - opens + after
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) over all of ``texts``, a word being named by its hash."""
 
@@ -374,8 +399,9 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, step
     """
     encoded = stored(encode_texts(texts, tokenizer_dir), "subwords")
     often = count_subwords(encoded)
-    kinds = np.argsort(-often, kind="stable")[: CLASSES * CLASSES - 1]
-    attention = AttentionModel(kinds[often[kinds] > 0], often)
+    kinds = np.argsort(-often, kind="stable")[: CLASSES * (CLASSES - 2)]
+    subwords = Subwords(tokenizer_dir)
+    attention = AttentionModel(kinds[often[kinds] > 0], often, subwords.opens)
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
     sample = (
         texts.where("text is not null")
@@ -384,7 +410,7 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, step
         .limit(SAMPLE_TEXTS)
         .collect()
     )
-    tokens, count, _ = Subwords(tokenizer_dir).encode([r["text"] for r in sample] or [""])
+    tokens, count, _ = subwords.encode([r["text"] for r in sample] or [""])
     attention.train(tokens, count, steps)
     train_on_partitions(attention, encoded)
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).collect()[0]
@@ -395,12 +421,12 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, step
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
-    """(doc_id, n_tokens, score, frequent_known, frequent_log, others) for every row of ``docs`` (doc_id, text).
+    """(doc_id, n_tokens, scores, frequent_known, frequent_log, others) for every row of ``docs`` (doc_id, text).
 
-    ``score`` is the base-10 log of the text's probability.  Of the words that
+    ``scores`` has the natural log of the text's probability for each weight of the counts.  Of the words that
     travel with the model, ``frequent_known`` is the number in the text and
     ``frequent_log`` the sum of log10(count + 1).  The others stand in ``others``
-    with the natural log of their probability under attention; ``score`` takes
+    with the natural log of their probability under attention; ``scores`` take
     them as absent from the corpus until their counts are joined.
     A null text is empty.
     """
@@ -418,32 +444,33 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
             with_end = np.insert(often.astype(float), first[1:], m.n_texts)
             length = np.diff(first) + 1
             tokens, count, start = subwords.encode(texts.to_pylist())
-            attended = np.add.reduceat(m.attention.log_probabilities(tokens, count), start)
+            ends = first[1:] + np.arange(len(length))
+            attended = word_logs(m.attention, tokens, count, start, ends)
             counted = np.log(np.maximum(with_end, 1e-300) / max(m.n_tokens, 1))
-            likely = np.logaddexp(counted + np.log(COUNTS_WEIGHT), attended + np.log(1 - COUNTS_WEIGHT)) / np.log(10)
-            by_word = np.delete(attended, first[1:] + np.arange(len(length)))
+            by_word = np.delete(attended, ends)
             rare = pa.StructArray.from_arrays(
                 [pa.array(words.view(np.int64)[~known]), pa.array(by_word[~known].astype(np.float32))], names=["word", "attended"]
             )
             text = np.repeat(np.arange(len(length)), length)
+            scores = [np.bincount(text, np.logaddexp(counted + np.log(x), attended + np.log(1 - x)), len(length)) for x in COUNTS_WEIGHTS]
             inside = np.repeat(np.arange(len(length)), np.diff(first))
             others = np.concatenate([[0], np.cumsum(~known)])[first]
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
                     pa.array(length),
-                    pa.array(np.bincount(text, likely, len(length)), pa.float64()),
+                    pa.array(list(np.transpose(scores)), pa.list_(pa.float64())),
                     pa.array(np.bincount(inside, known, len(length)).astype(np.int64)),
                     pa.array(np.bincount(inside, np.log10(often + 1), len(length)).astype(float)),
                     pa.ListArray.from_arrays(pa.array(others, pa.int32()), rare),
                 ],
-                names=["doc_id", "n_tokens", "score", "frequent_known", "frequent_log", "others"],
+                names=["doc_id", "n_tokens", "scores", "frequent_known", "frequent_log", "others"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(
         score,
-        "doc_id long, n_tokens long, score double, frequent_known long, frequent_log double, "
+        "doc_id long, n_tokens long, scores array<double>, frequent_known long, frequent_log double, "
         "others array<struct<word: long, attended: float>>",
     )
 
@@ -457,15 +484,15 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_dir: str, st
     counts = stored(count_words(training), "word-counts")
     model = fit_text_model(training, counts, tokenizer_dir, steps)
     scored = stored(score_texts(docs, model).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    # How much a word's count adds to the log of its probability under attention alone.
-    odds = F.log("count") + float(np.log(COUNTS_WEIGHT / (1 - COUNTS_WEIGHT) / max(model.n_tokens, 1))) - F.col("attended")
-    gain = (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) / float(np.log(10))
-    rare = (
-        scored.select("row", F.inline("others"))
-        .join(counts.hint("merge"), "word")
-        .groupBy("row")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log"), F.sum(gain).alias("gain"))
-    )
+    sums = [F.count(F.lit(1)).alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log")]
+    for i, weight in enumerate(COUNTS_WEIGHTS):
+        # How much a word's count adds to the log of its probability under attention alone.
+        odds = F.log("count") + float(np.log(weight / (1 - weight) / max(model.n_tokens, 1))) - F.col("attended")
+        sums.append(F.sum(F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))).alias(f"gain{i}"))
+    rare = scored.select("row", F.inline("others")).join(counts.hint("merge"), "word").groupBy("row").agg(*sums)
+    scores = [F.col("scores")[i] + F.coalesce(f"gain{i}", F.lit(0.0)) for i in range(len(COUNTS_WEIGHTS))]
+    best = F.greatest(*scores)
+    mean = best + F.log(sum(F.exp(s - best) for s in scores) / len(scores))
     ends = float(np.log10(model.n_texts + 1))
     total = float(np.log10(model.n_tokens + model.n_kinds + 1))
     return scored.drop("others").join(rare, "row", "left").select(
@@ -474,7 +501,7 @@ def score_documents(docs: DataFrame, training: DataFrame, tokenizer_dir: str, st
         (F.col("frequent_known") + F.coalesce("n", F.lit(0)) + int(model.n_texts > 0)).alias("n_known"),
         F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + F.coalesce("log", F.lit(0.0)) + ends - F.col("n_tokens") * total).alias("base_score"),
-        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
+        (mean / float(np.log(10))).alias("score"),
     )
 
 

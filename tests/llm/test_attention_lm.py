@@ -47,7 +47,7 @@ def test_gradients():
         model.weights[name] = model.weights[name].astype(np.float64)
     tokens, count = rng.integers(1, 250, 90), np.array([40, 50])
     at, scored = A.windows(count)
-    loss = lambda: -(model.log_probabilities(tokens, count) + np.where(model.kind_of[np.delete(tokens, [0, 40])] == 0, np.log(2.0**16), 0)).mean()
+    loss = lambda: -(model.log_probabilities(tokens, count)[0] - model.other_logs[np.delete(tokens, [0, 40])]).mean()
     found = model.gradients(tokens, at, scored)
     for name, g in found.items():
         place = np.unravel_index(np.abs(g).argmax(), g.shape)
@@ -59,6 +59,25 @@ def test_gradients():
         model.weights[name][place] = held
 
 
+def test_chances_of_all_words_sum_to_one_at_most():
+    # A vocabulary of two letters: one that opens a word, one that goes on, and the end.
+    rng = np.random.default_rng(3)
+    opens = np.zeros(A.SUBWORDS, bool)
+    opens[[0, 2]] = True
+    model = A.AttentionModel(np.array([0, 1, 2]), opens=opens)
+    tokens = np.concatenate([[2], np.where(rng.random(4000) < 0.7, 1, 0), [2]])
+    tokens[1] = 0
+    model.train(tokens, np.array([len(tokens)]), steps=200)
+    total = 0.0
+    for length in range(60):  # the word "0 1 1 ..." after a fixed beginning, or the text's end
+        text = np.array([2, 0, 1, 0, *[1] * length, 0, 2])
+        start = np.flatnonzero(opens[text[1:]])
+        total += math.exp(A.word_logs(model, text, np.array([len(text)]), start, np.array([len(start) - 1]))[1])
+    text = np.array([2, 0, 1, 2])
+    end = math.exp(A.word_logs(model, text, np.array([4]), np.array([0, 2]), np.array([1]))[1])
+    assert 0.9 < total + end <= 1 + 1e-5
+
+
 def test_scores_do_not_depend_on_how_many_words_travel(spark, docs, monkeypatch):
     training = docs([(i, " ".join(f"w{j % (i + 3)}" for j in range(40))) for i in range(30)])
     rows = docs([(1, "w1 w2 w31 w30 new"), (2, "w32 w32"), (3, None)])
@@ -74,9 +93,9 @@ def test_learns_from_whole_texts(spark, docs):
     training = docs([(i, "one two three " * 8000 + "zebra giraffe " * 8000) for i in range(40)])
     attention = A.fit_text_model(training, A.count_words(training), FOLDER, steps=0).attention
     tokens, count, _ = A.Subwords(FOLDER).encode(["zebra giraffe " * 20])
-    assert (attention.kind_of[tokens] > 0).all()
-    untrained = A.AttentionModel(np.flatnonzero(attention.kind_of))
-    assert attention.log_probabilities(tokens, count).mean() > untrained.log_probabilities(tokens, count).mean() + 1
+    assert (attention.other_logs[tokens] == 0).all()
+    untrained = A.AttentionModel(np.flatnonzero(attention.other_logs == 0))
+    assert attention.log_probabilities(tokens, count)[0].mean() > untrained.log_probabilities(tokens, count)[0].mean() + 1
 
 
 def test_odd_rows(spark, docs):

@@ -17,18 +17,19 @@ pairs of a group:
    what remains cannot reach the threshold.
 4. The links that join new parts of a family are labelled as components.
 
-A null or blank text has no shingles and is linked with nothing.  Rows that
-repeat a ``doc_id`` with the same text are one document to the join; each row
-still gets its result.
+A null or blank text has no shingles and is linked with nothing.  A document is
+a ``doc_id`` with its text, so rows that share an id or lack one are told apart by
+their texts.  Equal rows are one document; each still gets its result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm.text import mix, span_hashes, stored, text_runs, text_words
@@ -66,6 +67,7 @@ def _sketch_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         sets = list(shingle_sets(texts))
         yield pa.RecordBatch.from_pydict({
             "doc_id": rows.column(0),
+            "document": rows.column(1),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_id": pa.array([set_name(s) for s in sets], pa.int64()),
             "sketch": pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64())),
@@ -158,8 +160,8 @@ def _join_blocks(block: pa.Table) -> pa.Table:
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """(set_id, doc_id, family, part, parts) for the classes that may have a link."""
-    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("c"))
+    """(set_id, document, family, part, parts) for the classes that may have a link."""
+    classes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("n_shingles", "sketch")).alias("c"))
     hashes = classes.select("set_id", F.size("c.sketch").alias("kept"), F.explode("c.sketch").alias("hash"))
     shared = hashes.groupBy("hash").agg(F.count(F.lit(1)).alias("held_by")).where("held_by > 1")
     needed = F.least(F.lit(SHARED), F.ceil(F.col("kept") * 0.75)).cast("int")
@@ -173,8 +175,8 @@ def _families(sets: DataFrame) -> DataFrame:
         .select("id", F.col("r.hash").alias("key"))
     )
     labels = component_labels(stored(links, "rare-shingles"))
-    sizes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
-    members = labels.join(sizes, labels["id"] == sizes["set_id"]).select("set_id", "doc_id", "n", F.col("label").alias("family"))
+    sizes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("document").alias("document"), F.min("n_shingles").alias("n"))
+    members = labels.join(sizes, labels["id"] == sizes["set_id"]).select("set_id", "document", "n", F.col("label").alias("family"))
     blocks = (
         members.groupBy("family")
         .agg(F.count(F.lit(1)).alias("members"), F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"))
@@ -182,22 +184,35 @@ def _families(sets: DataFrame) -> DataFrame:
         .drop("members")
     )
     return members.join(blocks, "family").select(
-        "set_id", "doc_id", "family", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts"
+        "set_id", "document", "family", F.pmod(F.xxhash64("set_id"), "parts").cast("int").alias("part"), "parts"
     )
 
 
+def document_key() -> Column:
+    """Names a document by its ``doc_id`` and ``text``, either of which may be null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _first(document: str, doc_id: str) -> Column:
+    """The document with the smallest id; without any id, the one whose key is smallest."""
+    return F.coalesce(F.min_by(document, doc_id), F.min(document))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, n_shingles, component_id, document, first_document) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest ``doc_id`` that links reach, the
-    document itself included.
+    document itself included; it is null if none of them has an id.
+    ``document`` is the row's ``document_key`` and ``first_document`` that of the
+    document which stands for the group.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stored(texts.mapInArrow(_sketch_texts, "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-sketches")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), document_key().alias("document"), F.col("text").cast("string").alias("text"))
+    sets = stored(texts.mapInArrow(_sketch_texts, "doc_id long, document long, n_shingles long, set_id long, sketch array<long>"), "shingle-sketches")
     families = stored(_families(sets), "shingle-families")
     # The families grow with the corpus, so they are never broadcast, however small they look.
     full = (
-        texts.join(families.hint("merge"), "doc_id")
+        texts.drop("doc_id")
+        .join(families.hint("merge"), "document")
         .select("set_id", "family", "part", "parts", "text")
         .mapInArrow(_set_rows, "set_id long, family long, part int, parts int, shingles array<long>")
     )
@@ -209,18 +224,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ends = found.select(F.col("a").alias("id"), F.col("a").alias("key")).union(found.select("b", "a"))
     labels = component_labels(ends).withColumnRenamed("id", "set_id")
     filled = sets.where("n_shingles > 0")
-    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    classes = firsts.join(labels, "set_id", "left").select("set_id", "first", F.coalesce("label", "set_id").alias("group"))
+    firsts = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"), _first("document", "doc_id").alias("first_document"))
+    classes = firsts.join(labels, "set_id", "left").withColumn("group", F.coalesce("label", "set_id"))
     # Written tables stand on one side of each join, so that Spark can split a large group's rows on the other.
-    smallest = stored(classes.groupBy("group").agg(F.min("first").alias("component_id")), "shingle-components")
-    named = stored(classes.join(smallest, "group").select("set_id", "component_id"), "shingle-classes")
-    return (
-        filled.join(named, "set_id")
-        .select("doc_id", "n_shingles", "component_id")
-        .union(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    smallest = stored(
+        classes.groupBy("group").agg(F.min("first").alias("component_id"), _first("first_document", "first").alias("first_document")),
+        "shingle-components",
     )
+    named = stored(classes.select("set_id", "group").join(smallest, "group").drop("group"), "shingle-classes")
+    columns = ["doc_id", "n_shingles", "component_id", "document", "first_document"]
+    alone = sets.where("n_shingles = 0").withColumns({"component_id": F.col("doc_id"), "first_document": F.col("document")})
+    return filled.join(named, "set_id").select(columns).union(alone.select(columns))
+
+
+def first_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the document with the smallest ``doc_id`` stays, once."""
+    firsts = near_duplicate_groups(docs).where("document = first_document").select("document").distinct()
+    key = next(name for name in ("document" + "_" * k for k in count(1)) if name not in docs.columns)
+    kept = docs.withColumn(key, document_key()).join(firsts.withColumnRenamed("document", key).hint("merge"), key, "left_semi")
+    return kept.dropDuplicates([key]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return near_duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet")).select("doc_id", "n_shingles", "component_id")

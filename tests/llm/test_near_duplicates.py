@@ -63,5 +63,20 @@ def test_small_blocks_give_the_same_groups(spark, docs, monkeypatch):
 def test_empty_table_and_repeated_rows(spark, docs):
     assert N.near_duplicate_groups(docs([])).count() == 0
     rows = [(3, "a b c d e f"), (3, "a b c d e f"), (1, "x y"), (2, "A b c d e f")]
-    got = sorted(tuple(r) for r in N.near_duplicate_groups(docs(rows)).collect())
+    got = sorted(tuple(r)[:3] for r in N.near_duplicate_groups(docs(rows)).collect())
     assert got == [(1, 1, 1), (2, 2, 2), (3, 2, 2), (3, 2, 2)]
+
+
+def test_rows_that_share_an_id_or_lack_one(spark, docs):
+    # Made-up texts: two families of near copies, dealt over one repeated id and rows without an id.
+    words = lambda letter, n=40: [f"{letter}{i}" for i in range(n)]
+    a, b = " ".join(words("a")), " ".join(words("b"))
+    rows = [(7, a), (7, b), (7, b), (8, a + " more"), (None, b + " more"), (None, "only here"), (None, None), (None, "ONLY here"), (9, None)]
+    got = sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in N.near_duplicate_groups(docs(rows)).collect())
+    alone = [("None", 1, "None"), ("None", 1, "None"), ("None", 0, "None"), ("9", 0, "9")]
+    assert got == sorted([("7", 36, "7")] * 3 + [("8", 37, "7"), ("None", 37, "7")] + alone)
+    table = docs(rows).withColumnRenamed("source", "document_")
+    kept = N.first_of_each_group(table)
+    assert kept.columns == table.columns
+    texts = [(r["doc_id"], (r["text"] or "-").lower()) for r in kept.collect()]
+    assert sorted(texts, key=str) == sorted([(7, a), (7, b), (None, "only here"), (None, "-"), (9, "-")], key=str)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm.language_id import language_dictionaries, with_known_language
-from tessel.llm.near_duplicates import near_duplicate_groups
+from tessel.llm.near_duplicates import first_of_each_group
 from tessel.llm.packing import pack_documents
 from tessel.llm.quality_rules import apply_rules
 from tessel.llm.repeated_text import without_repeats
@@ -34,9 +34,11 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest ``doc_id`` of each group of near duplicates, once."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The document with the smallest ``doc_id`` of each group of near duplicates, once.
+
+    Rows that share a ``doc_id``, or have none, are told apart by their texts.
+    """
+    return first_of_each_group(docs)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -304,6 +304,37 @@ def category_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_classes(products: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """Products by falling stock value, with the value of all before them and a class by its share of the total.
+
+    Rows are dealt to ranges of the order, and the ranges' totals added up, so that no task
+    sees all products.
+    """
+    checkpoint_root(products.sparkSession)
+    value = F.greatest(F.coalesce(F.col("price") * F.col("quantity"), F.lit(0.0)), F.lit(0.0))
+    ranged = (
+        products.select("id", "name", value.alias("stock_value"))
+        .repartitionByRange(F.desc("stock_value"), F.asc("id"))
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint()
+    )
+    # One row per range.
+    totals = ranged.groupBy("range").agg(F.sum("stock_value").alias("held"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = totals.select("range", F.coalesce(F.sum("held").over(earlier), F.lit(0.0)).alias("start"), F.sum("held").over(every).alias("total"))
+    above = Window.partitionBy("range").orderBy(F.desc("stock_value"), "id").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum("stock_value").over(above), F.lit(0.0))
+    placed = ranged.join(starts, "range").withColumn("value_before", before)
+    share = F.when(F.col("value_before") < a_share * F.col("total"), "A").when(F.col("value_before") < b_share * F.col("total"), "B")
+    return placed.select("id", "name", "stock_value", "value_before", share.otherwise("C").alias("class"))
+
+
+def stock_value_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which products hold the first 80%, the next 15% and the last 5% of the stock's value after the replay."""
+    return value_classes(_replayed(spark, data_dir))
+
+
 def analysis_report(products: DataFrame) -> DataFrame:
     """The nested report as one row, from one global aggregate over sections."""
     tag = F.col("section")

@@ -55,6 +55,17 @@ PRODUCTS_DATA = T.StructType(
     ]
 )
 
+PRODUCT_HISTORY = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("isAvailable", T.IntegerType()),
+    ]
+)
+
 LISTING_FIELDS = [f.name for f in PROPERTIES.fields]
 TRACK_FIELDS = [f.name for f in MUSIC_DATA.fields if f.name != "id"]
 PRODUCT_FIELDS = [f.name for f in PRODUCTS_DATA.fields]

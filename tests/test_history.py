@@ -111,3 +111,51 @@ def test_a_bad_command_fails_both(spark):
     for job in (H.stock_by_day, H.without_repeats):
         with pytest.raises(LoadError):
             job(*frames(spark, products, log)).collect()
+
+
+@pytest.mark.parametrize(("seed", "width"), [(8, 1 << 20), (9, 8), (10, 30)])
+def test_periods_give_the_stock_of_every_moment(spark, seed, width):
+    products, log = shop(seed)
+    history = sorted((tuple(r) for r in H.state_periods(*frames(spark, products, log), width).selectExpr(
+        "name", "unix_seconds(valid_from)", "unix_seconds(valid_to)", "price", "quantity", "isAvailable").collect()), key=lambda r: (r[0], r[1] or 0))
+    latest, moments = {}, {0}
+    for command in log:
+        command["effect"] = latest[command["name"]] = max(command["logged_at"].timestamp(), latest.get(command["name"], 0))
+        moments.add(command["effect"])
+    for moment in moments:
+        rows, _ = model_replay(products, [c for c in log if c["effect"] <= moment])
+        want = {}
+        for r in rows:
+            if r["name"]:
+                want.setdefault(r["name"], (r["price"], r["quantity"], r["isAvailable"]))
+        held = [r for r in history if (r[1] is None or r[1] <= moment) and (r[2] is None or r[2] > moment)]
+        assert {r[0]: r[4:] for r in held} == {n: v[1:] for n, v in want.items()} and len(held) == len(want)
+        assert {r[0]: r[3] for r in held} == pytest.approx({n: v[0] for n, v in want.items()}, rel=1e-9)
+    # Periods of one product follow each other and differ.
+    for a, b in zip(history, history[1:]):
+        if a[0] == b[0]:
+            assert a[2] == b[1] and a[3:] != b[3:]
+
+
+def test_history_ends_with_the_replay(spark, sf0001):
+    history = H.product_history(spark, sf0001)
+    now = {r["name"]: tuple(r)[1:] for r in history.where("valid_to is null").select("name", *H.STATE).collect()}
+    replayed = {r["name"]: tuple(r)[1:] for r in P._replayed(spark, sf0001).where("name is not null").orderBy(F.desc("id")).select("name", *H.STATE).collect()}
+    assert set(now) == set(replayed)
+    for name, state in replayed.items():
+        assert now[name] == pytest.approx(state, rel=1e-9)
+    assert H.stock_at(history, F.lit("2999-01-01").cast("timestamp")).count() == len(now)
+
+
+def test_value_classes(spark):
+    choice = random.Random(11)
+    rows = [(i, f"p{i % 7}", choice.choice([None, 0.0, -3.0, 2.5, 9.0, 40.0]), choice.choice([None, 1, 3, 20])) for i in range(200)]
+    worth = lambda r: max(0.0, (r[2] or 0.0) * (r[3] or 0))
+    total, before, want = sum(map(worth, rows)), 0.0, {}
+    for r in sorted(rows, key=lambda r: (-worth(r), r[0])):
+        want[r[0]] = (r[1], worth(r), before, "A" if before < 0.8 * total else "B" if before < 0.95 * total else "C")
+        before += worth(r)
+    table = lambda rows: spark.createDataFrame(rows, "id long, name string, price double, quantity long")
+    assert {r["id"]: tuple(r)[1:] for r in P.value_classes(table(rows)).collect()} == want
+    assert [r["class"] for r in P.value_classes(table([(1, "a", 0.0, 5), (2, None, None, None)])).collect()] == ["C", "C"]
+    assert P.value_classes(table([])).count() == 0

@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from tessel.functions.text import DECIMAL_PATTERN, WHITESPACE_CLASS, WHOLE_PATTERN, strip_ws
 
 
+def once(value: Column) -> Column:
+    """``value``, computed once per row however many later columns and filters use it.
+
+    Filters move below a plain column and would compute it again for each use;
+    they don't move below an explode, here of an array of one element.
+    """
+    return F.explode(F.array(value))
+
+
 def kv_pairs(block: Column) -> Column:
     """Array of struct(k, v) for the ``key::value`` lines of a text block."""
     lines = F.split(block, "\n")

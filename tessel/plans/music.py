@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv_pairs
+from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv_pairs, once
 from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
@@ -35,7 +35,7 @@ MUSIC_COLUMNS = [f.name for f in MUSIC_DATA.fields]
 
 
 def _block_pairs(blocks: DataFrame) -> DataFrame:
-    return blocks.select("seq", kv_pairs(F.col("block")).alias("pairs")).where(F.size("pairs") > 0)
+    return blocks.select("seq", once(kv_pairs(F.col("block"))).alias("pairs")).where(F.size("pairs") > 0)
 
 
 def block_problems(blocks: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
 
 def _coerced_with_flag(records: DataFrame) -> DataFrame:
     v = "_v"
-    parsed = records.select("seq", F.expr("try_parse_json(record)").alias(v), "record")
+    parsed = records.select("seq", once(F.expr("try_parse_json(record)")).alias(v))
     duration, duration_ok = json_number_sql(v, "duration_ms", "bigint", "0")
     year, year_ok = json_number_sql(v, "year", "bigint", "0")
     tempo, tempo_ok = json_number_sql(v, "tempo", "double", "0.0")

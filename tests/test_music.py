@@ -76,6 +76,22 @@ def test_record_that_is_not_an_object_fails(spark):
         music.coerce_records(records_df(spark, ["[1, 2]"])).collect()
 
 
+@pytest.fixture
+def times_parsed(spark):
+    """How often a plan parses the text of a block and of a record."""
+    blocks, records = blocks_df(spark, ["artist::A\nsong::B\nyear::1"]), records_df(spark, [{"artist": "A"}])
+
+    def count(report):
+        plan = report(blocks, records)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("split(block"), plan.count("parseJson(record")
+
+    return count
+
+
+def test_tracks_are_parsed_once_for_a_load(times_parsed):
+    assert times_parsed(lambda b, r: music.has_track_key(music.incoming_tracks(b, r))) == (1, 1)
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

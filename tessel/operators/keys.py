@@ -61,7 +61,7 @@ def assign_ids(
     )
     offsets = df.sparkSession.createDataFrame(rows, schema)
     within = Window.partitionBy(*bucket_cols).orderBy(key)
-    out = data.join(offsets, bucket_cols).withColumn(
+    out = data.join(F.broadcast(offsets), bucket_cols).withColumn(
         id_col, F.lit(start) + F.col("_offset") + F.row_number().over(within)
     )
     return out.drop("_bucket", "_offset"), running

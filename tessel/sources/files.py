@@ -6,8 +6,8 @@ file name, then position in the file.  Inside one read split the rows come
 out in file order with consecutive ``monotonically_increasing_id`` values,
 so a row's position is its id minus the smallest id of its split.  Only one
 count per split reaches the driver, which turns them into offsets; the
-offsets table has one small row per split and is broadcast unless there are
-very many splits.
+offsets table has one small row per split and is broadcast, so that the rows
+of the files stay where they are read.
 """
 
 from __future__ import annotations
@@ -33,16 +33,19 @@ class SourceFiles:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._root, self._links, self.paths = f"viewfs://files{uuid.uuid4().hex}/", {}, []
         self._spark = spark
+        # Looking the class up takes several calls, so it is done once and not per file.
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
         # Each file's path below the one that was given, by what ``source`` calls it.
         self.names: dict[str, str] = {}
         for path, name in sorted(_listed(spark, [paths] if isinstance(paths, str) else paths)):
-            self.names[_uri(spark, path)] = name
+            uri = path_class(path).toUri().toString()
+            self.names[uri] = name
             name = name.rsplit("/", 1)[-1]
             if not name.startswith("_") and not set(name) & set("[]{}*?\\"):
                 self.paths.append(path)
                 continue
-            link = _uri(spark, path).encode().hex()
-            self._links[f"fs.viewfs.mounttable.{self._root[9:-1]}.link./{link}"] = _uri(spark, path)
+            link = uri.encode().hex()
+            self._links[f"fs.viewfs.mounttable.{self._root[9:-1]}.link./{link}"] = uri
             self.paths.append(self._root + link)
 
     @property
@@ -57,10 +60,6 @@ class SourceFiles:
         return F.when(path.startswith(self._root), true).otherwise(path)
 
 
-def _uri(spark: SparkSession, path: str) -> str:
-    return spark._jvm.org.apache.hadoop.fs.Path(path).toUri().toString()
-
-
 def _listed(spark: SparkSession, paths: Sequence[str]) -> Iterator[tuple[str, str]]:
     """Every data file at or below the paths, also those that Spark hides, with its path from there."""
     settings = spark._jsc.hadoopConfiguration()
@@ -107,7 +106,7 @@ def with_arrival_order(df: DataFrame, file_col: str, split_col: str, pos_col: st
         ]
     )
     table = df.sparkSession.createDataFrame(offsets, schema)
-    out = data.join(table, [file_col, split_col]).withColumn(
+    out = data.join(F.broadcast(table), [file_col, split_col]).withColumn(
         "seq", (F.col("_offset") + pos - F.col("_first") + 1).cast("bigint")
     )
     return out.drop("_rowid", "_first", "_offset")

@@ -11,9 +11,10 @@ lowest-id row of the name, and a column some command set takes its final
 value on all rows of the name, while untouched columns keep each row's own.
 
 Names are independent, so the replay parallelises across names.  A single
-name may still hold a large share of the log, so its commands are cut into
-chunks of ``CHUNK_WIDTH`` consecutive ``seq`` values (``seq`` is unique, so a
-chunk holds at most that many commands):
+name may still hold a large share of the log, so the commands of a name with more
+than ``CHUNK_WIDTH`` of them are cut into chunks of as many consecutive ``seq`` values
+(``seq`` is unique, so a chunk holds at most that many commands).  Any other name is
+one chunk, however long the log is:
 
 1. every chunk is folded in parallel into a small summary: for the price its
    final value if a command in the chunk sets it, for the quantity the sum of its
@@ -82,9 +83,10 @@ def name_bases(products: DataFrame) -> DataFrame:
 
 
 def log_marks(log: DataFrame) -> DataFrame:
-    """Per name in the log: the first remove and the first usable price_abs."""
+    """Per name in the log: its commands, the first remove and the first usable price_abs."""
     is_number = F.col("param_text").rlike(JSON_NUMBER)
     return log.where(F.col("name").isNotNull()).groupBy("name").agg(
+        F.count(F.lit(1)).alias("n_commands"),
         F.min(F.when(F.col("method") == "remove", F.col("seq"))).alias("removed_seq"),
         F.min(F.when((F.col("method") == "price_abs") & is_number, F.col("seq"))).alias("first_abs_seq"),
     )
@@ -137,6 +139,18 @@ def invalid_commands(products: DataFrame, log: DataFrame) -> DataFrame:
 # Chunk folds
 
 
+def chunk_of(busy: Column, chunk_width: int) -> Column:
+    """The chunk of a row: its range of ``seq`` if its name is ``busy``, else the only one."""
+    return F.when(busy, F.floor(F.col("seq") / F.lit(chunk_width))).otherwise(F.lit(0).cast("bigint"))
+
+
+def in_chunks(rows: DataFrame, chunk_width: int = CHUNK_WIDTH) -> DataFrame:
+    """``rows`` with their ``chunk``; names with more than ``chunk_width`` rows have several."""
+    # There is at most one busy name per ``chunk_width`` rows.
+    busy = rows.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > chunk_width)
+    return rows.join(F.broadcast(busy), "name", "left").withColumn("chunk", chunk_of(F.col("_n").isNotNull(), chunk_width)).drop("_n")
+
+
 def _op_struct() -> Column:
     method = F.col("method")
     p = F.col("param_value")
@@ -255,7 +269,7 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int, keep: Sequen
     names = _names(products, normalize_log(log)).checkpoint()
     cmds = matched_commands(products, log, names, keep)
     # Dealt by chunk as well, so that the chunks of one busy name go to several tasks.
-    ops = cmds.where("applied").withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width))).repartition("name", "chunk")
+    ops = cmds.where("applied").withColumn("chunk", chunk_of(F.col("n_commands") > chunk_width, chunk_width)).repartition("name", "chunk")
     valid = ~F.col("invalid")
     chunks = ops.groupBy("name", "chunk").agg(
         F.first("base_price").alias("base_price"),
@@ -267,17 +281,17 @@ def _chunked(products: DataFrame, log: DataFrame, chunk_width: int, keep: Sequen
         F.count_if(valid).alias("n"),
         F.min(F.when(F.col("invalid"), F.col("seq"))).alias("bad_seq"),
     ).checkpoint()
-    summaries = chunks.select(
+    spans = chunks.groupBy("name").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
+    summaries = chunks.join(F.broadcast(spans), "name").select(
         "name", "chunk", "base_price", "base_qty", "base_avail", _summary(F.col("ops")).alias("s"),
         F.col("last_a").isNotNull().alias("has_a"), F.col("last_a.a").alias("last_avail"), "ops",
     )
-    spans = summaries.groupBy("name").agg(F.count(F.lit(1)).alias("k"))
     factors = F.transform(F.filter("ops", lambda o: o["kind"] == 1), lambda o: F.lit(1.0) + o["p"])
     starts = F.sequence(F.lit(1), F.greatest(F.size(factors), F.lit(1)), F.lit(FACTORS))
     parts = F.when(F.col("s.reset"), F.array(F.array().cast("array<double>"))).otherwise(
         F.transform(starts, lambda at: F.slice(factors, at, FACTORS))
     )
-    multi = summaries.join(spans.where(F.col("k") > 1), "name").select(
+    multi = summaries.select(
         "name", "chunk", "base_price", "base_qty", "base_avail", "s.*", "has_a", "last_avail", F.posexplode(parts).alias("part", "factors")
     )
     chained = multi.repartition("name").sortWithinPartitions("name", "chunk", "part").mapInPandas(_chain, CHAIN_SCHEMA)

@@ -328,3 +328,14 @@ def test_replay_does_not_depend_on_partitioning(spark, sf0001):
     one = result_rows(changelog.replay(products.repartition(1), log.repartition(1)))
     many = result_rows(changelog.replay(products.repartition(5), log.repartition(9)))
     assert one == many
+
+
+def test_only_busy_names_are_cut_into_chunks(spark):
+    """However far apart the few commands of a name lie, they stay together."""
+    products = products_df(spark, [product_row(1, "rare", 10.0, 5), product_row(2, "busy", 10.0, 5)])
+    places = {"rare": [1, 40, 80], "busy": range(2, 12)}
+    log = log_df(spark, [{"seq": s, "name": n, "method": "quantity_add", "param": "1"} for n, at in places.items() for s in at])
+    _, _, chunks, chained = changelog._chunked(products, log, 5)
+    assert sorted(tuple(r) for r in chunks.groupBy("name").count().collect()) == [("busy", 3), ("rare", 1)]
+    assert {r["name"] for r in chained.collect()} == {"busy"}
+    assert {(r["name"], r["chunk"]) for r in changelog.in_chunks(log, 5).collect()} == {("rare", 0), ("busy", 0), ("busy", 1), ("busy", 2)}

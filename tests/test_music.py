@@ -92,6 +92,10 @@ def test_tracks_are_parsed_once_for_a_load(times_parsed):
     assert times_parsed(lambda b, r: music.has_track_key(music.incoming_tracks(b, r))) == (1, 1)
 
 
+def test_tracks_are_parsed_once_for_their_key_conflicts(times_parsed):
+    assert times_parsed(music.key_conflicts) == (1, 1)
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

@@ -50,3 +50,9 @@ def test_double_sums_do_not_depend_on_partitioning(spark):
     assert len(sums) == 1
     big = spark.createDataFrame([(1e30,), (1.0,)], "x double")
     assert column_stats(big, "x").collect()[0]["x_sum"] == 1e30
+
+
+def test_rows_are_numbered_without_moving_them_to_the_offsets(spark):
+    numbered, _ = assign_ids(spark.createDataFrame([(5,), (3,)], "seq long"), ["seq"])
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

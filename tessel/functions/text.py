@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that Python's str.isspace() treats as white space.
-WHITESPACE_CLASS = (
-    "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a"
-    "\\u2028\\u2029\\u202f\\u205f\\u3000]"
+WHITESPACE = (
+    " \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Patterns end in \\z, not $: Java's $ also matches before a final newline.
@@ -26,13 +26,11 @@ WHOLE_PATTERN = "^[+-]?[0-9]+\\z"
 # fraction), and an optional exponent.
 DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
-_STRIP = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
-
 
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space, as ``str.strip()`` does."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _STRIP, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_whole_text(col: Column | str) -> Column:

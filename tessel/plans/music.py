@@ -12,10 +12,10 @@ high-water mark.  Reports profile the catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessel.functions.records import json_number_sql, json_text_sql, kv_last, kv_pairs, once
+from tessel.functions.records import json_number_sql, json_row_sql, json_text_sql, kv_row
 from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
@@ -34,71 +34,62 @@ RECENT_AFTER = 2010
 MUSIC_COLUMNS = [f.name for f in MUSIC_DATA.fields]
 
 
-def _block_pairs(blocks: DataFrame) -> DataFrame:
-    return blocks.select("seq", once(kv_pairs(F.col("block"))).alias("pairs")).where(F.size("pairs") > 0)
+def _malformed(fields: Column) -> dict[str, Column]:
+    """Per number's key, whether its text is there but no number of its kind."""
+    return {k: ~is_whole_text(fields[k]) for k in WHOLE_KEYS} | {k: ~is_decimal_text(fields[k]) for k in DECIMAL_KEYS}
 
 
 def block_problems(blocks: DataFrame) -> DataFrame:
     """(seq, key, value) for each number in a block that the parser rejects."""
-    pairs = _block_pairs(blocks)
-    checks = [
-        F.when(kv_last(F.col("pairs"), k).isNotNull() & ~is_whole_text(kv_last(F.col("pairs"), k)),
-               F.struct(F.lit(k).alias("key"), kv_last(F.col("pairs"), k).alias("value")))
-        for k in WHOLE_KEYS
-    ] + [
-        F.when(kv_last(F.col("pairs"), k).isNotNull() & ~is_decimal_text(kv_last(F.col("pairs"), k)),
-               F.struct(F.lit(k).alias("key"), kv_last(F.col("pairs"), k).alias("value")))
-        for k in DECIMAL_KEYS
-    ]
-    bad = pairs.select("seq", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("p"))
+    fields = F.col("fields")
+    checks = [F.when(bad, F.struct(F.lit(k).alias("key"), fields[k].alias("value"))) for k, bad in _malformed(fields).items()]
+    found = blocks.select("seq", kv_row(F.col("block"), WHOLE_KEYS + DECIMAL_KEYS).alias("fields"))
+    bad = found.select("seq", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("p"))
     return bad.select("seq", "p.key", "p.value")
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
     """Typed track rows from text blocks; a malformed number fails the job."""
-    p = F.col("pairs")
-
-    def malformed(key: str, is_number):
-        v = kv_last(p, key)
-        msg = F.concat(F.lit(f"malformed {key} in block "), F.col("seq").cast("string"), F.lit(": "), v)
-        return F.when(v.isNotNull() & ~is_number(v), F.raise_error(msg).cast("boolean"))
-
-    def number(key: str, kind: str):
-        return kv_last(p, key).cast(kind).alias(key)
-
-    # The checks are a filter of their own: later filters and unused columns can't keep a block from them.
-    checks = [malformed(k, is_whole_text) for k in WHOLE_KEYS] + [malformed(k, is_decimal_text) for k in DECIMAL_KEYS]
-    return _block_pairs(blocks).where(F.coalesce(*checks, F.lit(True))).select(
-        "seq",
-        kv_last(p, "artist").alias("artist"),
-        kv_last(p, "song").alias("song"),
-        number("duration_ms", "bigint"),
-        number("year", "bigint"),
-        number("tempo", "double"),
-        kv_last(p, "genre").alias("genre"),
-    )
+
+    def track(fields: Column) -> Column:
+        def refused(key: str, bad: Column) -> Column:
+            msg = F.concat(F.lit(f"malformed {key} in block "), F.col("seq").cast("string"), F.lit(": "), fields[key])
+            return F.when(bad, F.raise_error(msg).cast("boolean"))
+
+        # The row depends on the checks: later filters and unused columns can't keep a block from them.
+        checks = [refused(k, bad) for k, bad in _malformed(fields).items()]
+        return F.when(F.coalesce(*checks, F.lit(True)), F.struct(
+            fields["artist"].alias("artist"),
+            fields["song"].alias("song"),
+            fields["duration_ms"].cast("bigint").alias("duration_ms"),
+            fields["year"].cast("bigint").alias("year"),
+            fields["tempo"].cast("double").alias("tempo"),
+            fields["genre"].alias("genre"),
+        ))
+
+    row = kv_row(F.col("block"), WHOLE_KEYS + DECIMAL_KEYS + TEXT_KEYS, track)
+    return blocks.select("seq", row.alias("track")).select("seq", "track.*")
 
 
 def _coerced_with_flag(records: DataFrame) -> DataFrame:
-    v = "_v"
-    parsed = records.select("seq", once(F.expr("try_parse_json(record)")).alias(v))
-    duration, duration_ok = json_number_sql(v, "duration_ms", "bigint", "0")
-    year, year_ok = json_number_sql(v, "year", "bigint", "0")
-    tempo, tempo_ok = json_number_sql(v, "tempo", "double", "0.0")
+    duration, duration_ok = json_number_sql("f.duration_ms", "bigint", "0")
+    year, year_ok = json_number_sql("f.year", "bigint", "0")
+    tempo, tempo_ok = json_number_sql("f.tempo", "double", "0.0")
     not_object = (
-        f"case when {v} is null or not startswith(schema_of_variant({v}), 'OBJECT') "
+        "case when f.kind is null or not startswith(f.kind, 'OBJECT') "
         "then raise_error(concat('music record is not a JSON object at seq ', cast(seq as string))) end"
     )
-    return parsed.selectExpr(
-        "seq",
-        f"{json_text_sql(v, 'artist')} as artist",
-        f"{json_text_sql(v, 'song')} as song",
+    columns = [
+        f"{json_text_sql('f.artist')} as artist",
+        f"{json_text_sql('f.song')} as song",
         f"cast({duration} as bigint) as duration_ms",
         f"cast({year} as bigint) as year",
         f"cast({tempo} as double) as tempo",
-        f"{json_text_sql(v, 'genre', chr(39) * 2)} as genre",
+        f"{json_text_sql('f.genre', chr(39) * 2)} as genre",
         f"coalesce({not_object}, {duration_ok} and {year_ok} and {tempo_ok}) as _usable",
-    )
+    ]
+    row = json_row_sql("record", WHOLE_KEYS + DECIMAL_KEYS + TEXT_KEYS, columns)
+    return records.selectExpr("seq", f"{row} as track").select("seq", "track.*")
 
 
 def coerce_records(records: DataFrame) -> DataFrame:

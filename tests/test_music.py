@@ -96,6 +96,13 @@ def test_tracks_are_parsed_once_for_their_key_conflicts(times_parsed):
     assert times_parsed(music.key_conflicts) == (1, 1)
 
 
+def test_each_value_of_a_track_is_found_once(spark):
+    blocks, records = blocks_df(spark, ["artist::A\nsong::B\nyear::1"]), records_df(spark, [{"artist": "A"}])
+    plan = music.has_track_key(music.incoming_tracks(blocks, records))._jdf.queryExecution().optimizedPlan().toString()
+    for key in ("artist", "year", "tempo"):
+        assert (plan.count(f"= {key})"), plan.count(f"$.{key}")) == (1, 1)
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])
@@ -167,3 +174,15 @@ def test_a_malformed_number_fails_the_load_even_without_an_artist(spark):
     for columns in (["song"], ["artist", "tempo"]):
         with pytest.raises(Exception, match="malformed duration_ms in block 1"):
             music.has_track_key(music.parse_blocks(blocks)).select(*columns).collect()
+
+
+def test_a_malformed_number_fails_the_load_even_if_keys_are_absent(spark):
+    blocks = spark.createDataFrame([(1, "duration_ms::abc")], "seq long, block string")
+    with pytest.raises(Exception, match="malformed duration_ms in block 1"):
+        music.has_track_key(music.parse_blocks(blocks)).select("song").collect()
+
+
+def test_white_space_of_any_kind_is_stripped_from_keys_and_values(spark):
+    blocks = ["\u3000artist\x1f::\x85 A\u2003B \u2028\nyear\xa0:: 7\x0b\nsong:::x::\t"]
+    row = music.parse_blocks(blocks_df(spark, blocks)).first()
+    assert (row["artist"], row["year"], row["song"]) == ("A\u2003B", 7, ":x::")

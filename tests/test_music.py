@@ -96,11 +96,24 @@ def test_tracks_are_parsed_once_for_their_key_conflicts(times_parsed):
     assert times_parsed(music.key_conflicts) == (1, 1)
 
 
-def test_each_value_of_a_track_is_found_once(spark):
+@pytest.fixture
+def lookups(spark):
+    """How often a plan looks up the artist, year and tempo of a block and of a record."""
     blocks, records = blocks_df(spark, ["artist::A\nsong::B\nyear::1"]), records_df(spark, [{"artist": "A"}])
-    plan = music.has_track_key(music.incoming_tracks(blocks, records))._jdf.queryExecution().optimizedPlan().toString()
-    for key in ("artist", "year", "tempo"):
-        assert (plan.count(f"= {key})"), plan.count(f"$.{key}")) == (1, 1)
+
+    def count(report):
+        plan = report(blocks, records)._jdf.queryExecution().optimizedPlan().toString()
+        return [(plan.count(f"= {key})"), plan.count(f"$.{key}")) for key in ("artist", "year", "tempo")]
+
+    return count
+
+
+def test_each_value_of_a_track_is_found_once(lookups):
+    assert lookups(lambda b, r: music.has_track_key(music.incoming_tracks(b, r))) == [(1, 1)] * 3
+
+
+def test_each_value_is_found_once_for_key_conflicts(lookups):
+    assert lookups(music.key_conflicts) == [(1, 1)] * 3
 
 
 def test_text_source_wins_and_case_matters(spark):

@@ -100,11 +100,17 @@ def apply_in_order(store: TableStore, table: str, commands: DataFrame, buckets:
         apply_batch_to_buckets(store, table, fresh, buckets)
         return
     store.append(WAITING, fresh.select(*LOG_SCHEMA.fieldNames()))
-    waiting = waiting_commands(store, table)
+    if least > done + 1:
+        return  # the next position is still missing, and no waiting command has it
+    waiting = store.read(WAITING, LOG_SCHEMA).where(F.col("seq") > done)
     end = complete_until(waiting, done)
-    if end > done:
-        apply_batch_to_buckets(store, table, waiting.where(F.col("seq") <= end), buckets)
-        store.replace(WAITING, waiting.where(F.col("seq") > end))
+    ready, later = waiting.where(F.col("seq") <= end), waiting.where(F.col("seq") > end)
+    if ready.count() > end - done:
+        ready = ready.dropDuplicates(["seq"])
+    apply_batch_to_buckets(store, table, ready, buckets)
+    # Applied commands are passed over by their positions, so they go only once they are as many as the others.
+    if later.count() <= end - done:
+        store.replace(WAITING, later)
 
 
 def waiting_commands(store: TableStore, table: str) -> DataFrame:

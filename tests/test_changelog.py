@@ -252,6 +252,19 @@ def test_positions_without_a_gap(spark, seqs, end):
     assert R.complete_until(waiting, 3, width=5) == end
 
 
+def test_waiting_commands_are_searched_only_once_the_next_one_is_there(spark, tmp_path, monkeypatch):
+    store, searched, search = TableStore(spark, str(tmp_path / "s")), [], R.complete_until
+    monkeypatch.setattr(R, "complete_until", lambda waiting, done: searched.append(done) or search(waiting, done))
+    rows = products_df(spark, [product_row(1, "a", 5.0, 10)]).withColumn("b", R.name_bucket("name", 4))
+    store.replace_buckets("live", rows, "b", range(4))
+    log = [log_row(seq, "a", "quantity_add", 1) for seq in range(1, 10)]
+    for batch in ([3, 4], [4, 2, 9], [1], [6], [5, 5]):
+        R.apply_in_order(store, "live", log_df(spark, [log[seq - 1] for seq in batch]), 4)
+    assert searched == [0, 4]
+    assert store.current("live").progress["last_seq"] == 6 and store.read("live").first()["quantity"] == 16
+    assert [r["seq"] for r in R.waiting_commands(store, "live").collect()] == [9]
+
+
 def test_resumed_replay_equals_one_replay(spark, sf0001, tmp_path):
     log = P._log(spark, sf0001)
     one = result_rows(changelog.replay(P._products(spark, sf0001), log))

@@ -116,6 +116,11 @@ def test_each_value_is_found_once_for_key_conflicts(lookups):
     assert lookups(music.key_conflicts) == [(1, 1)] * 3
 
 
+def test_each_value_is_found_once_for_recent_tracks(lookups):
+    recent = lambda b, r: music.has_track_key(music.incoming_tracks(b, r)).where(f"year > {music.RECENT_AFTER}")
+    assert lookups(recent) == [(1, 1)] * 3
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

@@ -6,7 +6,8 @@ import json
 
 import pytest
 
-from tessel.operators.keys import union_sources
+from tessel.operators.analytics import column_stats
+from tessel.operators.keys import keep_first, union_sources
 from tessel.plans import music
 from tessel.sources.tables import TableStore
 
@@ -121,6 +122,11 @@ def test_each_value_is_found_once_for_recent_tracks(lookups):
     assert lookups(recent) == [(1, 1)] * 3
 
 
+def test_each_value_is_found_once_for_tempo_statistics(lookups):
+    tracks = lambda b, r: keep_first(music.has_track_key(music.incoming_tracks(b, r)), music.TRACK_KEYS, ["source_rank", "seq"])
+    assert lookups(lambda b, r: column_stats(tracks(b, r), "tempo")) == [(1, 1)] * 3
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.llm.text import stored
+from tessel.operators.keys import with_positions
 from tessel.session import new_run_dir
 
 ARCHIVE_BYTES = 1 << 28
@@ -128,8 +129,11 @@ def spread(archives: DataFrame, most: int = MOST_TASKS) -> DataFrame:
     """``archives`` dealt evenly over tasks, one for each file up to ``most`` tasks.
 
     The rows are names only, so without a number Spark would put them all in one task.
+    Dealt without their positions, some tasks would get several and others none.
     """
-    return archives.repartition(min(max(archives.count(), 1), most))
+    tasks = min(max(archives.count(), 1), most)
+    placed = with_positions(archives.withColumn("_all", F.lit(0)), ["_all"], ["archive"])
+    return placed.repartitionById(tasks, (F.col("position") % tasks).cast("int")).select(*archives.columns)
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tessel.functions.records import json_number_sql, json_row_sql, json_text_sq
 from tessel.functions.text import is_decimal_text, is_whole_text, strip_ws
 from tessel.operators.analytics import column_stats, exact_avg, exact_sum, ranked_list, top_k, value_frequency
 from tessel.operators.keys import absent_from, assign_ids, keep_first, union_sources
-from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store
+from tessel.plans.common import DECIMAL_SQL, STRIP_SQL, WHOLE_SQL, raw_table, run_store, spread_rows
 from tessel.schemas import MUSIC_DATA
 from tessel.sources.sinks import array_document, write_document, write_json_lines
 from tessel.sources.tables import TableStore
@@ -43,7 +43,7 @@ def block_problems(blocks: DataFrame) -> DataFrame:
     """(seq, key, value) for each number in a block that the parser rejects."""
     fields = F.col("fields")
     checks = [F.when(bad, F.struct(F.lit(k).alias("key"), fields[k].alias("value"))) for k, bad in _malformed(fields).items()]
-    found = blocks.select("seq", kv_row(F.col("block"), WHOLE_KEYS + DECIMAL_KEYS).alias("fields"))
+    found = spread_rows(blocks).select("seq", kv_row(F.col("block"), WHOLE_KEYS + DECIMAL_KEYS).alias("fields"))
     bad = found.select("seq", F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("p"))
     return bad.select("seq", "p.key", "p.value")
 
@@ -68,7 +68,7 @@ def parse_blocks(blocks: DataFrame) -> DataFrame:
         ))
 
     row = kv_row(F.col("block"), WHOLE_KEYS + DECIMAL_KEYS + TEXT_KEYS, track)
-    return blocks.select("seq", row.alias("track")).select("seq", "track.*")
+    return spread_rows(blocks).select("seq", row.alias("track")).select("seq", "track.*")
 
 
 def _coerced_with_flag(records: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _coerced_with_flag(records: DataFrame) -> DataFrame:
         f"coalesce({not_object}, {duration_ok} and {year_ok} and {tempo_ok}) as _usable",
     ]
     row = json_row_sql("record", WHOLE_KEYS + DECIMAL_KEYS + TEXT_KEYS, columns)
-    return records.selectExpr("seq", f"{row} as track").select("seq", "track.*")
+    return spread_rows(records).selectExpr("seq", f"{row} as track").select("seq", "track.*")
 
 
 def coerce_records(records: DataFrame) -> DataFrame:

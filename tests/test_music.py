@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessel.operators.analytics import column_stats
 from tessel.operators.keys import keep_first, union_sources
@@ -127,6 +128,17 @@ def test_each_value_is_found_once_for_tempo_statistics(lookups):
     assert lookups(lambda b, r: column_stats(tracks(b, r), "tempo")) == [(1, 1)] * 3
 
 
+@pytest.mark.parametrize("parse, column, text", [
+    (music.parse_blocks, "block", "concat('artist::', uuid(), '\nsong::', uuid(), '\nyear::2001')"),
+    (music.coerce_records, "record", "to_json(struct(uuid() as artist, uuid() as song, 2001 as year))"),
+])
+def test_rows_that_are_read_by_one_task_are_parsed_by_several(spark, tmp_path, parse, column, text):
+    path = str(tmp_path / "rows")
+    spark.range(0, 60000, 1, 1).selectExpr("id as seq", f"{text} as {column}").write.parquet(path)
+    tasks = parse(spark.read.parquet(path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 60000 and max(r["count"] for r in tasks) <= 30000
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

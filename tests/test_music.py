@@ -139,6 +139,29 @@ def test_rows_that_are_read_by_one_task_are_parsed_by_several(spark, tmp_path, p
     assert sum(r["count"] for r in tasks) == 60000 and max(r["count"] for r in tasks) <= 30000
 
 
+@pytest.fixture
+def busiest_share(spark, tmp_path):
+    """The largest share of a report's rows in one task, where one task reads each source."""
+    text = {
+        "block": "concat('artist::', uuid(), '\nsong::', uuid(), '\nyear::2011\ntempo::1.5')",
+        "record": "to_json(struct(uuid() as artist, uuid() as song, 2011 as year, 1.5 as tempo))",
+    }
+    for name, row in text.items():
+        spark.range(0, 60000, 1, 1).selectExpr("id as seq", f"{row} as {name}").write.parquet(str(tmp_path / name))
+
+    def share(report):
+        rows = report(*(spark.read.parquet(str(tmp_path / name)) for name in text))
+        counts = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(counts) == 120000
+        return max(counts) / 120000
+
+    return share
+
+
+def test_recent_tracks_are_parsed_by_several_tasks(busiest_share):
+    assert busiest_share(lambda b, r: music.has_track_key(music.incoming_tracks(b, r)).where(f"year > {music.RECENT_AFTER}")) <= 0.3
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

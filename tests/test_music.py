@@ -162,6 +162,10 @@ def test_recent_tracks_are_parsed_by_several_tasks(busiest_share):
     assert busiest_share(lambda b, r: music.has_track_key(music.incoming_tracks(b, r)).where(f"year > {music.RECENT_AFTER}")) <= 0.3
 
 
+def test_tempos_are_parsed_by_several_tasks(busiest_share):
+    assert busiest_share(lambda b, r: music.has_track_key(music.incoming_tracks(b, r)).select("tempo")) <= 0.3
+
+
 def test_text_source_wins_and_case_matters(spark):
     blocks = blocks_df(spark, ["artist::A\nsong::S\nyear::2001\ntempo::1.0",
                                "artist::A\nsong::s\nyear::2001\ntempo::2.0"])

@@ -52,6 +52,7 @@ SUBWORDS = 1 << 16
 COUNTS_WEIGHTS = (0.1, 0.5, 0.9)
 FREQUENT_WORDS = 1 << 18
 COUNTED_WORDS = 1 << 22
+SCORED_BYTES = 1 << 18
 NONE = np.float32(-1e9)
 
 
@@ -295,7 +296,11 @@ def word_logs(attention: AttentionModel, tokens: np.ndarray, count: np.ndarray,
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count) over all of ``texts``, a word being named by its hash."""
+    """(word, count) over all of ``texts``, a word being named by its hash.
+
+    Tasks send their words' counts on as they are: the words of a task are distinct already, and
+    another table of them all would only take memory.
+    """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def merged() -> pa.RecordBatch:
@@ -313,7 +318,8 @@ def count_words(texts: DataFrame) -> DataFrame:
         if held[0]:
             yield merged()
 
-    return texts.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counted = texts.select("text").mapInArrow(count, "word long, count long")
+    return counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def encode_texts(texts: DataFrame, tokenizer_dir: str) -> DataFrame:
@@ -413,11 +419,15 @@ def fit_text_model(texts: DataFrame, counts: DataFrame, tokenizer_dir: str, step
     tokens, count, _ = subwords.encode([r["text"] for r in sample] or [""])
     attention.train(tokens, count, steps)
     train_on_partitions(attention, encoded)
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).collect()[0]
     n_texts = texts.count()
-    top = counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    kinds_by_count = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")).toArrow().sort_by([("count", "descending")])
+    often, kinds = (kinds_by_count.column(c).to_numpy() for c in ("count", "words"))
+    total, n_kinds = int(often @ kinds), int(kinds.sum())
+    # Words too rare to travel are left out first: every task would keep its own most frequent ones in memory.
+    least = int(often[min(np.searchsorted(kinds.cumsum(), FREQUENT_WORDS), len(often) - 1)]) if n_kinds else 0
+    top = counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
     words, often = (top.column(c).to_numpy() for c in ("word", "count"))
-    return TextModel(attention, tokenizer_dir, words, often, total[0] + n_texts, total[1] + (n_texts > 0), n_texts)
+    return TextModel(attention, tokenizer_dir, words, often, total + n_texts, n_kinds + (n_texts > 0), n_texts)
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
@@ -435,7 +445,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = held.value
         subwords = Subwords(m.tokenizer_dir)
-        for rows, texts in text_runs(batches):
+        for rows, texts in text_runs(batches, SCORED_BYTES):
             words, first, *_ = text_words(texts, fold_case=True)
             at = np.minimum(np.searchsorted(m.words, words.view(np.int64)), max(len(m.words) - 1, 0))
             known = m.words[at] == words.view(np.int64) if len(m.words) else np.zeros(len(words), bool)

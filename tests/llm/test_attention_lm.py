@@ -88,6 +88,12 @@ def test_scores_do_not_depend_on_how_many_words_travel(spark, docs, monkeypatch)
         assert a[:4] == b[:4] and np.allclose(a[4:], b[4:], rtol=1e-6)
 
 
+def test_tasks_keep_no_second_table_of_their_words(docs):
+    plan = A.count_words(docs([(1, "one two")]))._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange", 1)
+    assert "HashAggregate" in after and "HashAggregate" not in before
+
+
 def test_learns_from_whole_texts(spark, docs):
     # Without a start from a sample, what stands far inside long texts is learned all the same.
     training = docs([(i, "one two three " * 8000 + "zebra giraffe " * 8000) for i in range(40)])
